@@ -66,8 +66,11 @@ class LinearWeights:
 
 
 def _vectors(df: DataFrame, features: str, label: str) -> DataFrame:
-    return df.select(array_to_vector(F.col(features)).alias("_x"),
-                     F.col(label).cast("double").alias("_y"))
+    """``(_x vector, _y double)``; an ``array<double>`` feature column becomes a dense vector."""
+    x = F.col(features)
+    if isinstance(df.schema[features].dataType, T.ArrayType):
+        x = array_to_vector(x)
+    return df.select(x.alias("_x"), F.col(label).cast("double").alias("_y"))
 
 
 # ---------------------------------------------------------------- logistic
