@@ -86,7 +86,8 @@ def fit_logistic(df: DataFrame, feature_names: Sequence[str], features: str = "f
     est = LogisticRegression(featuresCol="_x", labelCol="_y", maxIter=max_iter, tol=tol,
                              regParam=reg_param, elasticNetParam=elastic_net,
                              family="binomial", fitIntercept=True, standardization=True)
-    return est.fit(_vectors(df, features, label))
+    with cached(_vectors(df, features, label)) as rows:
+        return est.fit(rows)
 
 
 def logistic_weights(model, feature_names: Sequence[str]) -> LinearWeights:
@@ -125,7 +126,8 @@ def fit_elastic_net(df: DataFrame, feature_names: Sequence[str], features: str =
     est = LinearRegression(featuresCol="_x", labelCol="_y", maxIter=max_iter, regParam=reg_param,
                            elasticNetParam=elastic_net, tol=tol, solver=solver,
                            fitIntercept=True, standardization=True)
-    model = est.fit(_vectors(df, features, label))
+    with cached(_vectors(df, features, label)) as rows:
+        model = est.fit(rows)
     summary = model.summary
     return RegressionFit(
         model=model,

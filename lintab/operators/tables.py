@@ -17,6 +17,23 @@ from pyspark.sql import types as T
 from lintab.functions.columns import complete
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A source stored as a few large row groups is read by a few tasks, and
+    everything up to the first shuffle runs on them.  When the scan has
+    fewer splits than cores, a round-robin repartition lets the per-row
+    work (parsing, encoding, model passes) use the whole cluster.  A source
+    that already has enough splits is returned as is, so large inputs are
+    never shuffled for this.  Call it on a scan (it reads the split count
+    at planning time).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns in the given order."""
     return df.select(*[F.col(n) for n in names])

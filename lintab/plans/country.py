@@ -20,7 +20,7 @@ from lintab.operators.tables import drop_incomplete
 from lintab.operators.vectors import feature_array
 from lintab.sources import csv as csv_io
 from lintab.sources.model_store import save_dictionaries, save_model
-from lintab.sources.raw_tables import COUNTRY_STATS
+from lintab.sources.raw_tables import COUNTRY_STATS, read_parquet
 
 # Category column -> code column.
 CATEGORY_CODES: dict[str, str] = {
@@ -60,7 +60,7 @@ def run_clean_then_encode(spark: SparkSession, input_path: str, output_path: str
 
     Returns the written rows read back with their declared types.
     """
-    raw = spark.read.schema(COUNTRY_STATS).parquet(input_path)
+    raw = read_parquet(spark, input_path, COUNTRY_STATS)
     encoded, dictionaries = clean_then_encode(raw, codes)
     if dictionaries_path is not None:
         save_dictionaries(dictionaries, dictionaries_path, overwrite)
@@ -93,7 +93,7 @@ def run_regression_report(spark: SparkSession, input_path: str, model_path: str,
                           max_iter: int = MAX_ITER, tol: float = 1e-6,
                           overwrite: bool = False) -> DataFrame:
     """Entry point: clean, encode, fit, report on the training rows, save the model."""
-    raw = spark.read.schema(COUNTRY_STATS).parquet(input_path)
+    raw = read_parquet(spark, input_path, COUNTRY_STATS)
     encoded, dictionaries = clean_then_encode(raw)
     rows = training_rows(encoded, features, label)
     fit = fit_deaths_model(rows, features, max_iter, tol)

@@ -24,7 +24,7 @@ from lintab.operators.tables import drop_columns
 from lintab.operators.vectors import feature_array
 from lintab.sources import csv as csv_io
 from lintab.sources.model_store import save_model
-from lintab.sources.raw_tables import FLU_WEEKLY
+from lintab.sources.raw_tables import FLU_WEEKLY, read_parquet
 
 # Columns no model uses, as the source file names them (matched regardless
 # of case; a name the table lacks is ignored).
@@ -110,7 +110,7 @@ def run_prune_encode_classify(spark: SparkSession, input_path: str, output_path:
     Returns ``(row_id, label, probability, prediction)`` for every row the
     model was fitted on.
     """
-    raw = spark.read.schema(FLU_WEEKLY).parquet(input_path)
+    raw = read_parquet(spark, input_path, FLU_WEEKLY)
     dictionaries = fit_flu_dictionaries(raw)
     csv_io.write_csv(prune_and_encode(raw, dictionaries), output_path, overwrite)
     rows = encoded_rows(raw, dictionaries, label)

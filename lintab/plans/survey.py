@@ -22,7 +22,7 @@ from lintab.operators.tables import drop_incomplete
 from lintab.operators.vectors import feature_array
 from lintab.sources import csv as csv_io
 from lintab.sources.model_store import load_model, save_dictionaries, save_model
-from lintab.sources.raw_tables import SURVEY_RESPONSES
+from lintab.sources.raw_tables import SURVEY_RESPONSES, read_parquet
 
 # Answer column -> code column, in the order the encoded table lists the codes.
 ANSWER_CODES: dict[str, str] = {
@@ -85,7 +85,7 @@ def run_encode_then_clean(spark: SparkSession, input_path: str, output_path: str
 
     Returns the written table read back with its declared types.
     """
-    raw = spark.read.schema(SURVEY_RESPONSES).parquet(input_path)
+    raw = read_parquet(spark, input_path, SURVEY_RESPONSES)
     encoded, dictionaries = encode_then_clean(raw, codes=codes)
     if dictionaries_path is not None:
         save_dictionaries(dictionaries, dictionaries_path, overwrite)
@@ -109,7 +109,7 @@ def run_logistic_report(spark: SparkSession, input_path: str, model_path: str,
     Returns one row of confusion counts and accuracy ratios (on the rows the
     model was fitted on).
     """
-    raw = spark.read.schema(SURVEY_RESPONSES).parquet(input_path)
+    raw = read_parquet(spark, input_path, SURVEY_RESPONSES)
     encoded, dictionaries = encode_then_clean(raw)
     rows = feature_rows(encoded, features, label)
     model, weights = fit_depression_model(rows, max_iter, tol, features)

@@ -2,8 +2,9 @@
 
 The writer keeps leading and trailing spaces (Spark trims them by
 default), quotes fields holding commas, quotes or line breaks, writes NULL
-as an empty field and an empty string as ``""``, and refuses an existing
-folder unless ``overwrite`` is asked.  Timestamps are written as ISO text
+as ``\\N`` and an empty string as ``""`` (Spark's reader cannot tell an
+empty field from ``""``, so NULL needs its own token), and refuses an
+existing folder unless ``overwrite`` is asked.  Timestamps are written as ISO text
 with microseconds and an offset, so the instant survives the round trip.
 """
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Text of a NULL field.
+NULL_TOKEN = "\\N"
 
 _COMMON = {
     "header": "true",
@@ -21,6 +24,7 @@ _COMMON = {
     "quote": '"',
     "escape": '"',
     "timestampFormat": TIMESTAMP_FORMAT,
+    "nullValue": NULL_TOKEN,
 }
 
 

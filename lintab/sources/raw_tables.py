@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lintab.operators.tables import spread
+
 S, I, L, D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 
 
@@ -58,9 +60,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, declared: bool = True) -> DataFrame:
-    """Read one stored table; with ``declared`` the known schema is imposed."""
-    reader = spark.read
-    if declared and name in RAW_SCHEMAS:
-        reader = reader.schema(RAW_SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, declared: bool = True,
+               spread_out: bool = True) -> DataFrame:
+    """Read one stored table; with ``declared`` the known schema is imposed.
+
+    With ``spread_out`` a table stored in fewer splits than the cluster has
+    cores is spread over all of them (see :func:`lintab.operators.tables.spread`).
+    """
+    schema = RAW_SCHEMAS.get(name) if declared else None
+    return read_parquet(spark, table_path(tables_dir, name), schema, spread_out)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                 spread_out: bool = True) -> DataFrame:
+    """Read Parquet at ``path``, with a declared schema when given."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
+    return spread(df) if spread_out else df
