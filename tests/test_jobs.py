@@ -4,6 +4,7 @@ import contextlib
 import datetime
 import io
 import math
+import re
 
 import duckdb
 import pytest
@@ -128,4 +129,6 @@ def test_plans_push_filters_and_stay_in_jvm(spark, sf001):
                screening.confusion_counts(spark, sf001)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert _plan(screening.confusion_counts(spark, sf001)).count("Scan parquet ") == 1
+    scans = re.findall(r"^\(\d+\) Scan parquet", _plan(screening.confusion_counts(spark, sf001)),
+                       re.MULTILINE)
+    assert len(scans) == 1
