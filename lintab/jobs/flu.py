@@ -13,9 +13,10 @@ from lintab.session import scratch_path
 from lintab.sources.model_store import save_model
 from lintab.sources.raw_tables import FLU_WEEKLY, read_table, table_path
 
-# Tight solver tolerances: reports must match the exact optimum.
-EXACT_TOL = 1e-10
-EXACT_MAX_ITER = 1000
+# Solver tolerances.  Logistic: Newton (IRLS) relative change of the weights, which
+# leaves them ~1e-9 from the exact optimum; elastic net: relative change of the objective.
+EXACT_TOL = 1e-6
+EXACT_MAX_ITER = 100
 ENET_TOL = 1e-12
 
 
@@ -68,15 +69,15 @@ def prune_encode_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outbreak_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights and intercept of the outbreak classifier."""
-    _, weights = plan.fit_outbreak_model(_rows(spark, tables_dir), EXACT_MAX_ITER, EXACT_TOL)
-    return weights.terms(spark)
+    fit = plan.fit_outbreak_model(_rows(spark, tables_dir), EXACT_MAX_ITER, EXACT_TOL)
+    return fit.weights.terms(spark)
 
 
 def outbreak_confusion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and ratios of the classifier on its training rows."""
     rows = _rows(spark, tables_dir)
-    _, weights = plan.fit_outbreak_model(rows, EXACT_MAX_ITER, EXACT_TOL)
-    return metrics.classification_report(logistic_scores(rows, weights))
+    fit = plan.fit_outbreak_model(rows, EXACT_MAX_ITER, EXACT_TOL)
+    return metrics.classification_report(logistic_scores(rows, fit.weights))
 
 
 def outbreak_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def infected_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net regression of weekly cases: terms, RMSE and R^2; model saved."""
     rows = _rows(spark, tables_dir, plan.case_count_label)
     fit = plan.fit_case_model(rows, tol=ENET_TOL)
-    save_model(spark, scratch_path(spark, "flu-cases"), "linear", fit.model, plan.FEATURES,
+    save_model(spark, scratch_path(spark, "flu-cases"), "linear", fit.weights, fit.model,
                "infected")
     return plan.case_regression_report(spark, rows, fit)
 

@@ -26,8 +26,8 @@ from lintab.streaming.runner import file_stream
 SURVEY_CUTOFF = datetime(2023, 1, 1, tzinfo=timezone.utc)
 # Reports before this instant fit the influenza dictionaries and classifier.
 FLU_CUTOFF = datetime(2016, 1, 1, tzinfo=timezone.utc)
-EXACT_TOL = 1e-10
-EXACT_MAX_ITER = 1000
+EXACT_TOL = 1e-6
+EXACT_MAX_ITER = 100
 
 
 def _stream(spark, tables_dir, name, schema):

@@ -26,9 +26,10 @@ from lintab.sources.raw_tables import SURVEY_RESPONSES, read_table, table_path
 
 # Rows received before this instant fit the dictionaries of the saved-dictionary job.
 DICTIONARY_CUTOFF = datetime(2023, 1, 1, tzinfo=timezone.utc)
-# Tight solver tolerance: reports must match the exact optimum, not a rough one.
-EXACT_TOL = 1e-10
-EXACT_MAX_ITER = 1000
+# Newton (IRLS) tolerance on the relative change of the weights; convergence is
+# quadratic, so stopping here leaves the weights ~1e-9 from the exact optimum.
+EXACT_TOL = 1e-6
+EXACT_MAX_ITER = 100
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,23 +116,23 @@ def logistic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights and intercept of the depression model."""
-    _, weights = plan.fit_depression_model(_rows(spark, tables_dir), EXACT_MAX_ITER, EXACT_TOL)
-    return weights.terms(spark)
+    fit = plan.fit_depression_model(_rows(spark, tables_dir), EXACT_MAX_ITER, EXACT_TOL)
+    return fit.weights.terms(spark)
 
 
 def logistic_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Margin, probability and class of every training row."""
     rows = _rows(spark, tables_dir)
-    _, weights = plan.fit_depression_model(rows, EXACT_MAX_ITER, EXACT_TOL)
-    return logistic_scores(rows, weights).select("response_id", "margin", "probability",
+    fit = plan.fit_depression_model(rows, EXACT_MAX_ITER, EXACT_TOL)
+    return logistic_scores(rows, fit.weights).select("response_id", "margin", "probability",
                                                  "prediction")
 
 
 def logistic_train_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC area of the model's margins on its training rows."""
     rows = _rows(spark, tables_dir)
-    _, weights = plan.fit_depression_model(rows, EXACT_MAX_ITER, EXACT_TOL)
-    return auc_exact(logistic_scores(rows, weights), "margin", "label")
+    fit = plan.fit_depression_model(rows, EXACT_MAX_ITER, EXACT_TOL)
+    return auc_exact(logistic_scores(rows, fit.weights), "margin", "label")
 
 
 def logistic_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Linear models: fitting with MLlib, scoring with column expressions.
 
-* Logistic regression (maximum likelihood, intercept, optional penalty):
-  ``pyspark.ml.classification.LogisticRegression`` - L-BFGS where each
-  step is one distributed gradient aggregation.
+* Logistic regression (maximum likelihood, intercept): MLlib's
+  ``GeneralizedLinearRegression`` (binomial, logit) by IRLS - Newton steps,
+  each one pass gathering weighted normal equations - or, with penalties or
+  very wide features, ``LogisticRegression`` by L-BFGS.
 * Elastic-net least squares: ``pyspark.ml.regression.LinearRegression``
   with the normal-equation solver, which gathers the (features x features)
   moments in one pass and iterates on that small summary.  Its objective
@@ -27,7 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,24 +76,54 @@ def _vectors(df: DataFrame, features: str, label: str) -> DataFrame:
 
 # ---------------------------------------------------------------- logistic
 
+@dataclass(frozen=True)
+class LogisticFit:
+    """Fitted logistic weights, passes used, the solver, and the MLlib model if one was used."""
+
+    weights: LinearWeights
+    iterations: int
+    solver: str
+    model: object = None
+
+
+# Up to this many features the weighted normal equations are gathered in one pass.
+IRLS_MAX_FEATURES = 4096
+
+
 def fit_logistic(df: DataFrame, feature_names: Sequence[str], features: str = "features",
                  label: str = "label", max_iter: int = 100, tol: float = 1e-6,
-                 reg_param: float = 0.0, elastic_net: float = 0.0):
-    """Fit binomial logistic regression with an intercept; returns the MLlib model.
-
-    The defaults are MLlib's (no penalty, standardised internally, weights
-    reported in the units of the unscaled features).
+                 reg_param: float = 0.0, elastic_net: float = 0.0,
+                 solver: str = "auto") -> LogisticFit:
+    """Fit binomial logistic regression with an intercept.
+
+    ``solver="irls"`` (the ``auto`` choice for an unpenalised fit of named
+    features) is MLlib's ``GeneralizedLinearRegression`` with a binomial
+    family and logit link: Newton steps by iteratively reweighted least
+    squares, each one pass that gathers the weighted normal equations, so
+    it converges to the maximum-likelihood weights in a handful of passes.
+    ``"lbfgs"`` is MLlib's ``LogisticRegression`` (penalties, very wide or
+    sparse features): one pass per L-BFGS iteration.  Weights are in the
+    units of the unscaled features.
     """
-    est = LogisticRegression(featuresCol="_x", labelCol="_y", maxIter=max_iter, tol=tol,
-                             regParam=reg_param, elasticNetParam=elastic_net,
-                             family="binomial", fitIntercept=True, standardization=True)
+    if solver == "auto":
+        narrow = 0 < len(feature_names) <= IRLS_MAX_FEATURES
+        solver = "irls" if narrow and reg_param == 0.0 else "lbfgs"
+    if solver == "irls":
+        est = GeneralizedLinearRegression(featuresCol="_x", labelCol="_y", family="binomial",
+                                          link="logit", maxIter=max_iter, tol=tol,
+                                          regParam=0.0, fitIntercept=True)
+    else:
+        est = LogisticRegression(featuresCol="_x", labelCol="_y", maxIter=max_iter, tol=tol,
+                                 regParam=reg_param, elasticNetParam=elastic_net,
+                                 family="binomial", fitIntercept=True, standardization=True)
     with cached(_vectors(df, features, label)) as rows:
-        return est.fit(rows)
-
-
-def logistic_weights(model, feature_names: Sequence[str]) -> LinearWeights:
-    return LinearWeights(tuple(feature_names), tuple(model.coefficients.toArray().tolist()),
-                         float(model.intercept))
+        model = est.fit(rows)
+    names = tuple(feature_names) or tuple(str(i + 1) for i in range(model.numFeatures))
+    weights = LinearWeights(names, tuple(model.coefficients.toArray().tolist()),
+                            float(model.intercept))
+    iterations = (model.summary.numIterations if solver == "irls"
+                  else model.summary.totalIterations)
+    return LogisticFit(weights, int(iterations), solver, model)
 
 
 def logistic_scores(df: DataFrame, weights: LinearWeights, features: str = "features",

@@ -97,7 +97,7 @@ def run_regression_report(spark: SparkSession, input_path: str, model_path: str,
     encoded, dictionaries = clean_then_encode(raw)
     rows = training_rows(encoded, features, label)
     fit = fit_deaths_model(rows, features, max_iter, tol)
-    save_model(spark, model_path, "linear", fit.model, features, label,
+    save_model(spark, model_path, "linear", fit.weights, fit.model, label,
                dictionaries=dictionaries, encodings=CATEGORY_CODES, overwrite=overwrite)
     return regression_report(spark, rows, fit)
 

@@ -18,7 +18,7 @@ from lintab.functions.columns import complete
 from lintab.operators import metrics
 from lintab.operators.dictionary import encode, fit_dictionaries
 from lintab.operators.linear_models import (RegressionFit, fit_elastic_net, fit_logistic,
-                                            logistic_scores, logistic_weights, regression_scores)
+                                            logistic_scores, regression_scores)
 from lintab.operators.split import split_part
 from lintab.operators.tables import drop_columns
 from lintab.operators.vectors import feature_array
@@ -90,8 +90,8 @@ def feature_vectors(raw: DataFrame) -> DataFrame:
 
 
 def fit_outbreak_model(rows: DataFrame, max_iter: int = 100, tol: float = 1e-6):
-    model = fit_logistic(rows, FEATURES, "features", "label", max_iter=max_iter, tol=tol)
-    return model, logistic_weights(model, FEATURES)
+    """Maximum-likelihood logistic regression of the outbreak label; returns the fit."""
+    return fit_logistic(rows, FEATURES, "features", "label", max_iter=max_iter, tol=tol)
 
 
 def prune_and_encode(raw: DataFrame, dictionaries: DataFrame) -> DataFrame:
@@ -114,10 +114,10 @@ def run_prune_encode_classify(spark: SparkSession, input_path: str, output_path:
     dictionaries = fit_flu_dictionaries(raw)
     csv_io.write_csv(prune_and_encode(raw, dictionaries), output_path, overwrite)
     rows = encoded_rows(raw, dictionaries, label)
-    model, weights = fit_outbreak_model(rows, max_iter, tol)
-    save_model(spark, model_path, "logistic", model, FEATURES, "infected",
+    fit = fit_outbreak_model(rows, max_iter, tol)
+    save_model(spark, model_path, "logistic", fit.weights, fit.model, "infected",
                dictionaries=dictionaries, encodings=CATEGORY_CODES, overwrite=overwrite)
-    return logistic_scores(rows, weights).select("row_id", "label", "probability", "prediction")
+    return logistic_scores(rows, fit.weights).select("row_id", "label", "probability", "prediction")
 
 
 def keyed_split(raw: DataFrame, seed: int = 11, train_share: float = 0.6) -> DataFrame:
@@ -135,8 +135,7 @@ def _parts(rows: DataFrame):
 def outbreak_holdout_report(rows: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
     """Fit on the keyed 60%, report counts, ratios and ROC area of probabilities on the 40%."""
     _, train, test = _parts(rows)
-    _, weights = fit_outbreak_model(train, max_iter, tol)
-    scored = logistic_scores(test, weights)
+    scored = logistic_scores(test, fit_outbreak_model(train, max_iter, tol).weights)
     auc = metrics.auc_exact(scored, "probability", "label").select("auc")
     return metrics.classification_report(scored).crossJoin(auc)
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from lintab.operators import metrics
 from lintab.operators.dictionary import encode, encode_or_quarantine, fit_dictionaries
-from lintab.operators.linear_models import (fit_logistic, fit_svm_sgd, logistic_scores,
-                                            logistic_weights, svm_weights)
+from lintab.operators.linear_models import (LogisticFit, fit_logistic, fit_svm_sgd,
+                                            logistic_scores, svm_weights)
 from lintab.operators.split import split_part
 from lintab.operators.tables import drop_incomplete
 from lintab.operators.vectors import feature_array
@@ -94,10 +94,9 @@ def run_encode_then_clean(spark: SparkSession, input_path: str, output_path: str
 
 
 def fit_depression_model(rows: DataFrame, max_iter: int = 100, tol: float = 1e-6,
-                         features: Sequence[str] = FEATURES):
+                         features: Sequence[str] = FEATURES) -> LogisticFit:
     """Unpenalised logistic regression of the label on the feature array."""
-    model = fit_logistic(rows, features, "features", "label", max_iter=max_iter, tol=tol)
-    return model, logistic_weights(model, features)
+    return fit_logistic(rows, features, "features", "label", max_iter=max_iter, tol=tol)
 
 
 def run_logistic_report(spark: SparkSession, input_path: str, model_path: str,
@@ -112,17 +111,16 @@ def run_logistic_report(spark: SparkSession, input_path: str, model_path: str,
     raw = read_parquet(spark, input_path, SURVEY_RESPONSES)
     encoded, dictionaries = encode_then_clean(raw)
     rows = feature_rows(encoded, features, label)
-    model, weights = fit_depression_model(rows, max_iter, tol, features)
-    save_model(spark, model_path, "logistic", model, features, label,
+    fit = fit_depression_model(rows, max_iter, tol, features)
+    save_model(spark, model_path, "logistic", fit.weights, fit.model, label,
                dictionaries=dictionaries, encodings=FEATURE_SOURCES, overwrite=overwrite)
-    return metrics.classification_report(logistic_scores(rows, weights))
+    return metrics.classification_report(logistic_scores(rows, fit.weights))
 
 
 def holdout_report(rows: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
     """Fit on the keyed 60%, report counts, ratios and exact ROC area on the 40%."""
     train, test = keyed_parts(rows)
-    _, weights = fit_depression_model(train, max_iter, tol)
-    scored = logistic_scores(test, weights)
+    scored = logistic_scores(test, fit_depression_model(train, max_iter, tol).weights)
     report = metrics.classification_report(scored)
     auc = metrics.auc_exact(scored, "margin", "label").select("auc")
     return report.crossJoin(auc)

@@ -2,14 +2,17 @@
 
 A saved model is a folder:
 
-* ``model/``        - the MLlib model in its own format
+* ``weights/``      - the weights as a table ``(position, term, value)``,
+                      the intercept last
+* ``model/``        - the MLlib model in its own format, when MLlib fitted it
 * ``dictionaries/`` - the category dictionaries as Parquet (if any)
 * ``meta/``         - one JSON row: model kind, feature order, label,
                       which column each code column encodes
 
 Everything is written with Spark writers, so the folder can live on any
 file system the cluster reads (HDFS, S3, ...).  An existing folder is
-refused unless ``overwrite`` is asked.
+refused unless ``overwrite`` is asked.  Weights are stored as doubles, so
+a reloaded model scores bit for bit like the one that was saved.
 """
 
 from __future__ import annotations
@@ -28,6 +31,12 @@ META_SCHEMA = T.StructType([
     T.StructField("label", T.StringType(), True),
     T.StructField("encode_sources", T.ArrayType(T.StringType()), False),
     T.StructField("encode_outputs", T.ArrayType(T.StringType()), False),
+    T.StructField("mllib_model", T.BooleanType(), False),
+])
+WEIGHTS_SCHEMA = T.StructType([
+    T.StructField("position", T.IntegerType(), False),
+    T.StructField("term", T.StringType(), False),
+    T.StructField("value", T.DoubleType(), False),
 ])
 
 
@@ -41,65 +50,84 @@ class SavedModel:
     model: object = None
 
 
-def _write_meta(spark, path, kind, features, label, encodings, overwrite):
-    meta = spark.createDataFrame(
-        [(kind, list(features), label, list(encodings.keys()), list(encodings.values()))],
-        META_SCHEMA)
-    meta.coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").json(f"{path}/meta")
+def _mode(overwrite: bool) -> str:
+    return "overwrite" if overwrite else "errorifexists"
 
 
-def save_model(spark: SparkSession, path: str, kind: str, model, features: Sequence[str],
-               label: str | None = None, dictionaries: DataFrame | None = None,
+def save_model(spark: SparkSession, path: str, kind: str, weights: LinearWeights,
+               model=None, label: str | None = None, dictionaries: DataFrame | None = None,
                encodings: Mapping[str, str] | None = None, overwrite: bool = False) -> None:
-    """Save an MLlib model (``kind`` = logistic, linear or svm) with its metadata."""
+    """Save weights (``kind`` = logistic, linear or svm), the MLlib model if any, and metadata."""
     encodings = dict(encodings or {})
-    if kind == "svm":
-        # The RDD-based writer has no overwrite mode: an existing folder is refused.
-        model.save(spark.sparkContext, f"{path}/model")
-    else:
-        writer = model.write()
-        if overwrite:
-            writer = writer.overwrite()
-        writer.save(f"{path}/model")
+    rows = [(i, name, float(v)) for i, (name, v) in enumerate(zip(weights.features,
+                                                                   weights.weights))]
+    rows.append((len(rows), "intercept", float(weights.intercept)))
+    (spark.createDataFrame(rows, WEIGHTS_SCHEMA).coalesce(1).write.mode(_mode(overwrite))
+     .parquet(f"{path}/weights"))
+    if model is not None:
+        if kind == "svm":
+            # The RDD-based writer has no overwrite mode: an existing folder is refused.
+            model.save(spark.sparkContext, f"{path}/model")
+        else:
+            writer = model.write()
+            if overwrite:
+                writer = writer.overwrite()
+            writer.save(f"{path}/model")
     if dictionaries is not None:
-        (dictionaries.write.mode("overwrite" if overwrite else "errorifexists")
-         .parquet(f"{path}/dictionaries"))
-    _write_meta(spark, path, kind, features, label, encodings, overwrite)
+        dictionaries.write.mode(_mode(overwrite)).parquet(f"{path}/dictionaries")
+    meta = spark.createDataFrame(
+        [(kind, list(weights.features), label, list(encodings.keys()), list(encodings.values()),
+          model is not None)], META_SCHEMA)
+    meta.coalesce(1).write.mode(_mode(overwrite)).json(f"{path}/meta")
 
 
-def load_model(spark: SparkSession, path: str) -> SavedModel:
-    """Load a folder written by :func:`save_model`."""
-    meta = spark.read.schema(META_SCHEMA).json(f"{path}/meta").first()
-    kind = meta["kind"]
-    features = tuple(meta["features"])
-    encodings = dict(zip(meta["encode_sources"], meta["encode_outputs"]))
+def _mllib_weights(kind: str, spark: SparkSession, path: str, features):
     if kind == "logistic":
         from pyspark.ml.classification import LogisticRegressionModel
-        model = LogisticRegressionModel.load(f"{path}/model")
-        weights = LinearWeights(features, tuple(model.coefficients.toArray().tolist()),
-                                float(model.intercept))
+        from pyspark.ml.regression import GeneralizedLinearRegressionModel
+        try:
+            model = GeneralizedLinearRegressionModel.load(f"{path}/model")
+        except Exception:
+            model = LogisticRegressionModel.load(f"{path}/model")
     elif kind == "linear":
         from pyspark.ml.regression import LinearRegressionModel
         model = LinearRegressionModel.load(f"{path}/model")
-        weights = LinearWeights(features, tuple(model.coefficients.toArray().tolist()),
-                                float(model.intercept))
     elif kind == "svm":
         from pyspark.mllib.classification import SVMModel
         model = SVMModel.load(spark.sparkContext, f"{path}/model")
         model.clearThreshold()
-        weights = LinearWeights(features, tuple(float(x) for x in model.weights.toArray()),
-                                float(model.intercept))
+        return model, LinearWeights(features, tuple(float(x) for x in model.weights.toArray()),
+                                    float(model.intercept))
     else:
         raise ValueError(f"unknown model kind {kind!r}")
-    dictionaries = None
-    if encodings:
-        dictionaries = spark.read.parquet(f"{path}/dictionaries")
+    return model, LinearWeights(features, tuple(model.coefficients.toArray().tolist()),
+                                float(model.intercept))
+
+
+def load_model(spark: SparkSession, path: str) -> SavedModel:
+    """Load a folder written by :func:`save_model`.
+
+    When an MLlib model was saved it is loaded too (an SVM is set to return
+    raw margins) and its weights are used.
+    """
+    meta = spark.read.schema(META_SCHEMA).json(f"{path}/meta").first()
+    kind = meta["kind"]
+    features = tuple(meta["features"])
+    encodings = dict(zip(meta["encode_sources"], meta["encode_outputs"]))
+    model = None
+    if meta["mllib_model"]:
+        model, weights = _mllib_weights(kind, spark, path, features)
+    else:
+        terms = sorted(spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{path}/weights").collect())
+        values = [r["value"] for r in terms]
+        weights = LinearWeights(features, tuple(values[:-1]), values[-1])
+    dictionaries = spark.read.parquet(f"{path}/dictionaries") if encodings else None
     return SavedModel(kind, weights, meta["label"], encodings, dictionaries, model)
 
 
 def save_dictionaries(dictionaries: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write a dictionary table as Parquet."""
-    dictionaries.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+    dictionaries.write.mode(_mode(overwrite)).parquet(path)
 
 
 def load_dictionaries(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lintab.operators.dictionary import dictionary_sizes, encode, failure_reason
 from lintab.operators.linear_models import logistic_scores
 from lintab.operators.vectors import feature_array
+from lintab.operators.tables import spread
 from lintab.plans import flu as plan
 from lintab.sources.model_store import load_model, save_model
 from lintab.sources.raw_tables import FLU_WEEKLY
@@ -32,6 +33,7 @@ def ingest(spark: SparkSession, stream: DataFrame, table_path: str, quarantine_p
     Rows with a NULL or negative case count are quarantined.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         valid = F.col("infected").isNotNull() & (F.col("infected") >= 0)
         write_batch(batch.where(valid), table_path, batch_id)
@@ -57,8 +59,8 @@ def prepare_scoring(spark: SparkSession, raw: DataFrame, cutoff: datetime, model
     early = raw.where(F.col("reported_at") < F.timestamp_seconds(F.lit(int(cutoff.timestamp()))))
     dictionaries = plan.fit_flu_dictionaries(early)
     rows = plan.encoded_rows(early, dictionaries, plan.outbreak_label)
-    model, _ = plan.fit_outbreak_model(rows, max_iter, tol)
-    save_model(spark, model_path, "logistic", model, plan.FEATURES, "infected",
+    fit = plan.fit_outbreak_model(rows, max_iter, tol)
+    save_model(spark, model_path, "logistic", fit.weights, fit.model, "infected",
                dictionaries=dictionaries, encodings=plan.CATEGORY_CODES)
 
 
@@ -76,6 +78,7 @@ def score(spark: SparkSession, stream: DataFrame, model_path: str, cutoff: datet
     cutoff_ts = F.timestamp_seconds(F.lit(int(cutoff.timestamp())))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         late = batch.where(F.col("reported_at") >= cutoff_ts)
         encoded = encode(late, saved.dictionaries, saved.encodings, sizes).withColumn(
             "_reason", _feature_failure(saved.encodings))

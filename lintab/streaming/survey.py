@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lintab.operators.dictionary import dictionary_sizes, encode_or_quarantine, fit_dictionaries
 from lintab.operators.linear_models import logistic_scores
 from lintab.operators.vectors import feature_array
+from lintab.operators.tables import spread
 from lintab.plans import survey as plan
 from lintab.sources.model_store import load_dictionaries, load_model, save_dictionaries, save_model
 from lintab.streaming.keyed_table import read_latest, write_batch
@@ -44,6 +45,7 @@ def encode_merge(spark: SparkSession, stream: DataFrame, dictionaries_path: str,
     sizes = dictionary_sizes(dictionaries)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         good, bad = encode_or_quarantine(batch, dictionaries, plan.ANSWER_CODES,
                                          required=["age"], sizes=sizes)
@@ -66,8 +68,8 @@ def prepare_scoring(spark: SparkSession, raw: DataFrame, cutoff: datetime, model
     early = raw.where(F.col("received_at") < cutoff_column(cutoff))
     dictionaries = fit_dictionaries(early, plan.ANSWER_COLUMNS)
     encoded, _ = plan.encode_then_clean(early, dictionaries)
-    model, _ = plan.fit_depression_model(plan.feature_rows(encoded), max_iter, tol)
-    save_model(spark, model_path, "logistic", model, plan.FEATURES, plan.LABEL,
+    fit = plan.fit_depression_model(plan.feature_rows(encoded), max_iter, tol)
+    save_model(spark, model_path, "logistic", fit.weights, fit.model, plan.LABEL,
                dictionaries=dictionaries, encodings=plan.FEATURE_SOURCES)
 
 
@@ -78,6 +80,7 @@ def score(spark: SparkSession, stream: DataFrame, model_path: str, cutoff: datet
     sizes = dictionary_sizes(saved.dictionaries)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         late = batch.where(F.col("received_at") >= cutoff_column(cutoff))
         late.persist(StorageLevel.MEMORY_AND_DISK)
         good, bad = encode_or_quarantine(late, saved.dictionaries, saved.encodings,

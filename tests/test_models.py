@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lintab.operators.linear_models import (fit_elastic_net, fit_logistic, fit_svm_sgd,
-                                            logistic_scores, logistic_weights, regression_scores,
-                                            svm_weights)
+                                            logistic_scores, regression_scores, svm_weights)
 from lintab.operators.metrics import classification_report, regression_metrics
 from lintab.sources.model_store import load_model, save_model
 
@@ -15,8 +14,10 @@ from lintab.sources.model_store import load_model, save_model
 def test_logistic_closed_form(spark):
     rows = [([0.0], 0.0)] * 3 + [([0.0], 1.0)] + [([1.0], 0.0)] + [([1.0], 1.0)] * 3
     df = spark.createDataFrame(rows, "features array<double>, label double")
-    model = fit_logistic(df, ["x"], tol=1e-12, max_iter=500)
-    w = logistic_weights(model, ["x"])
+    for solver in ("newton", "lbfgs"):
+        w = fit_logistic(df, ["x"], tol=1e-12, max_iter=500, solver=solver).weights
+        assert math.isclose(w.intercept, -math.log(3), abs_tol=1e-6)
+        assert math.isclose(w.weights[0], 2 * math.log(3), abs_tol=1e-6)
     assert math.isclose(w.intercept, -math.log(3), abs_tol=1e-6)
     assert math.isclose(w.weights[0], 2 * math.log(3), abs_tol=1e-6)
     acc = classification_report(logistic_scores(df, w)).first().ratio_correct
@@ -34,10 +35,11 @@ def test_logistic_matches_newton_on_survey(spark, sf001):
     for _ in range(30):
         p = 1 / (1 + np.exp(-A @ w))
         w += np.linalg.solve((A * (p * (1 - p))[:, None]).T @ A, A.T @ (y - p))
-    got = logistic_weights(fit_logistic(rows, list("abcdefghi"), tol=1e-10, max_iter=1000),
-                           list("abcdefghi"))
-    assert np.allclose(got.weights, w[:-1], rtol=1e-3, atol=1e-4)
-    assert math.isclose(got.intercept, w[-1], rel_tol=1e-3)
+    for solver in ("newton", "lbfgs"):
+        got = fit_logistic(rows, list("abcdefghi"), tol=1e-10, max_iter=1000,
+                           solver=solver).weights
+        assert np.allclose(got.weights, w[:-1], rtol=1e-3, atol=1e-4)
+        assert math.isclose(got.intercept, w[-1], rel_tol=1e-3)
 
 
 def test_elastic_net_fixture(spark):
@@ -64,20 +66,19 @@ def test_svm_one_step(spark):
 def test_saved_models_score_identically(spark, scratch):
     rows = [([float(i % 7), float(i % 3)], float(i % 2)) for i in range(60)]
     df = spark.createDataFrame(rows, "features array<double>, label double")
-    model = fit_logistic(df, ["a", "b"])
-    w = logistic_weights(model, ["a", "b"])
-    save_model(spark, f"{scratch}/lr", "logistic", model, ["a", "b"], "label")
+    w = fit_logistic(df, ["a", "b"]).weights
+    save_model(spark, f"{scratch}/lr", "logistic", w, label="label")
     again = load_model(spark, f"{scratch}/lr").weights
     before = logistic_scores(df, w).select("probability").collect()
     after = logistic_scores(df, again).select("probability").collect()
     assert before == after
 
     svm = fit_svm_sgd(df, "label", "features", iterations=5)
-    save_model(spark, f"{scratch}/svm", "svm", svm, ["a", "b"])
+    save_model(spark, f"{scratch}/svm", "svm", svm_weights(svm, ["a", "b"]), svm)
     loaded = load_model(spark, f"{scratch}/svm")
     assert loaded.weights.weights == svm_weights(svm).weights
     assert loaded.model.threshold is None
 
     fit = fit_elastic_net(df, ["a", "b"])
-    save_model(spark, f"{scratch}/enet", "linear", fit.model, ["a", "b"], "label")
+    save_model(spark, f"{scratch}/enet", "linear", fit.weights, fit.model, "label")
     assert load_model(spark, f"{scratch}/enet").weights == fit.weights
