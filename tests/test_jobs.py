@@ -9,7 +9,7 @@ import re
 import duckdb
 import pytest
 
-from lintab.jobs import country, flu, inspect, libsvm, screening, streams, survey
+from lintab.jobs import country, flu, inspect, libsvm, quality, screening, streams, survey
 
 RAW = ["survey_responses", "screening_scores", "country_stats", "flu_weekly", "libsvm_lines"]
 
@@ -45,6 +45,9 @@ WITH_SQL = [
     (streams.flu_ingest, streams.FLU_INGEST_SQL),
     (streams.survey_encode_merge, streams.SURVEY_ENCODE_MERGE_SQL),
     (streams.screening_confusion, screening.CONFUSION_COUNTS_SQL),
+    (quality.survey_double_submissions, quality.SURVEY_DOUBLE_SUBMISSIONS_SQL),
+    (quality.screening_rescored_responses, quality.SCREENING_RESCORED_RESPONSES_SQL),
+    (quality.flu_revision_history, quality.FLU_REVISION_HISTORY_SQL),
 ]
 
 
@@ -81,13 +84,21 @@ def test_job_equals_sql(job, sql, spark, sf001, duck):
     assert _rows(job(spark, sf001).collect()) == _rows(duck.execute(sql).fetchall())
 
 
-@pytest.mark.parametrize("job,sql", WITH_SQL[:9] + WITH_SQL[17:28],
-                         ids=[j.__name__ for j, _ in WITH_SQL[:9] + WITH_SQL[17:28]])
+ODD = WITH_SQL[:9] + WITH_SQL[17:28] + WITH_SQL[31:]
+
+
+@pytest.mark.parametrize("job,sql", ODD, ids=[j.__name__ for j, _ in ODD])
 def test_job_equals_sql_on_odd_rows(job, sql, spark, tables_root):
     odd = f"{tables_root}/odd"
     assert _rows(job(spark, odd).collect()) == _rows(_duck(odd).execute(sql).fetchall())
 
 
+def test_quarantine_summary_counts_every_bad_line(spark, sf001):
+    summary = quality.libsvm_quarantine_summary(spark, sf001).collect()
+    bad = libsvm.validate_quarantine(spark, sf001)
+    assert sum(r.lines for r in summary) == bad.count()
+
+
 def test_schema_report(spark, sf001):
     rows = inspect.raw_schema_report(spark, sf001).collect()
     flu_cols = [r.column_name for r in sorted(rows, key=lambda r: r.position)
