@@ -19,6 +19,8 @@ from lintab.functions.columns import is_valid_double
 from lintab.operators.ranking import freeze, ordered_positions
 
 CONFUSION_COLUMNS = ["total", "labelled", "tn", "fp", "fn", "tp", "correct", "wrong"]
+# Groups whose threshold arrays (up to 1,000 doubles each) are broadcast: at most ~16 MB.
+BROADCAST_THRESHOLD_GROUPS = 2_000
 
 
 def confusion_aggs(label: str, prediction: str, positive: float = 1.0,
@@ -151,8 +153,10 @@ def auc_binned(df: DataFrame, score: str, label: str, group_cols: Sequence[str],
     large = stats.where((F.col("_p") >= exact_below) & (F.col("_n") >= exact_below))
     small = stats.where(~((F.col("_p") >= exact_below) & (F.col("_n") >= exact_below)))
 
-    rows = df.where(counted).join(
-        F.broadcast(large.select(*group_cols, F.array_distinct("_th").alias("_th"))), group_cols)
+    thresholds = large.select(*group_cols, F.array_distinct("_th").alias("_th"))
+    if large.count() <= BROADCAST_THRESHOLD_GROUPS:
+        thresholds = F.broadcast(thresholds)
+    rows = df.where(counted).join(thresholds, group_cols)
     rows = _bin_index(rows, score, "_th", "_bin", max_thresholds)
     bins = rows.groupBy(*group_cols, "_bin").agg(
         F.count_if(y == 1.0).alias("_positive"), F.count_if(y == 0.0).alias("_negative"))
@@ -161,8 +165,9 @@ def auc_binned(df: DataFrame, score: str, label: str, group_cols: Sequence[str],
     binned = _auc_from_points(bins, group_cols)
 
     small_groups = small.select(*group_cols)
-    exact = auc_exact(df.join(F.broadcast(small_groups), group_cols, "left_semi"),
-                      score, label, group_cols)
+    if small.count() <= BROADCAST_THRESHOLD_GROUPS * 1000:
+        small_groups = F.broadcast(small_groups)
+    exact = auc_exact(df.join(small_groups, group_cols, "left_semi"), score, label, group_cols)
     return binned.unionByName(exact)
 
 
