@@ -51,15 +51,16 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fit_dictionaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fit one frequency dictionary per column in a single pass.
 
-    Eager, like any model fit: the value counts are computed and frozen
-    once; the returned DataFrame re-reads only that small table.
+    Eager, like any model fit: the value counts are computed and frozen,
+    ranked, and the dictionary frozen in turn, so every later join, save
+    or report re-reads only that small table.
     """
     counts = freeze(value_counts(df, columns))
     ranked = ordered_positions(counts, ["column_name"],
                                [F.desc("row_count"), F.asc("value")])
-    return ranked.select("column_name", "value",
-                         F.col("_pos").cast("double").alias("code"),
-                         F.col("row_count").cast("long").alias("row_count"))
+    return freeze(ranked.select("column_name", "value",
+                                F.col("_pos").cast("double").alias("code"),
+                                F.col("row_count").cast("long").alias("row_count")))
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:

@@ -2,9 +2,9 @@
 
 A saved model is a folder:
 
-* ``weights/``      - the weights as a table ``(position, term, value)``,
-                      the intercept last
-* ``model/``        - the MLlib model in its own format, when MLlib fitted it
+* ``model/``        - the MLlib model in its own format, when MLlib fitted it;
+                      otherwise ``weights/``, a table ``(position, term, value)``
+                      with the intercept last
 * ``dictionaries/`` - the category dictionaries as Parquet (if any)
 * ``meta/``         - one JSON row: model kind, feature order, label,
                       which column each code column encodes
@@ -59,12 +59,13 @@ def save_model(spark: SparkSession, path: str, kind: str, weights: LinearWeights
                encodings: Mapping[str, str] | None = None, overwrite: bool = False) -> None:
     """Save weights (``kind`` = logistic, linear or svm), the MLlib model if any, and metadata."""
     encodings = dict(encodings or {})
-    rows = [(i, name, float(v)) for i, (name, v) in enumerate(zip(weights.features,
-                                                                   weights.weights))]
-    rows.append((len(rows), "intercept", float(weights.intercept)))
-    (spark.createDataFrame(rows, WEIGHTS_SCHEMA).coalesce(1).write.mode(_mode(overwrite))
-     .parquet(f"{path}/weights"))
-    if model is not None:
+    if model is None:
+        rows = [(i, name, float(v)) for i, (name, v) in enumerate(zip(weights.features,
+                                                                       weights.weights))]
+        rows.append((len(rows), "intercept", float(weights.intercept)))
+        (spark.createDataFrame(rows, WEIGHTS_SCHEMA).coalesce(1).write.mode(_mode(overwrite))
+         .parquet(f"{path}/weights"))
+    else:
         if kind == "svm":
             # The RDD-based writer has no overwrite mode: an existing folder is refused.
             model.save(spark.sparkContext, f"{path}/model")
