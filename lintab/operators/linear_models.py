@@ -23,9 +23,12 @@ jobs, before and after a save and reload.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
@@ -34,7 +37,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lintab.functions.columns import dense_dot, sigmoid, sparse_dot
-from lintab.operators.tables import cached
 
 TERMS_SCHEMA = T.StructType([T.StructField("term", T.StringType(), False),
                              T.StructField("value", T.DoubleType(), True)])
@@ -66,6 +68,35 @@ class LinearWeights:
         return spark.createDataFrame(rows, TERMS_SCHEMA)
 
 
+# Rows per task of cached training data: iterative fits pay a fixed cost per task and
+# pass, so small inputs run faster on few partitions; large ones keep their parallelism.
+ROWS_PER_TRAINING_TASK = 250_000
+
+
+@contextmanager
+def training_cache(df: DataFrame):
+    """Cache training rows for an iterative fit, about one partition per 250k rows.
+
+    The rows are first computed with the input's full parallelism, then the
+    cached copy is coalesced (never shuffled) to at most the cluster's cores,
+    and released when the block ends.
+    """
+    full = df.persist(StorageLevel.MEMORY_AND_DISK)
+    sized = full
+    try:
+        rows = full.count()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        target = max(1, min(cores, math.ceil(rows / ROWS_PER_TRAINING_TASK)))
+        if target < full.rdd.getNumPartitions():
+            sized = full.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+            sized.count()
+            full.unpersist()
+        yield sized
+    finally:
+        full.unpersist()
+        sized.unpersist()
+
+
 def _vectors(df: DataFrame, features: str, label: str) -> DataFrame:
     """``(_x vector, _y double)``; an ``array<double>`` feature column becomes a dense vector."""
     x = F.col(features)
@@ -116,7 +147,7 @@ def fit_logistic(df: DataFrame, feature_names: Sequence[str], features: str = "f
         est = LogisticRegression(featuresCol="_x", labelCol="_y", maxIter=max_iter, tol=tol,
                                  regParam=reg_param, elasticNetParam=elastic_net,
                                  family="binomial", fitIntercept=True, standardization=True)
-    with cached(_vectors(df, features, label)) as rows:
+    with training_cache(_vectors(df, features, label)) as rows:
         model = est.fit(rows)
     names = tuple(feature_names) or tuple(str(i + 1) for i in range(model.numFeatures))
     weights = LinearWeights(names, tuple(model.coefficients.toArray().tolist()),
@@ -157,7 +188,7 @@ def fit_elastic_net(df: DataFrame, feature_names: Sequence[str], features: str =
     est = LinearRegression(featuresCol="_x", labelCol="_y", maxIter=max_iter, regParam=reg_param,
                            elasticNetParam=elastic_net, tol=tol, solver=solver,
                            fitIntercept=True, standardization=True)
-    with cached(_vectors(df, features, label)) as rows:
+    with training_cache(_vectors(df, features, label)) as rows:
         model = est.fit(rows)
     summary = model.summary
     return RegressionFit(
@@ -222,11 +253,12 @@ def fit_svm_sgd(df: DataFrame, label: str = "label", features: str | None = "fea
     """
     from pyspark.mllib.classification import SVMWithSGD
 
-    points = _labelled_points(df, label, features if indices is None else None,
-                              indices, values, num_features)
-    model = SVMWithSGD.train(points, iterations=iterations, step=step, regParam=reg_param,
-                             miniBatchFraction=1.0, regType="l2", intercept=False,
-                             validateData=True, convergenceTol=convergence_tol)
+    with training_cache(df) as rows:
+        points = _labelled_points(rows, label, features if indices is None else None,
+                                  indices, values, num_features)
+        model = SVMWithSGD.train(points, iterations=iterations, step=step, regParam=reg_param,
+                                 miniBatchFraction=1.0, regType="l2", intercept=False,
+                                 validateData=True, convergenceTol=convergence_tol)
     model.clearThreshold()
     return model
 
@@ -239,7 +271,7 @@ def svm_weights(model, feature_names: Sequence[str] | None = None) -> LinearWeig
 
 
 def fit_svm_converged(df: DataFrame, label: str = "label", features: str = "features",
-                      reg_param: float = 0.01, max_iter: int = 1000, tol: float = 1e-9):
+                      reg_param: float = 0.01, max_iter: int = 2000, tol: float = 1e-9):
     """``LinearSVC`` without intercept or scaling: minimises
     ``reg_param/2 * |w|^2 + mean(max(0, 1 - y w.x))`` to convergence.
 
@@ -247,7 +279,8 @@ def fit_svm_converged(df: DataFrame, label: str = "label", features: str = "feat
     """
     est = LinearSVC(featuresCol=features, labelCol=label, regParam=reg_param, maxIter=max_iter,
                     tol=tol, fitIntercept=False, standardization=False)
-    with cached(df.select(F.col(features), F.col(label).cast("double").alias(label))) as rows:
+    with training_cache(df.select(F.col(features),
+                                  F.col(label).cast("double").alias(label))) as rows:
         return est.fit(rows)
 
 
