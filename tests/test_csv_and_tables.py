@@ -49,3 +49,12 @@ def test_keyed_split_matches_md5_rule_and_partitioning(spark):
     a, b = keyed_split(df.repartition(5), F.col("key"))
     assert a.count() + b.count() == 2000
     assert sorted(r.key for r in a.collect()) == sorted(k for k, p in got.items() if p == "train")
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from lintab.operators.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(wide).rdd.getNumPartitions() == cores * 2

@@ -81,3 +81,14 @@ def test_regression_metrics(spark):
     assert math.isclose(r.r2, 1 - 0.5 / 2.0)
     same = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0)], "label double, prediction double")
     assert metrics.regression_metrics(same).first().r2 is None
+
+
+def test_binned_auc_is_exact_for_small_groups(spark):
+    rows = [("tiny", float(i % 7), float(i % 3 == 0)) for i in range(60)]
+    rows += [("big", float(i % 1500), float(i % 2)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, score double, label double")
+    exact = {r.g: r.auc for r in metrics.auc_exact(df, "score", "label", ["g"]).collect()}
+    binned = {r.g: r for r in metrics.auc_binned(df, "score", "label", ["g"]).collect()}
+    assert binned["tiny"].auc == exact["tiny"]
+    assert abs(binned["big"].auc - exact["big"]) <= 0.005
+    assert (binned["big"].positives, binned["big"].negatives) == (1500, 1500)

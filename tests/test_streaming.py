@@ -88,3 +88,19 @@ def test_flu_late_revision_never_loses(spark, sf001, scratch):
     table = flu_stream.latest_revisions(spark, f"{scratch}/t").collect()
     assert len(table) == 3 and all(r.infected == 777 for r in table)
     assert [r.reason for r in spark.read.parquet(f"{scratch}/q").collect()] == ["negative infected"]
+
+
+def test_keyed_table_latest_and_compact(spark, scratch):
+    from lintab.streaming.keyed_table import compact, read_latest, write_batch
+    first = spark.createDataFrame([(1, "a", 10), (2, "b", 10)], "k int, v string, t int")
+    second = spark.createDataFrame([(1, "c", 5), (3, "d", 7)], "k int, v string, t int")
+    write_batch(first, f"{scratch}/t", 0)
+    write_batch(second, f"{scratch}/t", 1)
+    write_batch(second, f"{scratch}/t", 1)  # a replayed batch replaces itself
+    by_batch = {r.k: r.v for r in read_latest(spark, f"{scratch}/t", ["k"]).collect()}
+    assert by_batch == {1: "c", 2: "b", 3: "d"}
+    by_time = {r.k: r.v for r in read_latest(spark, f"{scratch}/t", ["k"], [F.col("t")]).collect()}
+    assert by_time == {1: "a", 2: "b", 3: "d"}
+    compact(spark, f"{scratch}/t", ["k"], f"{scratch}/compacted", [F.col("t")])
+    assert sorted((r.k, r.v) for r in spark.read.parquet(f"{scratch}/compacted").collect()) == [
+        (1, "a"), (2, "b"), (3, "d")]
