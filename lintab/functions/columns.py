@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _FLOATING = (T.DoubleType, T.FloatType)
+# Up to this many weights a dense dot product is written out term by term.
+EXPLICIT_DOT_LIMIT = 64
 
 
 def keyed_unit_hash(key: Column, seed: int) -> Column:
@@ -49,9 +51,16 @@ def is_valid_double(col: Column) -> Column:
 def dense_dot(features: Column, weights: Sequence[float]) -> Column:
     """``sum_i weights[i] * features[i]`` for an array<double> column.
 
-    The weights travel in the plan as a literal array, so scoring stays
-    inside whole-stage code generation (no Python, no UDF).
+    The weights travel in the plan as literals, so scoring runs in the JVM
+    with no Python and no UDF: written out term by term for a few weights,
+    as higher-order array functions for many.
     """
+    if len(weights) <= EXPLICIT_DOT_LIMIT:
+        # Plain arithmetic, fully code-generated; same left-to-right order as below.
+        total = F.lit(0.0)
+        for i, x in enumerate(weights):
+            total = total + F.element_at(features, i + 1) * F.lit(float(x))
+        return total
     w = F.array(*[F.lit(float(x)) for x in weights])
     products = F.zip_with(features, w, lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
