@@ -75,18 +75,18 @@ ROWS_PER_TRAINING_TASK = 250_000
 
 @contextmanager
 def training_cache(df: DataFrame):
-    """Cache training rows for an iterative fit, about one partition per 250k rows.
+    """Cache training rows for an iterative fit, at least ~250k rows per partition.
 
-    The rows are first computed with the input's full parallelism, then the
-    cached copy is coalesced (never shuffled) to at most the cluster's cores,
-    and released when the block ends.
+    The rows are first computed with the input's full parallelism; when that
+    leaves partitions smaller than ~250k rows, the cached copy is coalesced
+    (never shuffled) to one partition per ~250k rows.  Large inputs keep
+    their partitioning, so partition size stays bounded at any scale.  The
+    cache is released when the block ends.
     """
     full = df.persist(StorageLevel.MEMORY_AND_DISK)
     sized = full
     try:
-        rows = full.count()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        target = max(1, min(cores, math.ceil(rows / ROWS_PER_TRAINING_TASK)))
+        target = max(1, math.ceil(full.count() / ROWS_PER_TRAINING_TASK))
         if target < full.rdd.getNumPartitions():
             sized = full.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
             sized.count()
