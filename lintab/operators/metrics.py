@@ -133,11 +133,13 @@ def _bin_index(df: DataFrame, value: str, thresholds: str, out: str, size: int)
 
 def auc_binned(df: DataFrame, score: str, label: str, group_cols: Sequence[str],
                max_thresholds: int = 1000, exact_below: int = 100,
-               accuracy: int = 100_000) -> DataFrame:
+               accuracy: int = 10_000) -> DataFrame:
     """ROC area per group from at most ``max_thresholds`` score thresholds.
 
     Thresholds are approximate quantiles of each group's scores (one
-    aggregation pass, no sort); points in the same bin count as ties.
+    aggregation pass, no sort; ``accuracy`` 10,000 places each within 1/10,000
+    of its rank, ten times finer than the bins); points in the same bin
+    count as ties.
     Groups with fewer than ``exact_below`` positives or negatives get the
     exact area instead, since a few rows make a coarse curve.
     """
