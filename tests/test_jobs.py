@@ -48,6 +48,8 @@ WITH_SQL = [
     (quality.survey_double_submissions, quality.SURVEY_DOUBLE_SUBMISSIONS_SQL),
     (quality.screening_rescored_responses, quality.SCREENING_RESCORED_RESPONSES_SQL),
     (quality.flu_revision_history, quality.FLU_REVISION_HISTORY_SQL),
+    (libsvm.parse, libsvm.PARSE_SQL),
+    (libsvm.validate_quarantine, libsvm.VALIDATE_QUARANTINE_SQL),
 ]
 
 
@@ -93,6 +95,12 @@ def test_job_equals_sql_on_odd_rows(job, sql, spark, tables_root):
     assert _rows(job(spark, odd).collect()) == _rows(_duck(odd).execute(sql).fetchall())
 
 
+@pytest.mark.parametrize("job,sql", WITH_SQL[-2:], ids=["parse", "validate"])
+def test_libsvm_jobs_equal_sql_at_larger_scale(job, sql, spark, tables_root):
+    folder = f"{tables_root}/sf0.1"
+    assert _rows(job(spark, folder).collect()) == _rows(_duck(folder).execute(sql).fetchall())
+
+
 def test_quarantine_summary_counts_every_bad_line(spark, sf001):
     summary = quality.libsvm_quarantine_summary(spark, sf001).collect()
     bad = libsvm.validate_quarantine(spark, sf001)
