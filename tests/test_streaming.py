@@ -104,3 +104,32 @@ def test_keyed_table_latest_and_compact(spark, scratch):
     compact(spark, f"{scratch}/t", ["k"], f"{scratch}/compacted", [F.col("t")])
     assert sorted((r.k, r.v) for r in spark.read.parquet(f"{scratch}/compacted").collect()) == [
         (1, "a"), (2, "b"), (3, "d")]
+
+
+def test_flu_score_restart_equals_batch_scoring(spark, tables_root, scratch):
+    from lintab.functions.columns import complete
+    from lintab.operators.dictionary import encode
+    from lintab.operators.linear_models import logistic_scores
+    from lintab.operators.vectors import feature_array
+    from lintab.plans import flu as flu_plan
+    from lintab.sources.model_store import load_model
+
+    cutoff = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
+    raw = read_table(spark, f"{tables_root}/sf0.001", "flu_weekly")
+    flu_stream.prepare_scoring(spark, raw, cutoff, f"{scratch}/model")
+    for i, part in enumerate(_arrivals(raw, "reported_at", 2)):
+        _drop_in(part, f"{scratch}/src", i)
+        stream = file_stream(spark, f"{scratch}/src", FLU_WEEKLY)
+        flu_stream.score(spark, stream, f"{scratch}/model", cutoff, f"{scratch}/pred",
+                         f"{scratch}/quarantine", f"{scratch}/ckpt")
+    got = flu_stream.predictions(spark, f"{scratch}/pred").collect()
+    assert len({r.row_id for r in got}) == len(got)
+
+    saved = load_model(spark, f"{scratch}/model")
+    late = raw.where(F.col("reported_at") >= F.lit(cutoff))
+    encoded = encode(late, saved.dictionaries, saved.encodings)
+    kept = encoded.where(complete(encoded, flu_plan.FEATURES, nan_is_missing=True))
+    rows = kept.select("row_id", feature_array(saved.weights.features).alias("features"))
+    want = logistic_scores(rows, saved.weights).select(
+        "row_id", "probability", "prediction").distinct().collect()
+    assert sorted(got) == sorted(want)
