@@ -133,3 +133,27 @@ def test_flu_score_restart_equals_batch_scoring(spark, tables_root, scratch):
     want = logistic_scores(rows, saved.weights).select(
         "row_id", "probability", "prediction").distinct().collect()
     assert sorted(got) == sorted(want)
+
+
+def test_survey_score_restart_equals_batch_scoring(spark, tables_root, scratch):
+    from lintab.sources.model_store import load_model
+    from lintab.operators.linear_models import logistic_scores
+    from lintab.operators.vectors import feature_array
+
+    raw = read_table(spark, f"{tables_root}/sf0.001", "survey_responses")
+    survey_stream.prepare_scoring(spark, raw, CUTOFF, f"{scratch}/model")
+    for i, part in enumerate(_arrivals(raw, "received_at", 2)):
+        _drop_in(part, f"{scratch}/src", i)
+        stream = file_stream(spark, f"{scratch}/src", SURVEY_RESPONSES)
+        survey_stream.score(spark, stream, f"{scratch}/model", CUTOFF, f"{scratch}/pred",
+                            f"{scratch}/quarantine", f"{scratch}/ckpt")
+    got = survey_stream.predictions(spark, f"{scratch}/pred").collect()
+
+    saved = load_model(spark, f"{scratch}/model")
+    late = raw.where(F.col("received_at") >= F.lit(CUTOFF))
+    good, _ = encode_or_quarantine(late, saved.dictionaries, saved.encodings, required=["age"])
+    rows = good.select("response_id", feature_array(saved.weights.features).alias("features"))
+    want = logistic_scores(rows, saved.weights).select(
+        "response_id", "probability", "prediction").collect()
+    assert sorted(got) == sorted(want)
+    assert len(got) > 0
