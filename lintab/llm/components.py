@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintab.llm.texts import frozen
+
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
     """One contraction of links (a, b); ``larger`` keeps the neighbours above each node."""
@@ -27,10 +29,10 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest member) for every node of links (a, b)."""
-    stars = links.where("a <> b").select("a", "b").distinct().checkpoint()
+    stars = frozen(links.where("a <> b").select("a", "b").distinct())
     before = None
     while True:
-        stars = _star(_star(stars, True), False).checkpoint()
+        stars = frozen(_star(_star(stars, True), False))
         now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             break

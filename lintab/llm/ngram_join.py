@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 
 from lintab.llm.components import connected_components
 from lintab.llm.rtree import RTree
-from lintab.llm.texts import map_texts, mixed, ngram_hashes, word_hashes
+from lintab.llm.texts import frozen, map_texts, mixed, ngram_hashes, word_hashes
 from lintab.session import ensure_checkpoint_dir
 from lintab.sources.raw_tables import table_path
 
 COORDINATES = 256  # of the point that is compared
 CELLS = 1 << 20  # groups within a block of coordinates
 SLICE = 2_000  # points that one R-tree holds
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
+SEARCHED_AT_ONCE = 20_000  # points that a task searches together, of many small groups
+MOST_SENT = 2_000_000  # document ids that are sent to every task; more are joined by shuffling
 
 
 def ngram_set(text: bytes, n: int) -> np.ndarray:
@@ -112,15 +114,19 @@ def _searched(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         points = np.array([np.frombuffer(p, np.int32) for p in rows["point"]])
         ids, component, asking = (rows[c].to_numpy() for c in ("set_id", "component", "asks"))
-        there, out = np.flatnonzero(~asking), []
-        if len(there) and asking.any():
-            tree = RTree(points[there])
-            for i in np.flatnonzero(asking):
-                near = there[tree.overlapping(points[i], percent)]
-                out += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near if component[i] != component[j]]
-        return pd.DataFrame(out, columns=["a", "b"]).astype("int64")
-
-    return (held.unionByName(asks).groupBy("key", "held", "asker")
+        out = []
+        for part in rows.groupby(["key", "held", "asker"]).indices.values():
+            there, asks = part[~asking[part]], part[asking[part]]
+            if len(there) and len(asks):
+                tree = RTree(points[there])
+                for i in asks:
+                    near = there[tree.overlapping(points[i], percent)]
+                    out += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near if component[i] != component[j]]
+        return pd.DataFrame(out, columns=["a", "b"]).astype("int64").drop_duplicates()
+
+    batches = members.count() // SEARCHED_AT_ONCE + 1
+    return (held.unionByName(asks)
+            .groupBy(F.pmod(F.xxhash64("key", "held", "asker"), F.lit(batches)))
             .applyInPandas(search, "a long, b long").distinct())
 
 
@@ -151,17 +157,17 @@ def _links(members: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
             pairs = _searched(state, grams.select("set_id", "point"), percent)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+        pairs = frozen(pairs)
         tried = pairs if tried is None else tried.union(pairs)
         good = _verified(pairs, grams, percent)
-        links = (good if links is None else links.union(good)).checkpoint()
+        links = frozen(good if links is None else links.union(good))
         if step == HUB_ROUNDS:
             break
         found = connected_components(links)
         state = (state.drop("component").join(found, F.col("set_id") == F.col("node"), "left")
                  .withColumn("component", F.coalesce("component", "set_id")).drop("node"))
         apart = state.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        state = state.join(apart.select("key"), "key", "left_semi").checkpoint()
+        state = frozen(state.join(apart.select("key"), "key", "left_semi"))
         if state.isEmpty():
             break
     return links
@@ -201,7 +207,9 @@ def similar_components(docs: DataFrame, n: int = 3, percent: int = 90, keep: tup
                .where("n > 1").select(F.xxhash64("n", "mark").alias("key"), "set_id", "n").distinct().checkpoint())
 
     involved = members.select("set_id").distinct()
-    chosen = sets.join(involved, "set_id").select(F.col("low").alias("doc_id")).distinct()
+    chosen = frozen(sets.join(involved, "set_id").select(F.col("low").alias("doc_id")).distinct())
+    if chosen.count() <= MOST_SENT:
+        chosen = F.broadcast(chosen)
     texts = docs.select("doc_id", "text")
     texts = texts.join(chosen, "doc_id", "left_semi").union(texts.where("doc_id IS NULL"))
     grams = (map_texts(texts, [], {"set_id": "long", "grams": "binary", "point": "binary"}, contents)

@@ -59,6 +59,12 @@ def map_texts(docs: DataFrame, keep: Iterable[str], fields: dict[str, str],
     return source.mapInArrow(run, schema)
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """The rows, written to the checkpoint folder and held in no more partitions than they need."""
+    df = df.checkpoint()
+    return df.coalesce(max(8, df.count() // 200_000))
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
