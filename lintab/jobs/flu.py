@@ -13,11 +13,10 @@ from lintab.session import scratch_path
 from lintab.sources.model_store import save_model
 from lintab.sources.raw_tables import FLU_WEEKLY, read_table, table_path
 
-# Solver tolerances.  Logistic: Newton (IRLS) relative change of the weights, which
-# leaves them ~1e-9 from the exact optimum; elastic net: relative change of the objective.
+# Solver tolerance: Newton (IRLS) relative change of the weights, which
+# leaves them ~1e-9 from the exact optimum.
 EXACT_TOL = 1e-6
 EXACT_MAX_ITER = 100
-ENET_TOL = 1e-12
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,16 +87,14 @@ def outbreak_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infected_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net regression of weekly cases: terms, RMSE and R^2; model saved."""
     rows = _rows(spark, tables_dir, plan.case_count_label)
-    fit = plan.fit_case_model(rows, tol=ENET_TOL)
-    save_model(spark, scratch_path(spark, "flu-cases"), "linear", fit.weights, fit.model,
-               "infected")
-    return plan.case_regression_report(spark, rows, fit)
+    weights = plan.case_weights(rows)
+    save_model(spark, scratch_path(spark, "flu-cases"), "linear", weights, label="infected")
+    return plan.case_regression_report(spark, rows, weights)
 
 
 def infected_regression_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed 60/40 hold-out of the case regression."""
-    return plan.case_regression_holdout(_rows(spark, tables_dir, plan.case_count_label),
-                                        tol=ENET_TOL)
+    return plan.case_regression_holdout(_rows(spark, tables_dir, plan.case_count_label))
 
 
 # ------------------------------------------------------------------ expected results

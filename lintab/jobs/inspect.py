@@ -25,7 +25,7 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows and complete rows (no NULL, no NaN) of each raw table, one scan each."""
     counts = []
     for t in RAW_TABLES:
-        df = read_table(spark, tables_dir, t)
+        df = read_table(spark, tables_dir, t, spread_out=False)
         counts.append(df.agg(F.count(F.lit(1)).alias("total_rows"),
                              F.count_if(complete(df, nan_is_missing=True)).alias("complete_rows"))
                       .select(F.lit(t).alias("table_name"), "total_rows", "complete_rows"))

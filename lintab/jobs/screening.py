@@ -9,7 +9,7 @@ from lintab.sources.raw_tables import read_table
 
 
 def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "screening_scores")
+    return read_table(spark, tables_dir, "screening_scores", spread_out=False)
 
 
 def correct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

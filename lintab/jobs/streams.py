@@ -28,10 +28,14 @@ SURVEY_CUTOFF = datetime(2023, 1, 1, tzinfo=timezone.utc)
 FLU_CUTOFF = datetime(2016, 1, 1, tzinfo=timezone.utc)
 EXACT_TOL = 1e-6
 EXACT_MAX_ITER = 100
+# Files that one micro-batch takes, so a long history comes in pieces.
+FILES_PER_BATCH = 1000
 
 
 def _stream(spark, tables_dir, name, schema):
-    return file_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+    # In braces the path is a pattern, which stands for a single file as well as for a folder.
+    return file_stream(spark, f"{tables_dir.rstrip('/')}/{{{name}.parquet}}", schema,
+                       max_files_per_trigger=FILES_PER_BATCH)
 
 
 def survey_encode_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

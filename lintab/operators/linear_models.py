@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -139,6 +140,8 @@ def fit_logistic(df: DataFrame, feature_names: Sequence[str], features: str = "f
     if solver == "auto":
         narrow = 0 < len(feature_names) <= IRLS_MAX_FEATURES
         solver = "irls" if narrow and reg_param == 0.0 else "lbfgs"
+    if solver not in ("irls", "lbfgs"):
+        raise ValueError(f"unknown solver {solver!r}; use 'auto', 'irls' or 'lbfgs'")
     if solver == "irls":
         est = GeneralizedLinearRegression(featuresCol="_x", labelCol="_y", family="binomial",
                                           link="logit", maxIter=max_iter, tol=tol,
@@ -199,6 +202,54 @@ def fit_elastic_net(df: DataFrame, feature_names: Sequence[str], features: str =
         objective_history=tuple(float(x) for x in summary.objectiveHistory))
 
 
+def exact_elastic_net(df: DataFrame, feature_names: Sequence[str], features: str = "features",
+                      label: str = "label", reg_param: float = 0.05,
+                      elastic_net: float = 0.99) -> LinearWeights:
+    """The exact minimum of the objective that :func:`fit_elastic_net` approaches.
+
+    One pass gathers means, deviations and correlations; the rest works on that small
+    matrix. Features without variation get weight 0. Raises an error if the result does
+    not meet the optimality conditions.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation, Summarizer
+
+    rows = VectorAssembler(inputCols=["_x", "_y"], outputCol="_all").transform(_vectors(df, features, label))
+    with training_cache(rows.select("_all")) as cached:
+        stats = cached.select(Summarizer.metrics("mean", "std", "count").summary(F.col("_all")).alias("s")).first()["s"]
+        corr = Correlation.corr(cached, "_all").first()[0].toArray()
+    mean, std, n = stats["mean"].toArray(), stats["std"].toArray(), stats["count"]
+    varied = np.flatnonzero(std[:-1] > 0)
+    weights = np.zeros(len(std) - 1)
+    if std[-1] > 0 and len(varied):
+        gram, target = (n - 1) / n * corr[np.ix_(varied, varied)], (n - 1) / n * corr[varied, -1]
+        scaled = _lasso(gram + (1 - elastic_net) * reg_param / std[-1] * np.eye(len(varied)),
+                        target, elastic_net * reg_param / std[-1])
+        weights[varied] = scaled * std[-1] / std[varied]
+    return LinearWeights(tuple(feature_names), tuple(weights.tolist()), float(mean[-1] - mean[:-1] @ weights))
+
+
+def _lasso(gram: np.ndarray, target: np.ndarray, penalty: float, tol: float = 1e-9) -> np.ndarray:
+    """Minimise ``w.gram.w / 2 - target.w + penalty * |w|``.
+
+    Coordinate steps find which weights are not 0 and their signs; with those known, a
+    linear system gives the values.
+    """
+    w = np.zeros(len(target))
+    for _ in range(1000):
+        for _ in range(100):
+            for j in range(len(w)):
+                pull = target[j] - gram[j] @ w + gram[j, j] * w[j]
+                w[j] = np.sign(pull) * max(abs(pull) - penalty, 0.0) / gram[j, j]
+        used, exact = np.flatnonzero(w), np.zeros(len(w))
+        if len(used):
+            exact[used] = np.linalg.solve(gram[np.ix_(used, used)], target[used] - penalty * np.sign(w[used]))
+        slope = target - gram @ exact
+        if (np.sign(exact) == np.sign(w)).all() and (np.abs(slope) <= penalty + tol).all():
+            return exact
+    raise ArithmeticError("the elastic net did not reach its minimum")
+
+
 def regression_weights(model, feature_names: Sequence[str]) -> LinearWeights:
     return LinearWeights(tuple(feature_names), tuple(model.coefficients.toArray().tolist()),
                          float(model.intercept))

@@ -92,7 +92,12 @@ def _sliced(df, group_cols, order, sums, position_col, rows, groups, group_limit
         *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}") for c in sums])
     if groups + n_slices <= BROADCAST_ROWS_LIMIT:
         offsets = F.broadcast(offsets)
-    joined = local.join(offsets, [*group_cols, "_slice"])
+    # A NULL group is a group like any other, so the join has to match NULLs.
+    offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in [*group_cols, "_slice"]})
+    same = F.lit(True)
+    for c in [*group_cols, "_slice"]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    joined = local.join(offsets, same).drop(*[f"_of_{c}" for c in [*group_cols, "_slice"]])
     out = joined.withColumn(position_col, F.col("_off") + F.col("_local"))
     for c in sums:
         out = out.withColumn(f"_before_{c}", F.col(f"_off_{c}") + F.col(f"_local_{c}"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lintab.functions.columns import complete
 from lintab.operators import metrics
 from lintab.operators.dictionary import encode, fit_dictionaries
-from lintab.operators.linear_models import (RegressionFit, fit_elastic_net, fit_logistic,
-                                            logistic_scores, regression_scores)
+from lintab.operators.linear_models import (LinearWeights, exact_elastic_net, fit_logistic, logistic_scores,
+                                            regression_scores)
 from lintab.operators.split import split_part
 from lintab.operators.tables import drop_columns
 from lintab.operators.vectors import feature_array
@@ -49,7 +49,6 @@ SELECTED_COLUMNS = ["row_id", "county", "region", "disease", *NUMERIC_FEATURES,
 # Elastic-net penalty of the case regression: overall strength and the L1 share.
 REG_PARAM = 0.05
 ELASTIC_NET = 0.99
-MAX_ITER = 200
 
 
 def outbreak_label(df: DataFrame) -> Column:
@@ -140,21 +139,19 @@ def outbreak_holdout_report(rows: DataFrame, max_iter: int = 100, tol: float = 1
     return metrics.classification_report(scored).crossJoin(auc)
 
 
-def fit_case_model(rows: DataFrame, max_iter: int = MAX_ITER, tol: float = 1e-6) -> RegressionFit:
-    return fit_elastic_net(rows, FEATURES, "features", "label", max_iter=max_iter,
-                           reg_param=REG_PARAM, elastic_net=ELASTIC_NET, tol=tol)
+def case_weights(rows: DataFrame) -> LinearWeights:
+    """The exact elastic-net weights of the case regression."""
+    return exact_elastic_net(rows, FEATURES, reg_param=REG_PARAM, elastic_net=ELASTIC_NET)
 
 
-def case_regression_report(spark: SparkSession, rows: DataFrame, fit: RegressionFit) -> DataFrame:
-    m = metrics.regression_metrics(regression_scores(rows, fit.weights)).first()
-    return fit.weights.terms(spark, extra=[("rmse", m["rmse"]), ("r2", m["r2"])])
+def case_regression_report(spark: SparkSession, rows: DataFrame, weights: LinearWeights) -> DataFrame:
+    m = metrics.regression_metrics(regression_scores(rows, weights)).first()
+    return weights.terms(spark, extra=[("rmse", m["rmse"]), ("r2", m["r2"])])
 
 
-def case_regression_holdout(rows: DataFrame, max_iter: int = MAX_ITER,
-                            tol: float = 1e-6) -> DataFrame:
+def case_regression_holdout(rows: DataFrame) -> DataFrame:
     tagged, train, test = _parts(rows)
-    fit = fit_case_model(train, max_iter, tol)
-    m = metrics.regression_metrics(regression_scores(test, fit.weights))
+    m = metrics.regression_metrics(regression_scores(test, case_weights(train)))
     counts = tagged.agg(F.count_if(F.col("_part") == "train").alias("train_rows"),
                         F.count_if(F.col("_part") == "test").alias("test_rows"))
     return counts.crossJoin(m.select("rmse", "r2"))

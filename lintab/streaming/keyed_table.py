@@ -7,8 +7,8 @@ Readers see the table merged on read: for each key, the row with the
 greatest ordering value wins (an aggregation with ``max_by`` - partial
 aggregation, no sort, no single task per key range).
 
-:func:`compact` rewrites the merged view into a new folder, which a
-long-running job can point readers at to keep reads cheap.
+:func:`compact` rewrites the merged view into a new table, which takes
+further batches, so a long-running job can move on to it and keep reads cheap.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
+COMPACTED_BATCH = -1  # below the id of any streamed batch
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -49,5 +50,6 @@ def read_latest(spark: SparkSession, path: str, key: Sequence[str],
 
 def compact(spark: SparkSession, path: str, key: Sequence[str], target: str,
             order: Sequence[Column] | None = None) -> None:
-    """Write the merged view of ``path`` to the new folder ``target``."""
-    read_latest(spark, path, key, order).write.mode("errorifexists").parquet(target)
+    """Write the merged view of ``path`` to the new table ``target``, as its earliest batch."""
+    (read_latest(spark, path, key, order).write.mode("errorifexists")
+     .parquet(f"{target}/{BATCH_COLUMN}={COMPACTED_BATCH}"))

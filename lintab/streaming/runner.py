@@ -19,6 +19,8 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of ``folder`` (optionally only names matching ``file_glob``) as a stream.
 
+    ``folder`` may be a glob pattern, also one that matches a single file.
+
     The schema is declared, never inferred.
     """
     reader = spark.readStream.schema(schema)

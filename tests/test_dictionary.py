@@ -88,3 +88,12 @@ def test_label_index_majority_first(spark):
     pairs = {(r["outcome"], r["label"]) for r in out.collect()}
     assert pairs == {(1.0, 0.0), (0.0, 1.0)}
     assert out.count() == 4
+
+
+def test_sliced_positions_keep_null_groups(spark, scratch):
+    rows = [(None if i % 3 else "a", i) for i in range(80)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    plain, sliced = (ranking.ordered_positions(df, ["g"], [F.col("v")], sums=["v"], group_limit=limit)
+                     for limit in (1000, 10))
+    assert sorted(map(repr, sliced.select(plain.columns).collect())) == sorted(map(repr, plain.collect()))
+    assert sliced.count() == 80

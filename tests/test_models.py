@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lintab.operators.linear_models import (fit_elastic_net, fit_logistic, fit_svm_sgd,
@@ -14,7 +15,7 @@ from lintab.sources.model_store import load_model, save_model
 def test_logistic_closed_form(spark):
     rows = [([0.0], 0.0)] * 3 + [([0.0], 1.0)] + [([1.0], 0.0)] + [([1.0], 1.0)] * 3
     df = spark.createDataFrame(rows, "features array<double>, label double")
-    for solver in ("newton", "lbfgs"):
+    for solver in ("irls", "lbfgs"):
         w = fit_logistic(df, ["x"], tol=1e-12, max_iter=500, solver=solver).weights
         assert math.isclose(w.intercept, -math.log(3), abs_tol=1e-6)
         assert math.isclose(w.weights[0], 2 * math.log(3), abs_tol=1e-6)
@@ -35,7 +36,7 @@ def test_logistic_matches_newton_on_survey(spark, sf001):
     for _ in range(30):
         p = 1 / (1 + np.exp(-A @ w))
         w += np.linalg.solve((A * (p * (1 - p))[:, None]).T @ A, A.T @ (y - p))
-    for solver in ("newton", "lbfgs"):
+    for solver in ("irls", "lbfgs"):
         got = fit_logistic(rows, list("abcdefghi"), tol=1e-10, max_iter=1000,
                            solver=solver).weights
         assert np.allclose(got.weights, w[:-1], rtol=1e-3, atol=1e-4)
@@ -82,3 +83,27 @@ def test_saved_models_score_identically(spark, scratch):
     fit = fit_elastic_net(df, ["a", "b"])
     save_model(spark, f"{scratch}/enet", "linear", fit.weights, fit.model, "label")
     assert load_model(spark, f"{scratch}/enet").weights == fit.weights
+
+
+def test_unknown_solver_is_refused(spark):
+    df = spark.createDataFrame([([1.0], 1.0)], "features array<double>, label double")
+    with pytest.raises(ValueError):
+        fit_logistic(df, ["a"], solver="none")
+
+
+def test_exact_elastic_net_meets_the_optimality_conditions(spark):
+    from lintab.operators.linear_models import exact_elastic_net
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 5)) * [1, 10, 100, 1, 1]
+    x[:, 3] = x[:, 0] + 0.01 * x[:, 3]  # nearly the same feature twice
+    x[:, 4] = 2.0  # without variation
+    y = x[:, 0] + 0.05 * x[:, 1] + rng.normal(size=400)
+    df = spark.createDataFrame([(r.tolist(), float(v)) for r, v in zip(x, y)], "features array<double>, label double")
+    found = exact_elastic_net(df, list("abcde"), reg_param=0.1, elastic_net=0.9)
+    w, sx, sy = np.array(found.weights), x.std(0, ddof=1), y.std(ddof=1)
+    rest = y - x @ w - found.intercept
+    slope = x[:, :4].T @ (rest - rest.mean()) / 400 / sx[:4] - 0.1 * 0.1 / sy * (w * sx)[:4]
+    assert abs(rest.mean()) < 1e-9 and w[4] == 0
+    assert (np.abs(slope) <= 0.09 + 1e-7).all()
+    used = np.flatnonzero(w)
+    assert len(used) and np.allclose(slope[used], 0.09 * np.sign(w[used]), atol=1e-7)

@@ -102,8 +102,11 @@ def test_keyed_table_latest_and_compact(spark, scratch):
     by_time = {r.k: r.v for r in read_latest(spark, f"{scratch}/t", ["k"], [F.col("t")]).collect()}
     assert by_time == {1: "a", 2: "b", 3: "d"}
     compact(spark, f"{scratch}/t", ["k"], f"{scratch}/compacted", [F.col("t")])
-    assert sorted((r.k, r.v) for r in spark.read.parquet(f"{scratch}/compacted").collect()) == [
+    assert sorted((r.k, r.v) for r in read_latest(spark, f"{scratch}/compacted", ["k"]).collect()) == [
         (1, "a"), (2, "b"), (3, "d")]
+    write_batch(spark.createDataFrame([(2, "e", 11)], "k int, v string, t int"), f"{scratch}/compacted", 2)
+    assert sorted((r.k, r.v) for r in read_latest(spark, f"{scratch}/compacted", ["k"]).collect()) == [
+        (1, "a"), (2, "e"), (3, "d")]
 
 
 def test_flu_score_restart_equals_batch_scoring(spark, tables_root, scratch):
@@ -157,3 +160,12 @@ def test_survey_score_restart_equals_batch_scoring(spark, tables_root, scratch):
         "response_id", "probability", "prediction").collect()
     assert sorted(got) == sorted(want)
     assert len(got) > 0
+
+
+def test_stream_reads_tables_stored_as_folder_or_file(spark, tables_root, scratch):
+    from lintab.jobs import streams
+    source = f"{tables_root}/sf0.001/screening_scores.parquet"
+    spark.read.parquet(source).repartition(3).write.parquet(f"{scratch}/folder/screening_scores.parquet")
+    results = [sorted(map(repr, streams.screening_confusion(spark, where).collect()))
+               for where in (f"{tables_root}/sf0.001", f"{scratch}/folder")]
+    assert results[0] == results[1] and results[0]
