@@ -15,7 +15,7 @@ from lintab.sources.raw_tables import table_path
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of the documents with their sequence and offset."""
-    return packing.pack_documents(spark, docs)
+    return packing.pack_documents(docs)
 
 
 STAGES = [

@@ -134,7 +134,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             .groupBy("__group").applyInPandas(one_group, schema))
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None,
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None,
                    capacity: int = 2048) -> DataFrame:
     """Tokenise and pack a documents table; the vocabulary is the 50k byte-level one."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -143,4 +143,4 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | No
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(spark, spark.read.parquet(table_path(tables_dir, "documents")))
+    return pack_documents(spark.read.parquet(table_path(tables_dir, "documents")))

@@ -57,7 +57,7 @@ class QualityTrees:
     """
 
     def __init__(self, rows: list[tuple[bytes, int, float]]):
-        x = np.array([statistics(t)[1] for t, _, _ in rows]).reshape(len(rows), -1)
+        x = np.array([statistics(t)[1] for t, _, _ in rows]).reshape(-1, len(SIGNS))
         y, w = (np.array([r[k] for r in rows], float) for k in (1, 2))
         rest = np.random.default_rng(5).random(len(rows)) < 1 / 3
         self.fitted = len(set(y[rest])) == 2 == len(set(y[~rest]))
@@ -79,7 +79,7 @@ def judge(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",
     def make():
         def apply(texts: list[bytes]) -> list[tuple]:
             found = [statistics(t) for t in texts]
-            scores = model.score(np.array([f for _, f in found]))
+            scores = model.score(np.array([f for _, f in found]).reshape(-1, len(SIGNS)))
             return [(*c, fails_limits(c), bool(not fails_limits(c) and s >= 0.5), float(s)) for (c, _), s in zip(found, scores)]
         return apply
 
