@@ -26,7 +26,7 @@ from lintab.session import ensure_checkpoint_dir
 from lintab.sources.raw_tables import table_path
 
 ORDER = 6  # bytes of context
-SHARE = 2.5e-7  # of all training bytes that an entry of the trie needs: at most 4 million per order
+SHARE = 1e-6  # of all training bytes that an entry of the trie needs: at most a million per order
 WORD_SHARE = 1e-6  # of all training words that a word needs to be looked up in memory
 END, END_WORD = b"\n", np.uint64(0x0A)
 FLUSH = 2_000_000  # distinct keys that a task sums up before it hands them on
@@ -202,8 +202,8 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: tuple[str, ...] = ("
     n_bytes, (n_words, distinct) = sums.get(0, (0, 0))[0], sums.get(1, (0, 0))
     orders = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND(int(mask(k + 1))).alias("x")) for k in range(ORDER + 1)]))
     trie = (counts.where("kind = 0").select(orders.alias("e"), "n").groupBy("e.k", "e.x").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= SHARE * n_bytes).toPandas())
-    frequent = counts.where((F.col("kind") == 1) & (F.col("n") >= WORD_SHARE * n_words)).select("key", "n").toPandas()
+            .where(F.col("n") >= SHARE * n_bytes).toArrow())
+    frequent = counts.where((F.col("kind") == 1) & (F.col("n") >= WORD_SHARE * n_words)).select("key", "n").toArrow()
     model = spark.sparkContext.broadcast((*(trie[c].to_numpy() for c in ("k", "x", "n")), n_bytes, frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()))
     floor = float(np.log10(n_words + 0.5 * (distinct + 1)))
 
