@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +73,43 @@ def extended(text: bytes, other: bytes, seeds: list[tuple[int, int]], min_words:
     return out
 
 
+def neighbours(suffixes: DataFrame) -> DataFrame:
+    """Suffixes that start like the one sorted before them: __row, at, __other, there.
+
+    The order is by head, row and position over all suffixes, dealt out by range, so a
+    start that very many texts share is spread over many tasks. The first suffix of a range
+    is compared with the last one of the range before it.
+    """
+    order = ["head", "__row", "at"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [*order, "__other", "there", "first"]
+        nothing = pa.nulls(1, pa.int64())
+        last = None
+        for batch in filter(len, batches):
+            if last is None:
+                yield pa.RecordBatch.from_arrays([*batch.slice(0, 1).columns, nothing, nothing, pa.array([True])], names)
+            else:
+                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            last = batch.slice(len(batch) - 1)
+            (heads, rows, at), (heads_before, other, there) = batch.slice(1).columns, batch.slice(0, len(batch) - 1).columns
+            alike = pc.equal(heads, heads_before)
+            rows, at, other, there = (x.filter(alike) for x in (rows, at, other, there))
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(rows), pa.binary()), rows, at, other, there, pa.nulls(len(rows), pa.bool_())], names)
+        if last is not None:
+            yield pa.RecordBatch.from_arrays([*last.columns, nothing, nothing, pa.array([False])], names)
+
+    found = (suffixes.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+             .mapInArrow(compare, "head binary, __row long, at long, __other long, there long, first boolean").checkpoint())
+    # Two rows per range: few enough for one task.
+    before = F.lag(F.struct(*order)).over(Window.orderBy(*order, F.col("first").desc()))
+    borders = (found.where("first IS NOT NULL").withColumn("before", before).where("first AND before.head = head")
+               .select("__row", "at", F.col("before.__row").alias("__other"), F.col("before.at").alias("there")))
+    return (found.where("first IS NULL").select("__row", "at", "__other", "there").union(borders)
+            .where("NOT (__row = __other AND at = there)"))  # a repeated row
+
+
 def matched_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages that a document shares with another, or with an earlier place of its own.
 
@@ -90,13 +129,8 @@ def matched_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         return heads
 
     suffixes = map_texts(marked, ["__row"], {"at": "long", "head": "binary"}, make, many=True)
-    # Suffixes that start alike lie in one bucket, where they are sorted.
-    order = Window.partitionBy(F.xxhash64("head")).orderBy("head", "__row", "at")
-    before = F.lag(F.struct("head", "__row", "at")).over(order)
-    seeds = (suffixes.withColumn("before", before)
-             .where("before.head = head AND NOT (before.__row = __row AND before.at = at)")
-             .groupBy("__row", F.col("before.__row").alias("__other"))
-             .agg(F.collect_set(F.struct("at", F.col("before.at").alias("there"))).alias("seeds")))
+    seeds = (neighbours(suffixes).groupBy("__row", "__other")
+             .agg(F.collect_set(F.struct("at", "there")).alias("seeds")))
 
     texts = marked.dropDuplicates(["__row"])
     other = texts.select(F.col("__row").alias("__other"), F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other"))

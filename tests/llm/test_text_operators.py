@@ -185,3 +185,17 @@ def test_classifiers_on_held_out_documents(spark, sf001):
     assert good.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.9
     toxic = toxicity.toxicity_scores(spark, sf001).join(labels, "doc_id").where("held_out")
     assert toxic.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.85
+
+
+def test_suffixes_are_compared_with_the_one_sorted_before_over_all_ranges(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.randrange(900), rng.choice([b"often"] * 6 + [b"b", b"z%d" % (i % 40)])) for i in range(1_000)]
+    rows += rows[:5]  # repeated rows
+    want = sorted((h, r, a) for r, a, h in rows)
+    want = {(*y[1:], *x[1:]) for x, y in zip(want, want[1:]) if x[0] == y[0] and x != y}
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    for coalesce in ("false", "true"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        found = suffixes.neighbours(spark.createDataFrame(rows, "__row long, at long, head binary"))
+        assert {tuple(r) for r in found.select("__row", "at", "__other", "there").collect()} == want
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
