@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lintab.jobs.sql_text import dictionary_sql, encoded_sql
 from lintab.operators import metrics
+from lintab.operators.dictionary import encode
 from lintab.operators.linear_models import history_table, regression_scores
 from lintab.operators.tables import drop_incomplete
+from lintab.operators.vectors import feature_array
 from lintab.plans import country as plan
 from lintab.session import scratch_path
 from lintab.sources import csv as csv_io
@@ -107,7 +109,8 @@ def elastic_net_model_save_reload(spark: SparkSession, tables_dir: str) -> DataF
     plan.run_regression_report(spark, table_path(tables_dir, "country_stats"), path,
                                tol=EXACT_TOL)
     saved = load_model(spark, path)
-    rows = _rows(spark, tables_dir, keep_sources=True)
+    clean = drop_incomplete_rows(spark, tables_dir)
+    rows = encode(clean, saved.dictionaries, saved.encodings).withColumn("features", feature_array(saved.weights.features))
     scored = regression_scores(rows, saved.weights, label=None)
     return scored.select("country", "year", "sex", "age", "suicides_no", "prediction")
 

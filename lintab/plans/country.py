@@ -49,7 +49,8 @@ def clean_then_encode(raw: DataFrame, codes: Mapping[str, str] = CATEGORY_CODES,
     encoded = encode(clean, dictionaries, codes)
     if keep_sources:
         return encoded, dictionaries
-    return encoded.select(*ENCODED_COLUMNS), dictionaries
+    kept = [c for c in raw.columns if c not in codes]
+    return encoded.select(*kept, *codes.values()), dictionaries
 
 
 def run_clean_then_encode(spark: SparkSession, input_path: str, output_path: str,

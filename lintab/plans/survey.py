@@ -113,7 +113,8 @@ def run_logistic_report(spark: SparkSession, input_path: str, model_path: str,
     rows = feature_rows(encoded, features, label)
     fit = fit_depression_model(rows, max_iter, tol, features)
     save_model(spark, model_path, "logistic", fit.weights, fit.model, label,
-               dictionaries=dictionaries, encodings=FEATURE_SOURCES, overwrite=overwrite)
+               dictionaries=dictionaries, overwrite=overwrite,
+               encodings={k: v for k, v in ANSWER_CODES.items() if v in features})
     return metrics.classification_report(logistic_scores(rows, fit.weights))
 
 

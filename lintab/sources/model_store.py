@@ -2,11 +2,11 @@
 
 A saved model is a folder:
 
-* ``model/``        - the MLlib model in its own format, when MLlib fitted it;
-                      otherwise ``weights/``, a table ``(position, term, value)``
-                      with the intercept last
+* ``model/``        - the MLlib model in its own format, if it has one that can
+                      be overwritten; otherwise (SVMs, plain weights) ``weights/``,
+                      a table ``(position, term, value)`` with the intercept last
 * ``dictionaries/`` - the category dictionaries as Parquet (if any)
-* ``meta/``         - one JSON row: model kind, feature order, label,
+* ``meta/``         - one JSON row: model kind and class, feature order, label,
                       which column each code column encodes
 
 Everything is written with Spark writers, so the folder can live on any
@@ -20,6 +20,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.mllib.classification import SVMModel
+from pyspark.mllib.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,7 +33,7 @@ META_SCHEMA = T.StructType([
     T.StructField("label", T.StringType(), True),
     T.StructField("encode_sources", T.ArrayType(T.StringType()), False),
     T.StructField("encode_outputs", T.ArrayType(T.StringType()), False),
-    T.StructField("mllib_model", T.BooleanType(), False),
+    T.StructField("model_class", T.StringType(), True),
 ])
 WEIGHTS_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType(), False),
@@ -59,50 +61,29 @@ def save_model(spark: SparkSession, path: str, kind: str, weights: LinearWeights
                encodings: Mapping[str, str] | None = None, overwrite: bool = False) -> None:
     """Save weights (``kind`` = logistic, linear or svm), the MLlib model if any, and metadata."""
     encodings = dict(encodings or {})
-    if model is None:
+    if model is None or kind == "svm":
         rows = [(i, name, float(v)) for i, (name, v) in enumerate(zip(weights.features,
                                                                        weights.weights))]
         rows.append((len(rows), "intercept", float(weights.intercept)))
         (spark.createDataFrame(rows, WEIGHTS_SCHEMA).coalesce(1).write.mode(_mode(overwrite))
          .parquet(f"{path}/weights"))
     else:
-        if kind == "svm":
-            # The RDD-based writer has no overwrite mode: an existing folder is refused.
-            model.save(spark.sparkContext, f"{path}/model")
-        else:
-            writer = model.write()
-            if overwrite:
-                writer = writer.overwrite()
-            writer.save(f"{path}/model")
+        writer = model.write()
+        if overwrite:
+            writer = writer.overwrite()
+        writer.save(f"{path}/model")
     if dictionaries is not None:
         dictionaries.write.mode(_mode(overwrite)).parquet(f"{path}/dictionaries")
     meta = spark.createDataFrame(
         [(kind, list(weights.features), label, list(encodings.keys()), list(encodings.values()),
-          model is not None)], META_SCHEMA)
+          None if model is None else type(model).__name__)], META_SCHEMA)
     meta.coalesce(1).write.mode(_mode(overwrite)).json(f"{path}/meta")
 
 
-def _mllib_weights(kind: str, spark: SparkSession, path: str, features):
-    if kind == "logistic":
-        from pyspark.ml.classification import LogisticRegressionModel
-        from pyspark.ml.regression import GeneralizedLinearRegressionModel
-        try:
-            model = GeneralizedLinearRegressionModel.load(f"{path}/model")
-        except Exception:
-            model = LogisticRegressionModel.load(f"{path}/model")
-    elif kind == "linear":
-        from pyspark.ml.regression import LinearRegressionModel
-        model = LinearRegressionModel.load(f"{path}/model")
-    elif kind == "svm":
-        from pyspark.mllib.classification import SVMModel
-        model = SVMModel.load(spark.sparkContext, f"{path}/model")
-        model.clearThreshold()
-        return model, LinearWeights(features, tuple(float(x) for x in model.weights.toArray()),
-                                    float(model.intercept))
-    else:
-        raise ValueError(f"unknown model kind {kind!r}")
-    return model, LinearWeights(features, tuple(model.coefficients.toArray().tolist()),
-                                float(model.intercept))
+def _model_class(name: str):
+    from pyspark.ml import classification, regression
+
+    return getattr(classification, name, None) or getattr(regression, name)
 
 
 def load_model(spark: SparkSession, path: str) -> SavedModel:
@@ -116,12 +97,16 @@ def load_model(spark: SparkSession, path: str) -> SavedModel:
     features = tuple(meta["features"])
     encodings = dict(zip(meta["encode_sources"], meta["encode_outputs"]))
     model = None
-    if meta["mllib_model"]:
-        model, weights = _mllib_weights(kind, spark, path, features)
+    if meta["model_class"] and kind != "svm":
+        model = _model_class(meta["model_class"]).load(f"{path}/model")
+        weights = LinearWeights(features, tuple(model.coefficients.toArray().tolist()), float(model.intercept))
     else:
         terms = sorted(spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{path}/weights").collect())
         values = [r["value"] for r in terms]
         weights = LinearWeights(features, tuple(values[:-1]), values[-1])
+        if meta["model_class"]:
+            model = SVMModel(Vectors.dense(values[:-1]), values[-1])
+            model.clearThreshold()
     dictionaries = spark.read.parquet(f"{path}/dictionaries") if encodings else None
     return SavedModel(kind, weights, meta["label"], encodings, dictionaries, model)
 

@@ -78,7 +78,10 @@ def test_saved_models_score_identically(spark, scratch):
     save_model(spark, f"{scratch}/svm", "svm", svm_weights(svm, ["a", "b"]), svm)
     loaded = load_model(spark, f"{scratch}/svm")
     assert loaded.weights.weights == svm_weights(svm).weights
-    assert loaded.model.threshold is None
+    assert loaded.model.threshold is None and loaded.model.predict([1.0, 2.0]) == svm.predict([1.0, 2.0])
+    other = fit_svm_sgd(df, "label", "features", iterations=1)
+    save_model(spark, f"{scratch}/svm", "svm", svm_weights(other, ["a", "b"]), other, overwrite=True)
+    assert load_model(spark, f"{scratch}/svm").weights == svm_weights(other, ["a", "b"]) != loaded.weights
 
     fit = fit_elastic_net(df, ["a", "b"])
     save_model(spark, f"{scratch}/enet", "linear", fit.weights, fit.model, "label")
