@@ -4,9 +4,12 @@ A trie holds how often each byte followed each context of up to six bytes in the
 texts. A text's probability is the product over its bytes: the longest known context either
 knows the byte, or escapes to the next shorter one; bytes that the longer context knew are
 excluded there, as they cannot follow an escape. The escape takes half a count from every
-follower of the context, and all counts that the trie does not hold. Counts come from all training texts. The trie keeps the
-entries that make up at least a fixed share of all bytes, which bounds its size for any
-input while the shares stay what they are.
+follower of the context, and all counts that the trie does not hold.
+
+All counts of all training texts are used. They are split by the last three bytes of the
+context, so each part holds all longer contexts of its own and predicts on its own; shorter
+contexts are few and go to every part. Texts are scored in blocks: the different contexts of
+a block are sent to the parts that know them and come back with their probabilities.
 
 Beside it stands a plain word-frequency score, for comparison. Texts are taken as words in
 lower case (A to Z) with one space between and an end mark, so both score the same tokens.
@@ -18,15 +21,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from lintab.llm.texts import fold, map_texts, mixed, word_hashes
+from lintab.llm.texts import fold, mixed, word_hashes
 from lintab.session import ensure_checkpoint_dir
 from lintab.sources.raw_tables import table_path
 
 ORDER = 6  # bytes of context
-SHARE = 1e-6  # of all training bytes that an entry of the trie needs: at most a million per order
+SHORT = 3  # bytes of context that decide which part holds it
+BLOCK_BYTES = 16 << 20  # of texts that are scored together
+PARTS, PART_BYTES = 24, 128 << 20  # least number of parts; training bytes that add one more
 WORD_SHARE = 1e-6  # of all training words that a word needs to be looked up in memory
 END, END_WORD = b"\n", np.uint64(0x0A)
 FLUSH = 2_000_000  # distinct keys that a task sums up before it hands them on
@@ -60,20 +67,72 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[first], np.add.reduceat(counts, first)
 
 
-def gathered(docs: DataFrame) -> DataFrame:
-    """Counts (kind, key, n) over all texts: kind 0 bytes with their contexts, kind 1 words.
+class Tally:
+    """Counts of keys, summed up whenever many have come together."""
+
+    def __init__(self):
+        self.parts, self.held, self.limit = [], 0, FLUSH
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self.parts.append((keys, n))
+        self.held += len(keys)
+        if self.held > self.limit:
+            self.limit = max(FLUSH, 2 * len(self.summed()[0]))
+
+    def summed(self) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.parts) != 1:
+            self.parts = [_summed(self.parts or [(np.empty(0, np.uint64), np.empty(0, np.int64))])]
+            self.held = len(self.parts[0][0])
+        return self.parts[0]
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """The values compressed, with bytes of equal weight side by side."""
+    return zstd.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes())
+
+
+def restored(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstd.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
-    Every task sums up what it reads before anything is shuffled.
+
+def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The parts that hold the contexts of the keys, and which keys those are."""
+    part = (mixed((keys >> np.uint64(8)) & mask(SHORT)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    for which in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        if len(which):
+            yield int(part[which[0]]), which
+
+
+def gathered(docs: DataFrame, parts: int) -> DataFrame:
+    """Counts over the texts of each task, before they are summed up over all tasks.
+
+    Kind 0: bytes with their contexts, compressed (``keys``, ``counts``) for each part. Kind 1:
+    words (key, n). Kind 2: bytes with their short contexts (key, n).
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[list] = [[], []]
+        tallies = [Tally(), Tally()]
+        names = ["kind", "key", "n", "part", "keys", "counts"]
 
-        def out(kind: int) -> pa.RecordBatch:
-            keys, n = _summed(parts[kind])
-            parts[kind] = []
+        def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            empty = [pa.nulls(len(keys), t) for t in (pa.int32(), pa.binary(), pa.binary())]
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
+                [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n), *empty], names)
+
+        def out(kind: int) -> Iterator[pa.RecordBatch]:
+            keys, n = tallies[kind].summed()
+            tallies[kind] = Tally()
+            if kind:
+                yield rows(1, keys, n)
+                return
+            yield rows(2, *_summed([(keys & mask(SHORT), n)]))
+            made = [(part, squeezed(keys[i]), squeezed(n[i])) for part, i in by_part(keys, parts)]
+            part, *blobs = zip(*made)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.zeros(len(made), np.int32)), pa.nulls(len(made), pa.int64()), pa.nulls(len(made), pa.int64()),
+                 pa.array(part, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)], names)
 
         for batch in batches:
             texts = batch.column(0).cast(pa.binary())
@@ -82,17 +141,14 @@ def gathered(docs: DataFrame) -> DataFrame:
                 packed, _ = contexts(words)
                 hashes = np.concatenate([word_hashes(w) for w in words] + [np.full(len(words), END_WORD)])
                 for kind, keys in enumerate((packed, hashes)):
-                    keys, n = np.unique(keys, return_counts=True)
-                    parts[kind].append((keys, n.astype(np.int64)))
-                    if sum(len(k) for k, _ in parts[kind]) > FLUSH:
-                        parts[kind] = [_summed(parts[kind])]
-                        if len(parts[kind][0][0]) > FLUSH // 2:
-                            yield out(kind)
+                    tallies[kind].add(*np.unique(keys, return_counts=True))
+                    if tallies[kind].limit > 2 * FLUSH:
+                        yield from out(kind)
         for kind in (0, 1):
-            if parts[kind]:
-                yield out(kind)
+            if tallies[kind].held:
+                yield from out(kind)
 
-    return docs.select("text").mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "kind int, key long, n long, part int, keys binary, counts binary")
 
 
 class Slots:
@@ -188,6 +244,73 @@ class ContextTrie:
         return out
 
 
+def trie_of(keys: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.ndarray]) -> ContextTrie:
+    """The trie of one part: its own long contexts and all short ones."""
+    levels = [_summed([((short[0] if k < SHORT else keys) & mask(k + 1), short[1] if k < SHORT else n)])
+              if len(short[0] if k < SHORT else keys) else (keys[:0], n[:0]) for k in range(ORDER + 1)]
+    return ContextTrie(np.repeat(np.arange(ORDER + 1), [len(x) for x, _ in levels]),
+                       *(np.concatenate([level[i] for level in levels]) for i in (0, 1)), int(short[1].sum()))
+
+
+def asked(texts: DataFrame, parts: int) -> DataFrame:
+    """The different contexts in each block of texts, compressed, for the parts that hold them."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, tally = None, Tally()
+
+        def out() -> pa.RecordBatch:
+            keys, _ = tally.summed()
+            made = [(block, part, squeezed(keys[i])) for part, i in by_part(keys, parts)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*made), (pa.int32(), pa.int32(), pa.binary()))], ["block", "part", "keys"])
+
+        for batch in batches:
+            blocks = batch.column(0).to_numpy()
+            for start, end in runs(blocks):
+                if blocks[start] != block:
+                    if block is not None:
+                        yield out()
+                    block, tally = int(blocks[start]), Tally()
+                for i in range(start, end, 200):
+                    rows = batch.column(1).slice(i, min(200, end - i)).cast(pa.binary()).to_pylist()
+                    keys = np.unique(contexts([(t or b"").lower().split() for t in rows])[0])
+                    tally.add(keys, np.ones(len(keys), np.int64))
+        if block is not None:
+            yield out()
+
+    return texts.select("__block", "__text").sortWithinPartitions("__block").mapInArrow(gather, "block int, part int, keys binary")
+
+
+def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+    return ((a, b) for a, b in zip(edges, edges[1:]) if b > a)
+
+
+def answered(questions: DataFrame, counts: DataFrame, short, parts: int) -> DataFrame:
+    """The contexts of each block with log10 of their probabilities."""
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, tally, trie = None, Tally(), None
+        for batch in batches:
+            for part, block, keys, n in zip(*(c.to_pylist() for c in batch.columns)):
+                if part != current:
+                    current, tally, trie = part, Tally(), None
+                if block < 0:
+                    tally.add(restored(keys, np.uint64), restored(n, np.int64))
+                    continue
+                trie = trie or trie_of(*tally.summed(), short.value)
+                scores = squeezed(trie.score(restored(keys, np.uint64)).astype(np.float32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block], pa.int32()), pa.array([keys], pa.binary()), pa.array([scores], pa.binary())],
+                    ["__block", "__keys", "__scores"])
+
+    known = counts.where("kind = 0").select("part", F.lit(-1).alias("block"), "keys", "counts")
+    return (known.union(questions.select("part", "block", "keys", F.lit(None).cast("binary")))
+            .repartitionById(parts, F.col("part")).sortWithinPartitions("part", "block")
+            .mapInArrow(predict, "__block int, __keys binary, __scores binary"))
+
+
 def score_texts(docs: DataFrame, training: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Scores of all whole texts by a model gathered from the training texts.
 
@@ -197,37 +320,55 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: tuple[str, ...] = ("
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    counts = gathered(training).checkpoint()
-    sums = {r["kind"]: (r["n"], r["keys"]) for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("keys")).collect()}
-    n_bytes, (n_words, distinct) = sums.get(0, (0, 0))[0], sums.get(1, (0, 0))
-    orders = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND(int(mask(k + 1))).alias("x")) for k in range(ORDER + 1)]))
-    trie = (counts.where("kind = 0").select(orders.alias("e"), "n").groupBy("e.k", "e.x").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= SHARE * n_bytes).toArrow())
+    sizes = [d.agg(F.sum(F.octet_length("text"))).first()[0] or 0 for d in (docs, training)]
+    blocks, parts = sizes[0] // BLOCK_BYTES + 1, PARTS + sizes[1] // PART_BYTES
+    partial = gathered(training, parts).checkpoint()
+    counts = partial.where("kind > 0").groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint()
+    n_words, distinct = counts.where("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where((F.col("kind") == 1) & (F.col("n") >= WORD_SHARE * n_words)).select("key", "n").toArrow()
-    model = spark.sparkContext.broadcast((*(trie[c].to_numpy() for c in ("k", "x", "n")), n_bytes, frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()))
+    words = spark.sparkContext.broadcast((frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()))
+    few = counts.where("kind = 2").select("key", "n").toArrow()
+    short = spark.sparkContext.broadcast((few["key"].to_numpy().view(np.uint64), few["n"].to_numpy()))
     floor = float(np.log10(n_words + 0.5 * (distinct + 1)))
 
-    def make():
-        *entries, words, n = model.value
-        predict, lookup, weight = ContextTrie(*entries), Slots(words), np.log10(n + 0.5)
-
-        def score(texts: list[bytes]) -> list[tuple]:
-            out = []
-            for start in range(0, len(texts), 100):
-                split = [t.lower().split() for t in texts[start:start + 100]]
-                packed, lengths = contexts(split)
-                totals = np.add.reduceat(predict.score(packed), np.cumsum(lengths) - lengths)
-                for tokens, total in zip(split, totals):
-                    hashes = np.append(word_hashes(tokens), END_WORD)
-                    at = lookup.find(hashes)
-                    known = at >= 0
-                    out.append((len(hashes), int(known.sum()), float(weight[at[known]].sum()), float(total), hashes[~known].view(np.int64)))
-            return out
-
-        return score
-
-    fields = {"n_tokens": "long", "__known": "long", "__frequent": "double", "score": "double", "__rare": "array<long>"}
-    scored = map_texts(docs, keep, fields, make, batched=True).withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+    block = F.pmod(F.xxhash64(*keep, "text"), F.lit(blocks)).cast("int").alias("__block")
+    texts = docs.select(block, F.col("text").alias("__text"), *keep)
+    questions = asked(texts.select("__block", "__text").repartitionById(blocks, F.col("__block")), parts)
+    answers = answered(questions, partial, short, parts)
+    both = (answers.unionByName(texts, allowMissingColumns=True).repartitionById(blocks, F.col("__block"))
+            .sortWithinPartitions("__block", F.col("__keys").isNull()).select("__block", "__keys", "__scores", "__text", *keep))
+    made = {"n_tokens": LongType(), "__known": LongType(), "__frequent": DoubleType(), "score": DoubleType(), "__rare": ArrayType(LongType())}
+    schema = StructType([docs.schema[c] for c in keep] + [StructField(k, t) for k, t in made.items()])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup, weight = Slots(words.value[0]), np.log10(words.value[1] + 0.5)
+        current, known, table = None, [], None
+        for batch in batches:
+            numbers, answer = batch.column(0).to_numpy(), batch.column(1).is_valid().to_numpy(zero_copy_only=False)
+            for start, end in runs(numbers * 2 + answer):
+                if numbers[start] != current:
+                    current, known, table = numbers[start], [], None
+                if answer[start]:
+                    known += [(restored(k, np.uint64), restored(s, np.float32))
+                              for k, s in zip(*(batch.column(c).slice(start, end - start).to_pylist() for c in (1, 2)))]
+                    continue
+                if table is None:
+                    keys, values = (np.concatenate([k[i] for k in known]) for i in (0, 1))
+                    table, known = (Slots(keys), values.astype(float)), []
+                for i in range(start, end, 100):
+                    rows, out = batch.slice(i, min(100, end - i)), []
+                    split = [(t or b"").lower().split() for t in rows.column(3).cast(pa.binary()).to_pylist()]
+                    packed, lengths = contexts(split)
+                    totals = np.add.reduceat(table[1][table[0].find(packed)], np.cumsum(lengths) - lengths)
+                    for tokens, total in zip(split, totals):
+                        hashes = np.append(word_hashes(tokens), END_WORD)
+                        at = lookup.find(hashes)
+                        there = at >= 0
+                        out.append((len(hashes), int(there.sum()), float(weight[at[there]].sum()), float(total), hashes[~there].view(np.int64)))
+                    types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([*rows.columns[4:], *(pa.array(c, t) for c, t in zip(zip(*out), types))], schema.names)
+
+    scored = both.mapInArrow(score, schema).withColumn("__row", F.monotonically_increasing_id()).checkpoint()
     rare = (scored.select("__row", F.explode("__rare").alias("key"))
             .join(counts.where("kind = 1").select("key", "n"), "key", "left")
             .groupBy("__row").agg(F.count("n").alias("__rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("__rare_sum")))

@@ -150,6 +150,19 @@ def test_byte_probabilities_sum_to_one():
         assert abs((10 ** trie.score(after)).sum() - 1) < 1e-9
 
 
+def test_scores_use_every_count_of_the_training_texts(spark):
+    rows = [(i, prose(i, 5_000)) for i in range(60)]  # 1.6 MB, most contexts occur once
+    packed, lengths = language_model.contexts([t.encode().split() for _, t in rows])
+    parts = [np.unique(packed & language_model.mask(k + 1), return_counts=True) for k in range(language_model.ORDER + 1)]
+    trie = language_model.ContextTrie(np.repeat(np.arange(len(parts)), [len(x) for x, _ in parts]),
+                                      *(np.concatenate([p[i] for p in parts]) for i in (0, 1)), len(packed))
+    rows += [(100, prose(500, 300)), (101, "Ünseen wörds 12345")]
+    got = {r.doc_id: r.score for r in language_model.score_texts(table(spark, rows), table(spark, rows[:60])).collect()}
+    for i, text in rows:
+        want = trie.score(language_model.contexts([text.encode().lower().split()])[0]).sum()
+        assert got[i] == pytest.approx(want, rel=1e-6)
+
+
 def test_repeated_words_equal_brute_force():
     words = (prose(1, 20) + " " + prose(2, 9) + " " + prose(1, 20) + " a" * 12).encode().split()
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
