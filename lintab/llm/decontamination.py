@@ -1,77 +1,63 @@
 """Finding benchmark items inside documents, also with small edits.
 
-An item is looked for through windows that begin at content-chosen words and reach as far
-as the item does. A shared random walk over a window (copy the current character, then
-advance or stay, as random bits for step and character say) turns edits into few differing
-steps: edit distance becomes Hamming distance. Windows whose walks agree on a sample of
-steps are candidates. Several samples, and several windows in each item, bring the share of
-items found to the target. Candidates are verified by the exact edit distance of the whole
-item to the best matching stretch of the document.
+An item counts as found with edits to a tenth of its bytes. Cut into enough separate segments,
+one of them then holds at most one edit. Of its first 15 bytes, one half is unchanged, and so
+is the nearer or the farther part of the other half, the latter moved by at most one byte.
+Looking up these few patterns at every byte of a document misses no item. Candidates are
+verified by the exact edit distance of the whole item to the best matching stretch of the
+document.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintab.llm.texts import MIX_A, map_texts, mixed
+from lintab.llm.texts import MIX_A, MIX_B, map_texts
 from lintab.sources.raw_tables import table_path
 
-STEPS, SAMPLED = 64, 24  # steps of the walk that samples are taken from; steps in a sample
-#: With edits to 3 in 100 bytes, about a third of the walks, which read some 32 bytes, still
-#: agree; an item has at least three windows. So many samples reach the recall.
-AGREE, WINDOWS, RECALL = 0.97 ** (STEPS // 2), 3, 0.95
-SAMPLES = math.ceil(math.log(1 - RECALL) / (WINDOWS * math.log(1 - AGREE)))
+SEGMENT = 15  # bytes of a segment that are looked up
+#: Two pieces of a segment (start and length of each) that stay whole, and how far the second
+#: may have moved against the first.
+PATTERNS = [((0, 7), (7, 4), (0,)), ((7, 8), (4, 3), (0,)), ((0, 7), (11, 4), (-1, 0, 1)), ((7, 8), (0, 4), (-1, 0, 1))]
 MOST_EDITS = 0.1  # of an item's bytes
 SHORTEST = 48  # bytes; shorter items match by chance and are left out
+BITS = 22  # of a key that are looked up first
+STRIDE = 1 << 14  # positions looked up at once, few enough for the processor's cache
 ITEM_BYTES = 32 << 20  # of items that are sent to every task at once
 BLOCK_BYTES = 2 << 20
 SPACES = bytes(32 if i in (9, 10, 11, 12, 13) else i for i in range(256))
 
-_RANDOM = np.random.default_rng(11)
-ADVANCE = _RANDOM.integers(0, 2, (STEPS, 256), dtype=np.int64)
-TAKEN_BY = [[] for _ in range(STEPS)]
-for _sample in range(SAMPLES):
-    for _step in _RANDOM.choice(STEPS, SAMPLED, replace=False):
-        TAKEN_BY[_step].append(_sample)
-
 
 def normal(text: bytes) -> bytes:
     return text.lower().translate(SPACES)
 
 
-def window_starts(data: np.ndarray) -> np.ndarray:
-    """Word starts whose next eight bytes hash lower than those of the words beside them."""
-    starts = np.flatnonzero((data[1:-8] != 32) & (data[:-9] == 32) & (data[1:-8] != 0)) + 1
-    if len(starts) < 3:
-        return starts
-    ahead = np.zeros(len(starts), np.uint64)
-    for k in range(8):
-        ahead = (ahead << np.uint64(8)) | data[starts + k]
-    value = mixed(ahead)
-    return starts[1:-1][(value[1:-1] < value[:-2]) & (value[1:-1] <= value[2:])]
+def pieces(data: bytes) -> np.ndarray:
+    """The eight bytes from every position, packed, the first one lowest."""
+    return np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).copy()
+
+
+def keys_of(one: np.ndarray, other: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
+    """A hash of the first bytes of both pieces."""
+    one, other = (x << np.uint64(64 - 8 * n) for x, n in zip((one, other), sizes))
+    return ((one ^ (one >> np.uint64(31))) * MIX_A + (other >> np.uint64(29))) * MIX_B
 
 
-def samples(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of each sample of steps (rows) of the walk from each start (columns)."""
-    at, out = starts.copy(), np.zeros((SAMPLES, len(starts)), np.uint64)
-    for step in range(STEPS):
-        byte = data[at]
-        for k in TAKEN_BY[step]:
-            out[k] = (out[k] + byte + np.uint64(1)) * MIX_A
-        at += ADVANCE[step][byte]
-    return out ^ (out >> np.uint64(32))
+def joined(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
+    """The texts in one, apart by zeros that no segment holds, and where each begins."""
+    gap = b"\0" * (2 * SEGMENT)
+    begins = np.cumsum([len(gap)] + [len(t) + len(gap) for t in texts])[:-1]
+    return gap + b"".join(t + gap for t in texts), begins
 
 
-def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts in one array, apart by zeros that no walk crosses, and where each begins."""
-    gap = b"\0" * STEPS
-    begins = np.cumsum([1] + [len(t) + STEPS + 1 for t in texts])[:-1]
-    return np.frombuffer(b"".join(b" " + t + gap for t in texts) + gap, np.uint8), begins
+def segments(size: int) -> range:
+    """Where the segments of an item begin, one of which holds at most one edit."""
+    count = int(MOST_EDITS * size) // 2 + 1
+    return range(0, size // count * count, size // count)
 
 
 def edits_to(item: bytes, text: bytes) -> int:
@@ -108,51 +94,65 @@ def shares_enough(item: bytes, text: bytes, edits: int, size: int = 4) -> bool:
 
 
 class ItemIndex:
-    """The samples of all windows of the items, for lookup."""
+    """The patterns of all segments of the items, for lookup."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
         self.items = [(i, normal(t).strip()) for i, t in items]
         self.items = [(i, t) for i, t in self.items if len(t) >= SHORTEST]
         data, begins = joined([t for _, t in self.items])
-        starts = window_starts(data)
-        owner = np.searchsorted(begins, starts, "right") - 1
-        keys = samples(data, starts)
-        order = [np.argsort(k, kind="stable") for k in keys]
-        self.keys = [k[o] for k, o in zip(keys, order)]
-        self.owner, self.offset = [owner[o] for o in order], [(starts - begins[owner])[o] for o in order]
-        self.seen = np.zeros((SAMPLES, 1 << 20), bool)
-        for k in range(SAMPLES):
-            self.seen[k, (keys[k] & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+        offsets = [np.array(segments(len(t))) for _, t in self.items]
+        owner = np.repeat(np.arange(len(offsets)), [len(o) for o in offsets])
+        offset = np.concatenate([np.empty(0, np.int64), *offsets]).astype(np.int64)
+        packed, at = pieces(data), begins[owner] + offset
+        self.tables = []
+        for (a, n), (b, m), _ in PATTERNS:
+            keys = keys_of(packed[at + a], packed[at + b], (n, m))
+            order = np.argsort(keys, kind="stable")
+            seen = np.zeros(1 << BITS, bool)
+            seen[keys >> np.uint64(64 - BITS)] = True
+            self.tables.append((seen, keys[order], owner[order], offset[order]))
+
+    def candidates(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where items may begin, which items, in order of place."""
+        packed, out = pieces(data), [np.empty((3, 0), np.int64)]
+        for low in range(1, len(packed) - SEGMENT, STRIDE):  # the gaps at both ends leave room
+            high = min(low + STRIDE, len(packed) - SEGMENT)
+            for ((a, n), (b, m), moves), (seen, keys, owner, offset) in zip(PATTERNS, self.tables):
+                for move in moves:
+                    here = keys_of(packed[low + a:high + a], packed[low + b + move:high + b + move], (n, m))
+                    at = np.flatnonzero(seen[(here >> np.uint64(64 - BITS)).view(np.int64)])
+                    first, last = (np.searchsorted(keys, here[at], side) for side in ("left", "right"))
+                    count = last - first
+                    if count.any():
+                        entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                        at = np.repeat(at, count) + low
+                        out.append(np.array([at - offset[entry], owner[entry], at]))
+        begin, which, at = np.unique(np.concatenate(out, axis=1), axis=1)
+        return begin, which, at
 
     def find(self, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
         """For each text the items in it: id, start of the stretch and number of edits."""
         texts = [normal(t) for t in texts]
         data, begins = joined(texts)
-        starts = window_starts(data)
         found: list[dict] = [{} for _ in texts]
         tried = set()
-        for k, keys in enumerate(samples(data, starts)):
-            hits = np.flatnonzero(self.seen[k, (keys & np.uint64((1 << 20) - 1)).astype(np.int64)])
-            low, high = (np.searchsorted(self.keys[k], keys[hits], side) for side in ("left", "right"))
-            for hit, a, b in zip(hits[high > low], low[high > low], high[high > low]):
-                doc = int(np.searchsorted(begins, starts[hit], "right")) - 1
-                for entry in range(a, b):
-                    which = int(self.owner[k][entry])
-                    begin = int(starts[hit] - begins[doc] - self.offset[k][entry])
-                    item_id, item = self.items[which]
-                    slack = int(MOST_EDITS * len(item))
-                    if item_id in found[doc] or (doc, which, begin // (slack + 1)) in tried:
-                        continue
-                    tried.add((doc, which, begin // (slack + 1)))
-                    stretch = texts[doc][max(0, begin - 2 * slack):begin + len(item) + 2 * slack]
-                    if item in stretch:
-                        edits = 0
-                    elif shares_enough(item, stretch, slack):
-                        edits = edits_to(item, stretch)
-                    else:
-                        continue
-                    if edits <= slack:
-                        found[doc][item_id] = (item_id, max(0, begin), edits)
+        starts, owners, at = self.candidates(data)
+        docs = np.maximum(np.searchsorted(begins, at + SEGMENT // 2, "right") - 1, 0)
+        for begin, which, doc in zip((starts - begins[docs]).tolist(), owners.tolist(), docs.tolist()):
+            item_id, item = self.items[which]
+            slack = int(MOST_EDITS * len(item))
+            if item_id in found[doc] or (doc, which, begin // (slack + 1)) in tried:
+                continue
+            tried.add((doc, which, begin // (slack + 1)))
+            stretch = texts[doc][max(0, begin - 2 * slack):max(0, begin + len(item) + 2 * slack)]
+            if item in stretch:
+                edits = 0
+            elif shares_enough(item, stretch, slack):
+                edits = edits_to(item, stretch)
+            else:
+                continue
+            if edits <= slack:
+                found[doc][item_id] = (item_id, max(0, begin), edits)
         return [sorted(f.values()) for f in found]
 
 

@@ -121,6 +121,21 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontamination.edits_to(b"kitten", b"a sitting b") == 2
 
 
+def test_no_benchmark_item_with_edits_to_a_tenth_is_missed():
+    rng = random.Random(8)
+    items = [(i, prose(700 + i, 200)[:48 + i].strip().encode()) for i in range(300)]
+    assert all(decontamination.segments(n).step >= decontamination.SEGMENT for n in range(decontamination.SHORTEST, 5_000))
+    docs = []
+    for _, item in items:
+        text = bytearray(item)
+        for _ in range(int(decontamination.MOST_EDITS * len(item))):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randint(0, 1)] = rng.choice([b"", b"z", b"q"])
+        docs.append(prose(rng.random(), 30).encode() + b" " + text + b" " + prose(rng.random(), 30).encode())
+    found = decontamination.ItemIndex(items).find(docs)
+    assert [[r[0] for r in rows] for rows in found] == [[i] for i, _ in items]
+
+
 def test_packing_keeps_every_token_once(spark):
     docs = table(spark, [(i, prose(i, (i * 37) % 900)) for i in range(60)] + [(70, prose(7, 4000)), (71, "<|endoftext|>  a\n\n b")])
     rows = packing.pack_documents(docs).collect()
