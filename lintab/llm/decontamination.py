@@ -5,7 +5,8 @@ one of them then holds at most one edit. Of its first 15 bytes, one half is unch
 is the nearer or the farther part of the other half, the latter moved by at most one byte.
 Looking up these few patterns at every byte of a document misses no item. Candidates are
 verified by the exact edit distance of the whole item to the best matching stretch of the
-document.
+document. Short items, which edits would turn into other wording, are looked up as they are,
+by their whole sequence of words at every word of a document.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintab.llm.texts import MIX_A, MIX_B, map_texts
+from lintab.llm.texts import MIX_A, MIX_B, map_texts, ngram_hashes, word_hashes
 from lintab.sources.raw_tables import table_path
 
 SEGMENT = 15  # bytes of a segment that are looked up
@@ -24,7 +25,7 @@ SEGMENT = 15  # bytes of a segment that are looked up
 #: may have moved against the first.
 PATTERNS = [((0, 7), (7, 4), (0,)), ((7, 8), (4, 3), (0,)), ((0, 7), (11, 4), (-1, 0, 1)), ((7, 8), (0, 4), (-1, 0, 1))]
 MOST_EDITS = 0.1  # of an item's bytes
-SHORTEST = 48  # bytes; shorter items match by chance and are left out
+SHORTEST = 48  # bytes; shorter items are found as exact copies only
 BITS = 22  # of a key that are looked up first
 STRIDE = 1 << 14  # positions looked up at once, few enough for the processor's cache
 ITEM_BYTES = 32 << 20  # of items that are sent to every task at once
@@ -156,9 +157,47 @@ class ItemIndex:
         return [sorted(f.values()) for f in found]
 
 
+class ShortItems:
+    """Items by the hash of their words, for each number of words."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.by_size: dict[int, dict[int, list]] = {}
+        for item_id, text in items:
+            words = normal(text).split()
+            if words and len(normal(text).strip()) < SHORTEST:
+                key = int(ngram_hashes(word_hashes(words), len(words))[0])
+                self.by_size.setdefault(len(words), {}).setdefault(key, []).append((item_id, words))
+        self.keys = {n: np.array(sorted(held), np.uint64) for n, held in self.by_size.items()}
+
+    def find(self, text: bytes) -> list[tuple[int, int, int]]:
+        """The items in the text: id, where the first copy starts, and no edits."""
+        if not self.keys:
+            return []
+        text = normal(text)
+        words, found = text.split(), {}
+        hashes, starts = word_hashes(words), None
+        for n, keys in self.keys.items():
+            if n > len(words):
+                continue
+            here = ngram_hashes(hashes, n)
+            at = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, here), len(keys) - 1)] == here)
+            for key, first in zip(*(x.tolist() for x in np.unique(here[at], return_index=True))):
+                for item_id, item in self.by_size[n][key]:
+                    if item == words[at[first]:at[first] + n]:
+                        if starts is None:
+                            data = np.frombuffer(b" " + text, np.uint8)
+                            starts = np.flatnonzero((data[1:] != 32) & (data[:-1] == 32))
+                        found.setdefault(item_id, (item_id, int(starts[at[first]]), 0))
+        return list(found.values())
+
+
 def _finder(items: list[tuple[int, bytes]]) -> Callable[[], Callable]:
     def make():
-        index = ItemIndex(items)
+        index, short = ItemIndex(items), ShortItems(items)
+
+        def search(block: list[bytes]) -> list[list[tuple[int, int, int]]]:
+            return [rows + [r for r in short.find(text) if r[0] not in {x[0] for x in rows}]
+                    for text, rows in zip(block, index.find(block))]
 
         def find(texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
             out, block, size = [], [], 0
@@ -166,9 +205,9 @@ def _finder(items: list[tuple[int, bytes]]) -> Callable[[], Callable]:
                 block.append(text)
                 size += len(text)
                 if size >= BLOCK_BYTES:
-                    out += index.find(block)
+                    out += search(block)
                     block, size = [], 0
-            return out + (index.find(block) if block else [])
+            return out + (search(block) if block else [])
 
         return find
 
@@ -189,8 +228,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, about where the item starts (bytes) and its number of edits.
 
     One row per document row and item found with edits of at most a tenth of its length.
-    Case and kinds of white space do not count. Items below 48 bytes, without text or
-    without item_id are left out. NULL and empty documents hold no items.
+    Case and kinds of white space do not count. Items below 48 bytes are found
+    as exact copies only. Items without text or item_id are left out. NULL and empty documents hold no items.
     """
     fields, out = {"item_id": "long", "start": "long", "edits": "long"}, None
     for items in _item_slices(benchmark):

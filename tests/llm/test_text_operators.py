@@ -136,6 +136,14 @@ def test_no_benchmark_item_with_edits_to_a_tenth_is_missed():
     assert [[r[0] for r in rows] for rows in found] == [[i] for i, _ in items]
 
 
+def test_short_benchmark_items_are_found_as_exact_copies(spark):
+    bench = spark.createDataFrame([(1, "Who wrote  Faust?"), (2, prose(5, 20)[:47]), (3, "who wrote it"), (4, "faust? he")], "item_id long, text string")
+    docs = table(spark, [(1, prose(1, 50) + "\nwho wrote\tfaust? " + prose(2, 9)), (2, prose(5, 20)[:47]), (3, "who wrote"), (4, None)])
+    got = {(r.doc_id, r.item_id, r.start, r.edits) for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert got == {(1, 1, len(prose(1, 50)) + 1, 0), (2, 2, 0, 0)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, bench).collect()} == {3, 4}
+
+
 def test_packing_keeps_every_token_once(spark):
     docs = table(spark, [(i, prose(i, (i * 37) % 900)) for i in range(60)] + [(70, prose(7, 4000)), (71, "<|endoftext|>  a\n\n b")])
     rows = packing.pack_documents(docs).collect()
