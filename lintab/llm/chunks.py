@@ -2,7 +2,8 @@
 
 A gear hash rolls over the text. A word boundary becomes a chunk boundary where the hash is
 the smallest among the neighbouring boundaries, so cuts depend on some words around them
-only: text inserted elsewhere moves the chunks but does not change them. Chunks are
+only: text inserted elsewhere moves the chunks but does not change them. Equal minima are all
+cuts, so a line repeated over and over falls into equal chunks. Chunks are
 deduplicated by digest, the first occurrence in order of document and position counting as
 the original. Consecutive repeated chunks make a passage.
 """
@@ -22,7 +23,7 @@ from lintab.session import ensure_checkpoint_dir
 from lintab.sources.raw_tables import table_path
 
 GEAR = np.random.default_rng(20).integers(0, 1 << 16, 256, dtype=np.uint16)
-REACH = 3  # boundaries on either side that a cut must undercut
+REACH = 3  # boundaries on either side whose hashes a cut may equal but not exceed
 #: Words of repeated chunks that make a passage. Passages lose some 16 words to the chunks
 #: at their ends that also hold text outside, so this finds those of 50 words and more.
 MIN_WORDS = 25
@@ -51,7 +52,7 @@ def cut(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     value[REACH:len(value) - REACH][1:] = gear_hash(data)[starts[1:] - 1]
     own, lowest = value[REACH:-REACH], np.ones(len(starts), bool)
     for k in range(1, REACH + 1):
-        lowest &= (own < value[REACH - k:-REACH - k]) & (own <= value[REACH + k:len(value) - REACH + k])
+        lowest &= (own <= value[REACH - k:-REACH - k]) & (own <= value[REACH + k:len(value) - REACH + k])
     lowest[0] = True
     first = np.flatnonzero(lowest)
     begins = starts[first]

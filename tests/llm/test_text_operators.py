@@ -111,6 +111,16 @@ def test_repeated_passages_are_found_and_cut(spark):
         assert shared in dict(rows)[r.doc_id].encode()[r.start:r.start + r.length].decode()
 
 
+def test_a_short_line_repeated_many_times_is_a_repeated_passage(spark):
+    for line in ("again", "read more", "read more here"):
+        rows = [(i, f"{prose(i + 50, 60)} {f'{line} ' * 40}{prose(i + 90, 60)}") for i in range(2)]
+        found = {r.doc_id: r for r in chunks.repeated_passages(table(spark, rows)).collect()}
+        for i, text in rows:
+            start, length = found[i].start, found[i].length
+            assert text[start:start + length].count(line) >= 33 and length <= 41 * (len(line) + 1)
+        assert found[1].first_doc_id == 0
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     items = [(i, prose(300 + i, 30)) for i in range(30)]
     edited = [(i, prose(i, 40) + " " + t[:60] + "x" + t[61:].upper() + " " + prose(i + 99, 40)) for i, t in items]
