@@ -22,7 +22,7 @@ from lintab.llm.texts import map_texts, mixed
 from lintab.session import ensure_checkpoint_dir
 from lintab.sources.raw_tables import table_path
 
-NEIGHBOURS = 6  # word starts on either side that a kept position undercuts
+NEIGHBOURS = 6  # word starts on either side whose hashes a kept position may equal but not exceed
 HEAD = 48  # bytes of a suffix that are sorted
 MIN_WORDS = 50
 BLANK = np.zeros(256, bool)
@@ -42,7 +42,7 @@ def minimisers(text: bytes) -> np.ndarray:
     value = np.pad(mixed(ahead), NEIGHBOURS, constant_values=np.uint64(0xFFFFFFFFFFFFFFFF))
     own, lowest = value[NEIGHBOURS:-NEIGHBOURS], np.ones(len(starts), bool)
     for k in range(1, NEIGHBOURS + 1):
-        lowest &= (own < value[NEIGHBOURS - k:-NEIGHBOURS - k]) & (own <= value[NEIGHBOURS + k:len(value) - NEIGHBOURS + k])
+        lowest &= (own <= value[NEIGHBOURS - k:-NEIGHBOURS - k]) & (own <= value[NEIGHBOURS + k:len(value) - NEIGHBOURS + k])
     return starts[lowest]
 
 

@@ -121,6 +121,11 @@ def test_a_short_line_repeated_many_times_is_a_repeated_passage(spark):
         assert found[1].first_doc_id == 0
 
 
+def test_repeated_words_keep_suffixes():
+    for line in (b"again ", b"read more ", b"one two three four five six "):
+        assert len(suffixes.minimisers(line * 40)) >= 38
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     items = [(i, prose(300 + i, 30)) for i in range(30)]
     edited = [(i, prose(i, 40) + " " + t[:60] + "x" + t[61:].upper() + " " + prose(i + 99, 40)) for i, t in items]
