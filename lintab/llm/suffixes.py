@@ -1,8 +1,10 @@
 """Repeated passages found with a sparse suffix array.
 
 Only suffixes at minimiser positions are kept: word starts whose next bytes hash lowest
-among the words around, so equal passages keep the same positions. Suffixes are sorted by
-their first bytes and each is compared with the one before it. Where two agree, the two
+among the words around, so equal passages keep the same positions. Where words repeat over and
+over, all equal positions are kept. Suffixes are sorted so that those which share their first
+bytes stand together, among them those which share more and more of the following words, and
+each is compared with the one before it. Where the first bytes of two agree, the two
 documents are matched there, and the match is extended to the left and to the right on the
 whole texts.
 """
@@ -15,15 +17,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lintab.llm.texts import map_texts, mixed
+from lintab.llm.texts import map_texts, mixed, word_hashes
 from lintab.session import ensure_checkpoint_dir
 from lintab.sources.raw_tables import table_path
 
 NEIGHBOURS = 6  # word starts on either side whose hashes a kept position may equal but not exceed
-HEAD = 48  # bytes of a suffix that are sorted
+HEAD = 48  # bytes that two suffixes must share to be compared
+DIGEST = 8  # bytes that stand for them in the sort key
+WORDS = 64  # words of a suffix that are sorted one by one, and beyond them by doubled lengths
+STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
 MIN_WORDS = 50
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -46,6 +52,35 @@ def minimisers(text: bytes) -> np.ndarray:
     return starts[lowest]
 
 
+def sort_keys(text: bytes, at: np.ndarray) -> np.ndarray:
+    """Keys that order the suffixes at these word starts by what they share.
+
+    A digest of the first bytes, a byte for each of the next words, and hashes of the first
+    128, 256, 512, ... words until the text ends. Suffixes that share more words share more of
+    the key.
+    """
+    if not len(at):
+        return np.empty(0, object)
+    hashes = word_hashes(text.split())
+    blank = BLANK[np.frombuffer(text, np.uint8)]
+    word = np.searchsorted(np.flatnonzero(~blank & np.append(True, blank[:-1])), at)
+    digests = np.array([xxhash.xxh3_64_intdigest(text[i:i + HEAD]) for i in at.tolist()], np.uint64)
+    each = np.append((hashes >> np.uint64(56)).astype(np.uint8), np.zeros(WORDS, np.uint8))
+    parts = [digests.view(np.uint8).reshape(-1, DIGEST), each[word[:, None] + np.arange(WORDS)]]
+    power, back = (np.cumprod(np.full(len(hashes) + 1, x, np.uint64)) for x in (STEP, pow(STEP, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * power[:-1]))
+    size = WORDS
+    while size < len(hashes):
+        size *= 2
+        first = (sums[np.minimum(word + size, len(hashes))] - sums[word]) * back[word]
+        parts.append((mixed(first) >> np.uint64(32)).astype(np.uint32).view(np.uint8).reshape(-1, 4))
+    rows = np.concatenate(parts, axis=1)
+    data, width = rows.tobytes(), rows.shape[1]
+    out = np.empty(len(at), object)
+    out[:] = [data[i:i + width] for i in range(0, len(data), width)]
+    return out
+
+
 def common(a: np.ndarray, b: np.ndarray) -> int:
     """How many first values agree."""
     n, size = min(len(a), len(b)), 256
@@ -93,7 +128,7 @@ def neighbours(suffixes: DataFrame) -> DataFrame:
                 batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
             last = batch.slice(len(batch) - 1)
             (heads, rows, at), (heads_before, other, there) = batch.slice(1).columns, batch.slice(0, len(batch) - 1).columns
-            alike = pc.equal(heads, heads_before)
+            alike = pc.equal(*(pc.binary_slice(h, 0, DIGEST) for h in (heads, heads_before)))
             rows, at, other, there = (x.filter(alike) for x in (rows, at, other, there))
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(rows), pa.binary()), rows, at, other, there, pa.nulls(len(rows), pa.bool_())], names)
@@ -104,7 +139,7 @@ def neighbours(suffixes: DataFrame) -> DataFrame:
              .mapInArrow(compare, "head binary, __row long, at long, __other long, there long, first boolean").checkpoint())
     # Two rows per range: few enough for one task.
     before = F.lag(F.struct(*order)).over(Window.orderBy(*order, F.col("first").desc()))
-    borders = (found.where("first IS NOT NULL").withColumn("before", before).where("first AND before.head = head")
+    borders = (found.where("first IS NOT NULL").withColumn("before", before).where(f"first AND substring(before.head, 1, {DIGEST}) = substring(head, 1, {DIGEST})")
                .select("__row", "at", F.col("before.__row").alias("__other"), F.col("before.at").alias("there")))
     return (found.where("first IS NULL").select("__row", "at", "__other", "there").union(borders)
             .where("NOT (__row = __other AND at = there)"))  # a repeated row
@@ -125,7 +160,7 @@ def matched_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         def heads(text: bytes) -> tuple:
             at = minimisers(text)
             at = at[at + HEAD <= len(text)]
-            return at, np.array([text[i:i + HEAD] for i in at.tolist()], object)
+            return at, sort_keys(text, at)
         return heads
 
     suffixes = map_texts(marked, ["__row"], {"at": "long", "head": "binary"}, make, many=True)

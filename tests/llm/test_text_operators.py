@@ -121,6 +121,19 @@ def test_a_short_line_repeated_many_times_is_a_repeated_passage(spark):
         assert found[1].first_doc_id == 0
 
 
+def test_documents_that_share_a_repeated_line_are_matched(spark):
+    rows = [(i, f"{prose(i + 50, 60)} {'read more ' * 40}{prose(i + 90, 60)}") for i in range(2)]
+    found = suffixes.matched_passages(table(spark, rows)).collect()
+    assert any({r.doc_id, r.other_doc_id} == {0, 1} and r.n_words >= 80 for r in found)
+
+
+def test_passages_that_start_like_many_others_are_matched(spark):
+    start = prose(3, 14)  # more than the first bytes that decide which suffixes are compared
+    rows = [(i, f"{prose(i + 50, 30)} {start} {prose(1_000 + i % 40, 60)} {prose(i + 900, 30)}") for i in range(80)]
+    found = suffixes.matched_passages(table(spark, rows)).collect()
+    assert {frozenset((r.doc_id, r.other_doc_id)) for r in found if r.n_words >= 70} == {frozenset((i, i + 40)) for i in range(40)}
+
+
 def test_repeated_words_keep_suffixes():
     for line in (b"again ", b"read more ", b"one two three four five six "):
         assert len(suffixes.minimisers(line * 40)) >= 38
