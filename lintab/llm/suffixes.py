@@ -149,8 +149,8 @@ def matched_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages that a document shares with another, or with an earlier place of its own.
 
     Columns: doc_id, start, length (bytes of UTF-8), n_words, other_doc_id, other_start.
-    Every holder of a passage is matched with one before it in the sorted order, so the
-    matches link all of them. Rows equal in doc_id and text count as one document. NULL and
+    Every holder of a passage is matched with one before it in the sorted order. This links all
+    that share up to 64 words from a kept position; longer passages may be linked by a part. Rows equal in doc_id and text count as one document. NULL and
     blank texts have no passages.
     """
     ensure_checkpoint_dir(docs.sparkSession)
