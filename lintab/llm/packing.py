@@ -36,23 +36,42 @@ END_TOKEN, SPECIAL = 0, {"<|endoftext|>": 50256}
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 
 
+#: Runs of white space too long for the look-ahead of the usual split pattern.
+LONG_BLANK = re.compile("[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 @functools.lru_cache(maxsize=2)
-def _encoder(ranks_text: bytes):
+def _encoder(ranks_text: bytes, special: bool = True):
     """A function from text to ids of a byte-level BPE vocabulary given as ranks.
 
+    With ``special``, the strings of special tokens get their own ids; else they are text.
     The usual split pattern looks ahead inside runs of white space. Most texts have no
     such runs, and for them a pattern without the look-ahead cuts alike and runs faster.
+    Very long runs, which overflow the look-ahead, are encoded by themselves: such a run is
+    one piece without its last character, or with it where the text ends.
     """
     import tiktoken
 
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks_text.splitlines())}
-    plain, full = (tiktoken.Encoding(name, pat_str=PATTERN + tail, mergeable_ranks=ranks, special_tokens=SPECIAL)
-                   for name, tail in (("plain", r"|\s+"), ("full", r"|\s+(?!\S)|\s+")))
+    plain, full, blank = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=SPECIAL)
+                          for name, pattern in (("plain", PATTERN + r"|\s+"), ("full", PATTERN + r"|\s+(?!\S)|\s+"),
+                                                ("blank", r"\s+")))
     runs = re.compile(r"\s\s")
 
-    def encode(text: str) -> list[int]:
+    def short(text: str) -> list[int]:
         which = full if runs.search(text) else plain
-        return which.encode(text, allowed_special="all") if "<|" in text else which.encode_ordinary(text)
+        return which.encode(text, allowed_special="all") if special and "<|" in text else which.encode_ordinary(text)
+
+    def encode(text: str) -> list[int]:
+        if len(text) < 10000 or not LONG_BLANK.search(text):
+            return short(text)
+        ids, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            closed = run.end() == len(text) or special and text.startswith(tuple(SPECIAL), run.end())
+            end = run.end() if closed else run.end() - 1
+            ids += short(text[at:run.start()]) + blank.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + short(text[at:])
 
     return encode
 
