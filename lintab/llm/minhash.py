@@ -7,9 +7,8 @@ bin borrows the value of a filled one, found by a fixed sequence of probes of it
 
 Bins are grouped into bands. Texts that agree on a whole band meet in its bucket, and there
 one member serves as hub: candidate edges lead from it to the others, a star instead of all
-pairs. Candidates are confirmed on the full shingle sets. What a hub leaves apart goes on to
-the next round with other hubs, four times as many each round, until every two members of a
-bucket are connected or have been compared.
+pairs. Candidates are confirmed on the full shingle sets. Members that a star leaves apart
+are compared with the rest of their bucket by sketch, and near ones confirmed on the spot.
 """
 
 from __future__ import annotations
@@ -32,7 +31,9 @@ from lintab.sources.raw_tables import table_path
 BANDS, ROWS = 64, 8
 BINS = BANDS * ROWS
 PROBES = 4096  # of an empty bin before it takes the next filled one
-MORE_HUBS = 4  # times as many each round
+MARGIN = 0.08  # by which sketches may understate a similarity: four standard deviations
+SLICE = 4_000  # members of a bucket that are compared with as many others in one task
+SEARCHED_AT_ONCE = 20_000  # members that a task handles together, of many small buckets
 MOST_SENT = 2_000_000  # document ids that are sent to every task; more are joined by shuffling
 
 
@@ -75,60 +76,82 @@ def bands(grams: np.ndarray, percent: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def similar(x: bytes, y: bytes, percent: int) -> bool:
+    """Whether two sets of hashes have a Jaccard similarity of ``percent`` / 100."""
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _confirmed(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose full sets are similar enough."""
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
-            good = np.zeros(len(rows), bool)
-            for i, (x, y) in enumerate(zip(rows["x"], rows["y"])):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good[i] = 100 * both >= percent * (len(x) + len(y) - both)
-            yield rows.loc[good, ["a", "b"]]
+            good = [similar(x, y, percent) for x, y in zip(rows["x"], rows["y"])]
+            yield rows.loc[np.array(good, bool), ["a", "b"]]
 
     member = grams.select(F.col("set_id").alias("b"), F.col("grams").alias("y"))
     hub = grams.select(F.col("set_id").alias("a"), F.col("grams").alias("x"))
     return pairs.join(member, "b").join(hub, "a").mapInPandas(check, "a long, b long")
 
 
-def _links(members: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets which share a bucket.
+def _starred(members: DataFrame, percent: int) -> DataFrame:
+    """Candidate edges (a, b) from the hub a of each bucket to its other members.
 
     A set found in many full buckets is likely the text that others were copied from, so it
-    is the first to serve as hub. A hub leaves its bucket once compared.
+    serves as hub wherever it occurs, and most edges of its buckets are the same.
     """
     weights = members.groupBy("set_id").agg(F.sum("n").alias("weight"))
-    state = members.drop("n").join(weights, "set_id").withColumn("component", F.col("set_id"))
-    links = tried = None
-    hubs_wanted = 1
-    while True:
-        part = F.pmod(F.xxhash64("set_id", F.lit(hubs_wanted)), F.lit(hubs_wanted))
-        hubs = frozen(state.groupBy("bucket", part.alias("part")).agg(
-            F.max_by(F.struct("set_id", "size", "component"), F.struct("weight", "set_id")).alias("hub"))
-            .select("bucket", F.col("hub.set_id").alias("a"), F.col("hub.size").alias("other"), F.col("hub.component").alias("of")))
-        pairs = (state.join(hubs, "bucket").where("component <> of")
-                 .where(100 * F.least("size", "other") >= percent * F.greatest("size", "other"))
-                 .select("a", F.col("set_id").alias("b")).distinct())
-        if hubs_wanted > 1:
-            pairs = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(
-                F.min("a").alias("a"), F.min_by("b", "a").alias("b")).join(tried, ["low", "high"], "left_anti").select("a", "b")
-        pairs = frozen(pairs)
-        now = pairs.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-        tried = now if tried is None else tried.union(now)
-        good = _confirmed(pairs, grams, percent)
-        links = frozen(good if links is None else links.union(good))
-
-        found = connected_components(links).withColumnRenamed("component", "joined")
-        left = (state.join(hubs.select("bucket", F.col("a").alias("set_id")), ["bucket", "set_id"], "left_anti")
-                .join(found, F.col("set_id") == F.col("node"), "left")
-                .withColumn("component", F.coalesce("joined", "set_id")).drop("node", "joined"))
-        apart = (left.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                 .where("x <> y").select("bucket"))
-        state = frozen(left.join(apart, "bucket", "left_semi"))
-        if state.isEmpty():
-            return links
-        hubs_wanted *= MORE_HUBS
+    hubs = members.join(weights, "set_id").groupBy("bucket").agg(
+        F.max_by(F.struct("set_id", "size"), F.struct("weight", "set_id")).alias("hub"))
+    return (members.join(hubs, "bucket").where("set_id <> hub.set_id")
+            .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+            .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+
+
+def _left_apart(members: DataFrame, found: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of a bucket that its star did not connect.
+
+    Each set outside the largest component of its bucket is compared with all members by
+    sketch, and those with near sketches are confirmed on the full sets. Full buckets are cut
+    into slices, so that a task holds two of them at most, and only links leave it.
+    """
+    state = (members.join(found, F.col("set_id") == F.col("node"), "left")
+             .select("bucket", "set_id", F.coalesce("component", "set_id").alias("component")))
+    parts = state.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    buckets = (parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                           F.max("n").alias("most"), F.sum("n").alias("all"))
+               .where("most < all").select("bucket", "main", F.expr("int(all / {0}) + 1".format(SLICE)).alias("slices"),
+                                           F.expr("int((all - most) / {0}) + 1".format(SLICE)).alias("askers")))
+    here = frozen(state.join(buckets, "bucket"))
+    dealt = lambda parts: F.expr(f"int(pmod(xxhash64(set_id), {parts}))")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    columns = ["set_id", "component", "grams", "sketch"]
+    full = here.join(grams, "set_id")
+    held = full.select("bucket", dealt("slices").alias("slice"), every("askers").alias("asker"), *columns, F.lit(False).alias("asks"))
+    asks = full.where("component <> main").select(
+        "bucket", every("slices").alias("slice"), dealt("askers").alias("asker"), *columns, F.lit(True).alias("asks"))
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, BINS)
+        ids, component, asking = (rows[c].to_numpy() for c in ("set_id", "component", "asks"))
+        sets, tried = rows["grams"], {}
+        for part in rows.groupby(["bucket", "slice", "asker"]).indices.values():
+            there = part[~asking[part]]
+            for i in part[asking[part]]:
+                near = there[component[there] != component[i]]
+                near = near[(sketch[near] == sketch[i]).sum(1) >= (percent / 100 - MARGIN) * BINS]
+                for j in near:
+                    pair = min(ids[i], ids[j]), max(ids[i], ids[j])
+                    if pair not in tried:
+                        tried[pair] = similar(sets.iloc[i], sets.iloc[j], percent)
+        out = [pair for pair, linked in tried.items() if linked]
+        return pd.DataFrame(out, columns=["a", "b"]).astype("int64")
+
+    tasks = here.count() // SEARCHED_AT_ONCE + 1
+    return (held.unionByName(asks).groupBy(F.pmod(F.xxhash64("bucket", "slice", "asker"), F.lit(tasks)))
+            .applyInPandas(search, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -153,7 +176,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     def contents():
         def of(text: bytes) -> tuple:
             grams = shingles(text, n)
-            return set_id(grams), grams.tobytes()
+            near = sketch(grams).astype(np.uint8) if len(grams) else np.zeros(BINS, np.uint8)
+            return set_id(grams), grams.tobytes(), near.tobytes()
         return of
 
     # Written as a table, so that later steps read only the columns they need.
@@ -174,10 +198,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         chosen = F.broadcast(chosen)
     texts = docs.select("doc_id", "text")
     texts = texts.join(chosen, "doc_id", "left_semi").union(texts.where("doc_id IS NULL"))
-    grams = (map_texts(texts, [], {"set_id": "long", "grams": "binary"}, contents)
+    grams = (map_texts(texts, [], {"set_id": "long", "grams": "binary", "sketch": "binary"}, contents)
              .join(involved, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint())
 
-    found = connected_components(_links(members, grams, percent))
+    links = frozen(_confirmed(frozen(_starred(members, percent)), grams, percent))
+    found = connected_components(links.union(frozen(_left_apart(members, connected_components(links), grams, percent))))
     joined = sets.join(found, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "low", F.coalesce("component", "set_id").alias("component"))
     lows = joined.groupBy("component").agg(F.min("low").alias("component_id"))
