@@ -33,36 +33,44 @@ BLOCK_LINKS = 1_000_000  # links after which a block of documents is closed
 DOC_FIELDS = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups_sha256": pa.string()}
 
 
-def align(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Linked positions in a and b, and the positions in a and b after each group.
+def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Linked positions in a and b, in no order, and the positions in a and b after each group.
 
-    Both lists ascend and have the same last element.
+    Both arrays ascend and have the same last element.
     """
-    a_links, b_links, a_stops, b_stops = [], [], [], []
+    a, b = a_ends.tolist(), b_ends.tolist()
+    # Slices of raw bytes compare fastest; a position takes four of them.
+    x, y, size = a_ends.astype(np.int32).tobytes(), b_ends.astype(np.int32).tobytes(), len(a)
+    starts, stops, shifts, a_odd, b_odd, a_stops, b_stops = [], [], [], [], [], [], []
     i = j = 0
-    while i < len(a_ends):
-        start, width = i, 1
-        shift = j - i
-        while i < len(a_ends) and a_ends[i:i + width] == b_ends[j:j + width]:
-            i, j, width = min(i + width, len(a_ends)), min(j + width, len(b_ends)), 2 * width
-        while width > 1 and i < len(a_ends):
-            width //= 2
-            if a_ends[i:i + width] == b_ends[j:j + width]:
-                i, j = i + width, j + width
-        a_links += range(start, i)
-        b_links += range(start + shift, j)
-        a_stops += range(start + 1, i + 1)
-        b_stops += range(start + shift + 1, j + 1)
-        while i < len(a_ends):
-            a_links.append(i)
-            b_links.append(j)
-            behind = a_ends[i] - b_ends[j]
+    while i < size:
+        if a[i] == b[j]:
+            starts.append(i)
+            shifts.append(j - i)
+            i, j, width = 4 * i + 4, 4 * j + 4, 4
+            while x[i:i + width] == y[j:j + width] and i < 4 * size:
+                i, j, width = i + width, j + width, 2 * width
+            while width > 4:
+                width //= 2
+                if x[i:i + width] == y[j:j + width]:
+                    i, j = i + width, j + width
+            i = min(i // 4, size)
+            j = i + shifts[-1]
+            stops.append(i)
+        while i < size:
+            a_odd.append(i)
+            b_odd.append(j)
+            behind = a[i] - b[j]
             i, j = i + (behind <= 0), j + (behind >= 0)
             if not behind:
                 a_stops.append(i)
                 b_stops.append(j)
                 break
-    return a_links, b_links, a_stops, b_stops
+    lengths = np.array(stops, np.int64) - np.array(starts, np.int64)
+    straight = np.arange(lengths.sum()) + np.repeat(np.array(starts, np.int64) - lengths.cumsum() + lengths, lengths)
+    across = straight + np.repeat(np.array(shifts, np.int64), lengths)
+    join = lambda even, odd: np.concatenate([even, np.array(odd, np.int64)])
+    return join(straight, a_odd), join(across, b_odd), np.sort(join(straight + 1, a_stops)), np.sort(join(across + 1, b_stops))
 
 
 @functools.lru_cache(maxsize=1)
@@ -113,9 +121,9 @@ class Aligner:
         if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
             return (0, 0, 0, 0, ""), none, none
         a, b = np.array(a), np.array(b)
-        a_links, b_links, a_stops, b_stops = align(self.a_sizes[a].cumsum().tolist(), self.b_sizes[b].cumsum().tolist())
+        a_links, b_links, a_stops, b_stops = align(self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum())
         pairs, times = np.unique(a[a_links] * len(self.b_bytes) + b[b_links], return_counts=True)
-        return (len(a), len(b), len(a_stops), len(a_links), self._digest(a, b, np.array(a_stops), np.array(b_stops))), pairs, times
+        return (len(a), len(b), len(a_stops), len(a_links), self._digest(a, b, a_stops, b_stops)), pairs, times
 
     def _digest(self, a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: np.ndarray) -> str:
         """SHA-256 of the groups as text, like ``a1,a2|b1;a3|b2,b3``."""

@@ -174,6 +174,6 @@ def test_alignment_of_random_cuts():
         a, b = (sorted({*rng.sample(range(1, size + 1), rng.randint(1, size)), size}) for _ in range(2))
         links = [(i, j) for i in range(len(a)) for j in range(len(b)) if max((a[i - 1] if i else 0), (b[j - 1] if j else 0)) < min(a[i], b[j])]
         ends = sorted(set(a) & set(b))
-        x, y, a_stops, b_stops = token_alignment.align(a, b)
-        assert list(zip(x, y)) == links
+        x, y, a_stops, b_stops = (v.tolist() for v in token_alignment.align(np.array(a), np.array(b)))
+        assert sorted(zip(x, y)) == links
         assert (a_stops, b_stops) == ([a.index(e) + 1 for e in ends], [b.index(e) + 1 for e in ends])
