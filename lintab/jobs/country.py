@@ -103,6 +103,12 @@ def regression_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return plan.holdout_report(_rows(spark, tables_dir, keep_sources=True), tol=EXACT_TOL)
 
 
+def penalty_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of four penalties by five-fold cross-validation; the best model saved."""
+    return plan.run_penalty_search(spark, table_path(tables_dir, "country_stats"),
+                                   scratch_path(spark, "country-penalty"))
+
+
 def elastic_net_model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the elastic net, reload it, predict every cleaned row."""
     path = scratch_path(spark, "country-elastic-net-saved")

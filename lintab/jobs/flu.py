@@ -10,7 +10,6 @@ from lintab.operators.linear_models import logistic_scores
 from lintab.operators.tables import drop_columns, drop_incomplete, select_columns
 from lintab.plans import flu as plan
 from lintab.session import scratch_path
-from lintab.sources.model_store import save_model
 from lintab.sources.raw_tables import FLU_WEEKLY, read_table, table_path
 
 # Solver tolerance: Newton (IRLS) relative change of the weights, which
@@ -86,10 +85,7 @@ def outbreak_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infected_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net regression of weekly cases: terms, RMSE and R^2; model saved."""
-    rows = _rows(spark, tables_dir, plan.case_count_label)
-    weights = plan.case_weights(rows)
-    save_model(spark, scratch_path(spark, "flu-cases"), "linear", weights, label="infected")
-    return plan.case_regression_report(spark, rows, weights)
+    return plan.run_case_regression(spark, table_path(tables_dir, "flu_weekly"), scratch_path(spark, "flu-cases"))
 
 
 def infected_regression_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +93,30 @@ def infected_regression_holdout(spark: SparkSession, tables_dir: str) -> DataFra
     return plan.case_regression_holdout(_rows(spark, tables_dir, plan.case_count_label))
 
 
+def season_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total cases and peak week per season, region and disease, from latest revisions."""
+    return plan.season_report(_raw(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ expected results
 
+SEASON_REPORT_SQL = """
+WITH t AS (
+  SELECT season, lower(trim(region)) AS region, lower(trim(disease)) AS disease, area, week_ending, infected, reported_at, row_id
+  FROM flu_weekly WHERE infected >= 0
+), latest AS (
+  SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY area, week_ending, disease ORDER BY reported_at DESC, row_id DESC) = 1
+), weeks AS (
+  SELECT season, region, disease, week_ending, sum(infected) AS n FROM latest GROUP BY ALL
+), peaks AS (
+  SELECT * FROM weeks QUALIFY row_number() OVER (PARTITION BY season, region, disease ORDER BY n DESC, week_ending) = 1
+)
+SELECT l.season, l.region, l.disease, count(DISTINCT l.area) AS areas, CAST(sum(l.infected) AS BIGINT) AS cases,
+       any_value(p.week_ending) AS peak_week, CAST(any_value(p.n) AS BIGINT) AS peak_cases
+FROM latest l JOIN peaks p ON l.season = p.season AND l.region IS NOT DISTINCT FROM p.region AND l.disease = p.disease
+GROUP BY l.season, l.region, l.disease
+"""
+
 SELECT_FEATURES_SQL = f"SELECT {', '.join(plan.SELECTED_COLUMNS)} FROM flu_weekly"
 
 DROP_COLUMNS_ANY_CASE_SQL = """

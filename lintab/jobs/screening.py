@@ -52,6 +52,16 @@ def auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.binned_auc_by_instrument(_scores(spark, tables_dir))
 
 
+def best_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score cut-off with the best balance of sensitivity and specificity per instrument."""
+    return plan.best_cutoff_by_instrument(_scores(spark, tables_dir))
+
+
+def accuracy_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion cells and ratios per instrument and gender of the respondent."""
+    return plan.accuracy_by_gender(_scores(spark, tables_dir), read_table(spark, tables_dir, "survey_responses", spread_out=False))
+
+
 def outcome_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome re-coded by frequency into a label."""
     return plan.outcome_label(_scores(spark, tables_dir))
@@ -134,6 +144,44 @@ FROM (SELECT DISTINCT screener FROM screening_scores) g
 LEFT JOIN per p ON g.screener = p.screener
 """
 
+ACCURACY_BY_GENDER_SQL = """
+WITH c AS (
+  SELECT s.screener, lower(trim(r.gender)) AS gender, count(*) AS total,
+         count(*) FILTER (WHERE outcome = 0 AND predicted = 0) AS tn,
+         count(*) FILTER (WHERE outcome = 0 AND predicted = 1) AS fp,
+         count(*) FILTER (WHERE outcome = 1 AND predicted = 0) AS fn,
+         count(*) FILTER (WHERE outcome = 1 AND predicted = 1) AS tp
+  FROM screening_scores s LEFT JOIN survey_responses r ON s.response_id = r.response_id
+  GROUP BY 1, 2
+)
+SELECT *, tp / nullif(tp + fn, 0) AS sensitivity, tn / nullif(tn + fp, 0) AS specificity FROM c
+"""
+
+BEST_CUTOFF_SQL = """
+WITH counted AS (
+  SELECT screener, score + 0.0 AS score, outcome FROM screening_scores
+  WHERE score IS NOT NULL AND NOT isnan(score) AND outcome IN (0.0, 1.0)
+), totals AS (
+  SELECT screener, count(*) FILTER (WHERE outcome = 1.0) AS p, count(*) FILTER (WHERE outcome = 0.0) AS n
+  FROM counted GROUP BY screener
+), points AS (
+  SELECT screener, score, count(*) FILTER (WHERE outcome = 1.0) AS p1, count(*) FILTER (WHERE outcome = 0.0) AS n1
+  FROM counted GROUP BY screener, score
+), cut AS (
+  SELECT screener, score AS cutoff,
+         CAST(sum(n1) OVER below - n1 AS HUGEINT) AS tn, CAST(sum(p1) OVER below - p1 AS HUGEINT) AS fn
+  FROM points WINDOW below AS (PARTITION BY screener ORDER BY score)
+), ranked AS (
+  SELECT c.*, t.p, t.n, row_number() OVER (PARTITION BY c.screener ORDER BY tn * t.p - fn * t.n DESC, cutoff) AS place
+  FROM cut c JOIN totals t ON c.screener IS NOT DISTINCT FROM t.screener
+  WHERE t.p > 0 AND t.n > 0
+)
+SELECT g.screener, cutoff, CAST(tn AS BIGINT) AS tn, CAST(n - tn AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn,
+       CAST(p - fn AS BIGINT) AS tp, (p - fn) / p AS sensitivity, tn / n AS specificity
+FROM (SELECT DISTINCT screener FROM screening_scores) g
+LEFT JOIN ranked r ON g.screener IS NOT DISTINCT FROM r.screener AND place = 1
+"""
+
 OUTCOME_LABEL_INDEX_SQL = """
 WITH d AS (
   SELECT outcome,

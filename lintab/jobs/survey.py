@@ -75,7 +75,8 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw survey as CSV to a new folder and read it back with inferred types."""
     path = scratch_path(spark, "survey-csv")
     csv_io.write_csv(_raw(spark, tables_dir), path)
-    back = csv_io.read_csv(spark, path)
+    text = [f.name for f in SURVEY_RESPONSES if f.dataType.simpleString() == "string"]
+    back = csv_io.read_csv(spark, path, text_columns=text)
     return csv_io.conform(back, SURVEY_RESPONSES)
 
 
@@ -145,6 +146,16 @@ def svm_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.svm_holdout_report(_rows(spark, tables_dir))
 
 
+def odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds ratios of depression for age and four yes/no answers, with 95% intervals."""
+    return plan.odds_ratios(_raw(spark, tables_dir))
+
+
+def answer_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of each month's answers from those the saved dictionaries were fitted on."""
+    return plan.answer_drift(_raw(spark, tables_dir), _cutoff())
+
+
 def logistic_model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save model and dictionaries, reload them, score raw responses."""
     path = scratch_path(spark, "survey-logistic-saved")
@@ -194,3 +205,30 @@ _CUTOFF_SQL = "received_at < TIMESTAMPTZ '2023-01-01 00:00:00+00'"
 ENCODE_SAVED_DICTIONARY_SQL = encoded_sql(
     "survey_responses", plan.ANSWER_CODES, keep=["response_id"],
     dictionary_filter=_CUTOFF_SQL)
+
+ANSWER_DRIFT_SQL = f"""
+WITH a AS (
+  SELECT CASE WHEN NOT {_CUTOFF_SQL} THEN CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) END AS month,
+         UNNEST([{', '.join(f"'{c}'" for c in plan.ANSWER_COLUMNS)}]) AS column_name,
+         UNNEST([{', '.join(plan.ANSWER_COLUMNS)}]) AS value
+  FROM survey_responses
+), base AS (
+  SELECT column_name, value, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
+  FROM a WHERE month IS NULL AND value IS NOT NULL GROUP BY column_name, value
+), later AS (
+  SELECT month, column_name, value, count(*) / sum(count(*)) OVER (PARTITION BY month, column_name) AS share
+  FROM a WHERE month IS NOT NULL AND value IS NOT NULL GROUP BY month, column_name, value
+), months AS (
+  SELECT a.month, a.column_name, count(*) AS rows, count(*) FILTER (WHERE a.value IS NULL) AS missing,
+         count(*) FILTER (WHERE a.value IS NOT NULL AND b.value IS NULL) AS unseen
+  FROM a LEFT JOIN base b ON a.column_name = b.column_name AND a.value = b.value
+  WHERE a.month IS NOT NULL GROUP BY a.month, a.column_name
+), moved AS (
+  SELECT m.month, m.column_name, sum(abs(COALESCE(l.share, 0) - COALESCE(b.share, 0))) / 2 AS distance
+  FROM months m JOIN (SELECT DISTINCT column_name, value FROM a WHERE value IS NOT NULL) v ON m.column_name = v.column_name
+  LEFT JOIN later l ON l.month = m.month AND l.column_name = m.column_name AND l.value = v.value
+  LEFT JOIN base b ON b.column_name = m.column_name AND b.value = v.value
+  GROUP BY m.month, m.column_name
+)
+SELECT month, column_name, rows, missing, unseen, distance FROM months JOIN moved USING (month, column_name)
+"""

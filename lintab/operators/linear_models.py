@@ -171,6 +171,27 @@ def logistic_scores(df: DataFrame, weights: LinearWeights, features: str = "feat
                           F.when(F.col("probability") > F.lit(threshold), 1.0).otherwise(0.0)))
 
 
+def standard_errors(df: DataFrame, weights: LinearWeights, features: str = "features") -> list[float | None]:
+    """Standard errors of fitted logistic weights, then of the intercept.
+
+    One pass adds up the information matrix: the sum of p(1-p)xx' over the rows, x including
+    the constant 1. The errors are the roots of the diagonal of its inverse. A feature
+    without variation has none.
+    """
+    p = sigmoid(weights.margin(F.col(features)))
+    x = [F.element_at(features, i + 1) for i in range(len(weights.weights))] + [F.lit(1.0)]
+    cells = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+    sums = df.select(features, (p * (1 - p)).alias("_w")).agg(*[F.sum(F.col("_w") * x[i] * x[j]) for i, j in cells]).first()
+    information = np.zeros((len(x), len(x)))
+    for (i, j), value in zip(cells, sums):
+        information[i, j] = information[j, i] = value
+    diagonal, constant = np.diag(information), information[-1]
+    varied = [i for i in range(len(x) - 1) if diagonal[i] * diagonal[-1] - constant[i] ** 2 > 1e-12 * diagonal[i] * diagonal[-1]]
+    used = [*varied, len(x) - 1]
+    found = np.sqrt(np.diag(np.linalg.inv(information[np.ix_(used, used)])))
+    return [float(found[used.index(i)]) if i in used else None for i in range(len(x))]
+
+
 # ---------------------------------------------------------------- elastic net
 
 @dataclass(frozen=True)
@@ -218,13 +239,19 @@ def exact_elastic_net(df: DataFrame, feature_names: Sequence[str], features: str
     with training_cache(rows.select("_all")) as cached:
         stats = cached.select(Summarizer.metrics("mean", "std", "count").summary(F.col("_all")).alias("s")).first()["s"]
         corr = Correlation.corr(cached, "_all").first()[0].toArray()
-    mean, std, n = stats["mean"].toArray(), stats["std"].toArray(), stats["count"]
+    n = stats["count"]
+    deviations = stats["std"].toArray() * math.sqrt((n - 1) / n)  # of the population, not of a sample
+    return elastic_net_of_moments(feature_names, stats["mean"].toArray(), deviations, corr, reg_param, elastic_net)
+
+
+def elastic_net_of_moments(feature_names: Sequence[str], mean: np.ndarray, std: np.ndarray, corr: np.ndarray,
+                           reg_param: float, elastic_net: float) -> LinearWeights:
+    """The exact elastic net of rows known by their moments, the label being the last column."""
     varied = np.flatnonzero(std[:-1] > 0)
     weights = np.zeros(len(std) - 1)
     if std[-1] > 0 and len(varied):
-        gram, target = (n - 1) / n * corr[np.ix_(varied, varied)], (n - 1) / n * corr[varied, -1]
-        scaled = _lasso(gram + (1 - elastic_net) * reg_param / std[-1] * np.eye(len(varied)),
-                        target, elastic_net * reg_param / std[-1])
+        scaled = _lasso(corr[np.ix_(varied, varied)] + (1 - elastic_net) * reg_param / std[-1] * np.eye(len(varied)),
+                        corr[varied, -1], elastic_net * reg_param / std[-1])
         weights[varied] = scaled * std[-1] / std[varied]
     return LinearWeights(tuple(feature_names), tuple(weights.tolist()), float(mean[-1] - mean[:-1] @ weights))
 

@@ -115,6 +115,35 @@ def auc_exact(df: DataFrame, score: str, label: str,
     return _auc_from_points(ranked, group_cols)
 
 
+def best_cutoff(df: DataFrame, score: str, label: str, group_cols: Sequence[str]) -> DataFrame:
+    """The score of each group from which calling rows positive balances best.
+
+    Maximises sensitivity + specificity over the group's own scores; ties go to the lowest.
+    With P positives and N negatives, that sum is largest where ``tn * P - fn * N`` is, which
+    is compared as whole numbers. Returns cutoff, tn, fp, fn, tp, sensitivity and specificity,
+    all NULL for a group that lacks positives or negatives. A large group is ranked in slices.
+    """
+    keys = list(group_cols)
+    points = freeze(_score_points(df, score, label, keys))
+    ranked = ordered_positions(points, keys, [F.asc_nulls_first("_score")], sums=["_negative", "_positive"],
+                               position_col="_rank")
+    totals = points.groupBy(*[F.col(c).alias(f"_of_{c}") for c in keys]).agg(
+        F.sum("_positive").alias("_p"), F.sum("_negative").alias("_n"))
+    same = F.lit(True)
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    balance = whole("_before__negative") * whole("_p") - whole("_before__positive") * whole("_n")
+    usable = F.col("_score").isNotNull() & (F.col("_p") > 0) & (F.col("_n") > 0)
+    cells = F.struct(F.col("_score").alias("cutoff"), F.col("_before__negative").alias("tn"),
+                     (F.col("_n") - F.col("_before__negative")).alias("fp"), F.col("_before__positive").alias("fn"),
+                     (F.col("_p") - F.col("_before__positive")).alias("tp"))
+    best = ranked.join(totals, same).groupBy(*keys).agg(
+        F.max_by(cells, F.when(usable, F.struct(balance, -F.col("_score")))).alias("_best")).select(*keys, "_best.*")
+    return (best.withColumn("sensitivity", F.col("tp") / (F.col("tp") + F.col("fn")))
+                .withColumn("specificity", F.col("tn") / (F.col("tn") + F.col("fp"))))
+
+
 def _bin_index(df: DataFrame, value: str, thresholds: str, out: str, size: int) -> DataFrame:
     """Number of ``thresholds`` entries below ``value`` by binary search (O(log size))."""
     lo, hi, mid, step = f"{out}_lo", f"{out}_hi", f"{out}_mid", f"{out}_step"

@@ -12,9 +12,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintab.functions.columns import keyed_unit_hash
 from lintab.operators import metrics
 from lintab.operators.dictionary import encode, fit_dictionaries
 from lintab.operators.linear_models import RegressionFit, fit_elastic_net, regression_scores
+from lintab.operators.penalty_search import search_penalty
+from lintab.operators.ranking import freeze
 from lintab.operators.split import split_part
 from lintab.operators.tables import drop_incomplete
 from lintab.operators.vectors import feature_array
@@ -35,6 +38,9 @@ LABEL = "suicides_no"
 REG_PARAM = 0.05
 ELASTIC_NET = 0.99
 MAX_ITER = 200
+# Penalties that the search compares, and the folds it compares them on.
+PENALTIES = (0.05, 0.5, 5.0, 50.0)
+FOLDS = 5
 
 
 def clean_then_encode(raw: DataFrame, codes: Mapping[str, str] = CATEGORY_CODES,
@@ -119,3 +125,22 @@ def holdout_report(rows: DataFrame, max_iter: int = MAX_ITER, tol: float = 1e-6)
     counts = tagged.agg(F.count_if(F.col("_part") == "train").alias("train_rows"),
                         F.count_if(F.col("_part") == "test").alias("test_rows"))
     return counts.crossJoin(m.select("rmse", "r2"))
+
+
+def run_penalty_search(spark: SparkSession, input_path: str, model_path: str,
+                       penalties: Sequence[float] = PENALTIES, folds: int = FOLDS, seed: int = 11,
+                       overwrite: bool = False) -> DataFrame:
+    """Entry point: choose the penalty by cross-validation, fit it on all rows, save that model.
+
+    Folds are keyed by the cell's source values, so identical rows share one. Returns
+    ``(lambda, rmse, chosen)`` per penalty, the error being that of held-out rows.
+    """
+    raw = read_parquet(spark, input_path, COUNTRY_STATS)
+    encoded, dictionaries = clean_then_encode(raw, keep_sources=True)
+    fold = F.floor(keyed_unit_hash(split_key(), seed) * folds).cast("int").alias("fold")
+    rows = freeze(training_rows(encoded).select(fold, "features", "label"))
+    search = search_penalty(rows, FEATURES, penalties, elastic_net=ELASTIC_NET)
+    save_model(spark, model_path, "linear", search.weights, label=LABEL, dictionaries=dictionaries,
+               encodings=CATEGORY_CODES, overwrite=overwrite)
+    return spark.createDataFrame([(float(p), e, p == search.best) for p, e in search.errors.items()],
+                                 "lambda double, rmse double, chosen boolean")

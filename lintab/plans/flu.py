@@ -19,6 +19,7 @@ from lintab.operators import metrics
 from lintab.operators.dictionary import encode, fit_dictionaries
 from lintab.operators.linear_models import (LinearWeights, exact_elastic_net, fit_logistic, logistic_scores,
                                             regression_scores)
+from lintab.operators.ranking import freeze
 from lintab.operators.split import split_part
 from lintab.operators.tables import drop_columns
 from lintab.operators.vectors import feature_array
@@ -156,3 +157,43 @@ def case_regression_holdout(rows: DataFrame) -> DataFrame:
                         F.count_if(F.col("_part") == "test").alias("test_rows"))
     return counts.crossJoin(m.select("rmse", "r2"))
 
+
+def run_case_regression(spark: SparkSession, input_path: str, model_path: str,
+                        overwrite: bool = False) -> DataFrame:
+    """Entry point: encode, fit the case regression, save it with its dictionaries, report.
+
+    The rows are encoded once and stored for the fit and the report.
+    """
+    raw = read_parquet(spark, input_path, FLU_WEEKLY)
+    dictionaries = fit_flu_dictionaries(raw)
+    rows = freeze(encoded_rows(raw, dictionaries, case_count_label, keep=()))
+    weights = case_weights(rows)
+    save_model(spark, model_path, "linear", weights, label="infected", dictionaries=dictionaries,
+               encodings=CATEGORY_CODES, overwrite=overwrite)
+    return case_regression_report(spark, rows, weights)
+
+
+def season_report(raw: DataFrame) -> DataFrame:
+    """Cases, reporting areas and the peak week of every season, region and disease.
+
+    Of each area, week and disease only the latest revision counts. Case and surrounding
+    spaces of region and disease don't matter; reports without a case count are left out.
+    Areas are added up by week first, so a region with most of the rows is spread over tasks.
+    """
+    tidy = lambda c: F.lower(F.trim(c)).alias(c)
+    latest = (raw.where("infected >= 0").select("season", tidy("region"), tidy("disease"), "area", "week_ending", "infected",
+                                                "reported_at", "row_id")
+              .groupBy("area", "week_ending", "disease")
+              .agg(F.max_by(F.struct("season", "region", "infected"), F.struct("reported_at", "row_id")).alias("last"))
+              .select("area", "week_ending", "disease", "last.*"))
+    group = ["season", "region", "disease"]
+    weeks = latest.groupBy(*group, "week_ending").agg(F.sum("infected").alias("n"))
+    peak = F.struct("n", -F.unix_date("week_ending"))
+    areas = latest.groupBy(*group, "area").count().groupBy(*group).agg(F.count(F.lit(1)).alias("areas"))
+    found = weeks.groupBy(*group).agg(F.sum("n").alias("cases"), F.max_by("week_ending", peak).alias("peak_week"),
+                                      F.max("n").alias("peak_cases"))
+    areas = areas.withColumnsRenamed({c: f"_{c}" for c in group})
+    same = F.lit(True)
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return found.join(areas, same).select(*group, "areas", "cases", "peak_week", "peak_cases")

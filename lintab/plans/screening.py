@@ -55,6 +55,25 @@ def auc_by_instrument(scores: DataFrame) -> DataFrame:
     return metrics.auc_exact(scores, "score", "outcome", [GROUP])
 
 
+def best_cutoff_by_instrument(scores: DataFrame) -> DataFrame:
+    """The score cut-off of each instrument with the best sensitivity and specificity."""
+    return metrics.best_cutoff(scores, "score", "outcome", [GROUP])
+
+
+def accuracy_by_gender(scores: DataFrame, responses: DataFrame) -> DataFrame:
+    """Confusion cells, sensitivity and specificity per instrument and respondent's gender.
+
+    Case and surrounding spaces of the gender don't matter. Scores whose response is missing
+    or has no answer form a group of their own, with gender NULL, so the totals over gender
+    are those of :func:`confusion_by_instrument`.
+    """
+    gender = responses.groupBy("response_id").agg(F.max(F.lower(F.trim("gender"))).alias("gender"))
+    counts = metrics.confusion_counts(scores.join(gender, "response_id", "left"), "outcome", "predicted", [GROUP, "gender"])
+    return counts.select(GROUP, "gender", "total", "tn", "fp", "fn", "tp",
+                         F.try_divide("tp", F.col("tp") + F.col("fn")).alias("sensitivity"),
+                         F.try_divide("tn", F.col("tn") + F.col("fp")).alias("specificity"))
+
+
 def binned_auc_by_instrument(scores: DataFrame, max_thresholds: int = 1000) -> DataFrame:
     """ROC area per instrument from at most ``max_thresholds`` thresholds."""
     return metrics.auc_binned(scores, "score", "outcome", [GROUP], max_thresholds)

@@ -10,19 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lintab.operators import metrics
 from lintab.operators.dictionary import encode, encode_or_quarantine, fit_dictionaries
 from lintab.operators.linear_models import (LogisticFit, fit_logistic, fit_svm_sgd,
-                                            logistic_scores, svm_weights)
+                                            logistic_scores, standard_errors, svm_weights)
+from lintab.operators.ranking import freeze
 from lintab.operators.split import split_part
 from lintab.operators.tables import drop_incomplete
 from lintab.operators.vectors import feature_array
 from lintab.sources import csv as csv_io
 from lintab.sources.model_store import load_model, save_dictionaries, save_model
-from lintab.sources.raw_tables import SURVEY_RESPONSES, read_parquet
+from lintab.sources.raw_tables import SURVEY_RESPONSES, read_parquet, read_raw
 
 # Answer column -> code column, in the order the encoded table lists the codes.
 ANSWER_CODES: dict[str, str] = {
@@ -43,6 +45,12 @@ FEATURES = ["age", "indexed_gender", "indexed_course", "indexed_marital", "index
             "indexed_pan", "indexed_spec", "indexed_year", "indexed_cgpa"]
 LABEL = "indexed_depr"
 ENCODED_COLUMNS = ["response_id", "age", *ANSWER_CODES.values()]
+ENCODED_TABLE = T.StructType([T.StructField("response_id", T.LongType()), T.StructField("age", T.IntegerType()),
+                              *[T.StructField(c, T.DoubleType()) for c in ANSWER_CODES.values()]])
+# Answers of Yes or No whose odds are compared, beside age.
+YES_NO_FEATURES = ["marital", "anxiety", "panic_attack", "sought_specialist"]
+# Standard errors on either side of a weight that cover it with 95% probability.
+NORMAL_95 = 1.959964
 # Answers a scoring job needs: every feature's source (depression is the label).
 FEATURE_SOURCES = {k: v for k, v in ANSWER_CODES.items() if k != "depression"}
 
@@ -80,12 +88,12 @@ def keyed_parts(rows: DataFrame, key: str = "response_id", seed: int = 11,
 def run_encode_then_clean(spark: SparkSession, input_path: str, output_path: str,
                           dictionaries_path: str | None = None,
                           codes: Mapping[str, str] = ANSWER_CODES,
-                          overwrite: bool = False) -> DataFrame:
-    """Entry point: raw Parquet in, encoded CSV folder out, dictionaries saved.
+                          overwrite: bool = False, input_format: str = "parquet") -> DataFrame:
+    """Entry point: raw Parquet or CSV in, encoded CSV folder out, dictionaries saved.
 
     Returns the written table read back with its declared types.
     """
-    raw = read_parquet(spark, input_path, SURVEY_RESPONSES)
+    raw = read_raw(spark, input_path, SURVEY_RESPONSES, input_format)
     encoded, dictionaries = encode_then_clean(raw, codes=codes)
     if dictionaries_path is not None:
         save_dictionaries(dictionaries, dictionaries_path, overwrite)
@@ -118,6 +126,75 @@ def run_logistic_report(spark: SparkSession, input_path: str, model_path: str,
     return metrics.classification_report(logistic_scores(rows, fit.weights))
 
 
+def run_encoded_logistic_report(spark: SparkSession, encoded_path: str, model_path: str,
+                                max_iter: int = 100, tol: float = 1e-6,
+                                overwrite: bool = False) -> DataFrame:
+    """Entry point: fit the depression model from the encoded CSV of :func:`run_encode_then_clean`.
+
+    Saves the model and returns the same report as :func:`run_logistic_report`.
+    """
+    rows = freeze(feature_rows(csv_io.read_csv(spark, encoded_path, ENCODED_TABLE)))
+    fit = fit_depression_model(rows, max_iter, tol)
+    save_model(spark, model_path, "logistic", fit.weights, fit.model, LABEL, overwrite=overwrite)
+    return metrics.classification_report(logistic_scores(rows, fit.weights))
+
+
+def odds_ratios(raw: DataFrame) -> DataFrame:
+    """Adjusted odds ratios of depression for age and each yes/no answer, with 95% intervals.
+
+    Uses rows with an age whose answers are exactly ``Yes`` or ``No``; the others may be
+    missing. A ratio above 1 says that depression is more frequent with ``Yes``, or at a
+    higher age, among respondents alike in the other answers.
+    """
+    answers = ["depression", *YES_NO_FEATURES]
+    used = F.col("age").isNotNull()
+    for c in answers:
+        used = used & F.col(c).isin("Yes", "No")
+    yes = lambda c: (F.col(c) == "Yes").cast("double")
+    rows = freeze(raw.where(used).select(
+        F.array(F.col("age").cast("double"), *map(yes, YES_NO_FEATURES)).alias("features"), yes("depression").alias("label")))
+    names = ["age", *YES_NO_FEATURES]
+    weights = fit_logistic(rows, names).weights
+    found = zip([*names, "intercept"], [*weights.weights, weights.intercept], standard_errors(rows, weights))
+    terms = raw.sparkSession.createDataFrame(list(found), "term string, weight double, standard_error double")
+    reach = NORMAL_95 * F.col("standard_error")
+    return terms.select("*", F.exp("weight").alias("odds_ratio"), F.exp(F.col("weight") - reach).alias("lower"),
+                        F.exp(F.col("weight") + reach).alias("upper"))
+
+
+def answer_drift(raw: DataFrame, cutoff: Column, columns: Sequence[str] = ANSWER_COLUMNS) -> DataFrame:
+    """How far each month's answers have moved from those received before ``cutoff``.
+
+    Per UTC month from the cut-off on and answer column: rows, missing and unseen answers,
+    and the total variation distance between the month's answers and the earlier ones: 0 for
+    equal shares of every value, 1 for no value in common. The shares' differences are added
+    as whole numbers. Earlier answers that the month lacks count too: they are what its own
+    values leave over.
+    """
+    utc = F.to_utc_timestamp("received_at", F.current_timezone())
+    month = F.when(F.col("received_at") >= cutoff, F.trunc(utc.cast("date"), "month"))
+    counts = freeze(raw.where("received_at IS NOT NULL").select(month.alias("month"), *columns)
+                    .unpivot("month", list(columns), "column_name", "value")
+                    .groupBy("month", "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    before = counts.where("month IS NULL AND value IS NOT NULL").select("column_name", "value", F.col("n").alias("before"))
+    all_before = before.groupBy("column_name").agg(F.sum("before").alias("all_before"))
+    later = counts.where("month IS NOT NULL")
+    answered = later.groupBy("month", "column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("answered"))
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    apart = F.abs(whole("n") * whole("all_before") - F.coalesce(whole("before"), F.lit(0)) * whole("answered"))
+    # One row per column and one per month and column: small at any size of the table.
+    per = (later.join(F.broadcast(answered), ["month", "column_name"]).join(F.broadcast(all_before), "column_name", "left")
+           .join(before, ["column_name", "value"], "left").groupBy("month", "column_name", "answered", "all_before")
+           .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing"),
+                F.sum(F.when(F.col("value").isNotNull() & F.col("before").isNull(), F.col("n")).otherwise(0)).alias("unseen"),
+                F.sum(F.when(F.col("value").isNotNull(), apart)).alias("apart"), F.coalesce(F.sum("before"), F.lit(0)).alias("shared")))
+    left_over = (F.col("all_before") - F.col("shared")).cast("decimal(19,0)") * whole("answered")
+    both = F.lit(2.0) * F.col("answered") * F.col("all_before")
+    return per.select("month", "column_name", "rows", "missing", "unseen",
+                      F.try_divide((F.col("apart") + left_over).cast("double"), both).alias("distance"))
+
+
 def holdout_report(rows: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
     """Fit on the keyed 60%, report counts, ratios and exact ROC area on the 40%."""
     train, test = keyed_parts(rows)

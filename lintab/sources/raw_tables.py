@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lintab.operators.tables import spread
+from lintab.sources.csv import read_csv
 
 S, I, L, D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 
@@ -77,3 +78,12 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
     return spread(df) if spread_out else df
+
+
+def read_raw(spark: SparkSession, path: str, schema: T.StructType, input_format: str = "parquet") -> DataFrame:
+    """Read a raw table of known columns from Parquet or from a CSV folder with a header."""
+    if input_format == "csv":
+        return read_csv(spark, path, schema)
+    if input_format != "parquet":
+        raise ValueError(f"unknown input format {input_format!r}; use 'parquet' or 'csv'")
+    return read_parquet(spark, path, schema)

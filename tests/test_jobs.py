@@ -37,6 +37,10 @@ WITH_SQL = [
     (country.csv_export, country.CSV_EXPORT_SQL),
     (flu.select_features, flu.SELECT_FEATURES_SQL),
     (flu.drop_columns_any_case, flu.DROP_COLUMNS_ANY_CASE_SQL),
+    (screening.best_cutoff, screening.BEST_CUTOFF_SQL),
+    (screening.accuracy_by_gender, screening.ACCURACY_BY_GENDER_SQL),
+    (survey.answer_drift, survey.ANSWER_DRIFT_SQL),
+    (flu.season_report, flu.SEASON_REPORT_SQL),
     (flu.drop_incomplete_rows, flu.DROP_INCOMPLETE_SQL),
     (flu.dictionaries, flu.DICTIONARIES_SQL),
     (flu.feature_vectors, flu.FEATURE_VECTORS_SQL),

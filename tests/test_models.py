@@ -103,7 +103,7 @@ def test_exact_elastic_net_meets_the_optimality_conditions(spark):
     y = x[:, 0] + 0.05 * x[:, 1] + rng.normal(size=400)
     df = spark.createDataFrame([(r.tolist(), float(v)) for r, v in zip(x, y)], "features array<double>, label double")
     found = exact_elastic_net(df, list("abcde"), reg_param=0.1, elastic_net=0.9)
-    w, sx, sy = np.array(found.weights), x.std(0, ddof=1), y.std(ddof=1)
+    w, sx, sy = np.array(found.weights), x.std(0), y.std()
     rest = y - x @ w - found.intercept
     slope = x[:, :4].T @ (rest - rest.mean()) / 400 / sx[:4] - 0.1 * 0.1 / sy * (w * sx)[:4]
     assert abs(rest.mean()) < 1e-9 and w[4] == 0
