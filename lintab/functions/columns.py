@@ -43,6 +43,14 @@ def complete(df: DataFrame, columns: Sequence[str] | None = None,
     return cond
 
 
+def complete_codes(columns: Sequence[str]) -> Column:
+    """True where none of ``columns`` is NULL."""
+    cond = F.lit(True)
+    for name in columns:
+        cond = cond & F.col(name).isNotNull()
+    return cond
+
+
 def is_valid_double(col: Column) -> Column:
     """Non-NULL and not NaN."""
     return col.isNotNull() & ~F.isnan(col)

@@ -103,6 +103,12 @@ def regression_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return plan.holdout_report(_rows(spark, tables_dir, keep_sources=True), tol=EXACT_TOL)
 
 
+def regression_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regression of deaths fitted on years up to 2005, judged on them and on all later years."""
+    raw = _raw(spark, tables_dir)
+    return plan.evaluation_report(raw.where("year <= 2005"), scratch_path(spark, "country-forecast"), raw.where("year > 2005"))
+
+
 def penalty_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out error of four penalties by five-fold cross-validation; the best model saved."""
     return plan.run_penalty_search(spark, table_path(tables_dir, "country_stats"),

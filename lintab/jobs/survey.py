@@ -146,6 +146,12 @@ def svm_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.svm_holdout_report(_rows(spark, tables_dir))
 
 
+def logistic_evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depression model fitted on responses before 2023, judged on them and on all later ones."""
+    raw, early = _raw(spark, tables_dir), F.col("received_at") < _cutoff()
+    return plan.evaluation_report(raw.where(early), scratch_path(spark, "survey-evaluated"), raw.where(~early))
+
+
 def odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Odds ratios of depression for age and four yes/no answers, with 95% intervals."""
     return plan.odds_ratios(_raw(spark, tables_dir))

@@ -12,11 +12,11 @@ make distinct values.
   The counts are materialised like any fitted model.
 * Codes come from :func:`lintab.operators.ranking.ordered_positions`, so a
   column with very many distinct values is ranked across many tasks.
-* Encoding joins each column with its dictionary.  A dictionary whose
-  size has been counted below ``BROADCAST_DICTIONARY_LIMIT`` entries is
-  broadcast (one stage, no shuffle of the data); a larger one is joined by
-  shuffle, where adaptive execution splits partitions skewed by a hot
-  value.
+* Encoding joins each column with its dictionary.  Dictionaries that are
+  counted to fit into ``BROADCAST_DICTIONARY_BYTES`` together, smallest
+  first, are broadcast (one stage, no shuffle of the data); the others are
+  joined by shuffle, where adaptive execution splits partitions skewed by
+  a hot value.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 
 from lintab.operators.ranking import freeze, ordered_positions
 
-BROADCAST_DICTIONARY_LIMIT = 2_000_000
+BROADCAST_DICTIONARY_BYTES = 256 << 20
+ENTRY_BYTES = 64  # of a broadcast entry beside its text
 
 DICTIONARY_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType(), False),
@@ -64,8 +65,9 @@ def fit_dictionaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
-    """Entries per column (one small aggregate row per column)."""
-    return {r["column_name"]: r["count"] for r in dictionary.groupBy("column_name").count().collect()}
+    """Bytes that each column's dictionary takes when broadcast."""
+    sizes = dictionary.groupBy("column_name").agg(F.sum(F.octet_length("value") + ENTRY_BYTES).alias("bytes"))
+    return {r["column_name"]: r["bytes"] for r in sizes.collect()}
 
 
 def encode(df: DataFrame, dictionary: DataFrame, outputs: Mapping[str, str],
@@ -75,12 +77,17 @@ def encode(df: DataFrame, dictionary: DataFrame, outputs: Mapping[str, str],
     Columns are appended in the order of ``outputs``; the sources stay.
     """
     sizes = dict(sizes) if sizes is not None else dictionary_sizes(dictionary)
+    sent, total = set(), 0
+    for src in sorted(outputs, key=lambda c: sizes.get(c, 0)):
+        total += sizes.get(src, 0)
+        if total <= BROADCAST_DICTIONARY_BYTES:
+            sent.add(src)
     out = df
     for i, (src, dst) in enumerate(outputs.items()):
         key = f"__dict_value_{i}"
         entries = (dictionary.where(F.col("column_name") == F.lit(src))
                    .select(F.col("value").alias(key), F.col("code").alias(dst)))
-        if sizes.get(src, 0) <= BROADCAST_DICTIONARY_LIMIT:
+        if src in sent:
             entries = F.broadcast(entries)
         out = (out.join(entries, F.col(f"`{src}`").cast("string") == F.col(key), "left")
                .drop(key))

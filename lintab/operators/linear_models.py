@@ -13,7 +13,7 @@
   ``eta = step/sqrt(t)``, stopping once the step is small).  Rows cross
   into Python once, to become labelled points; the steps run in the JVM
   on a cached copy.
-* Linear SVM to convergence of its objective: ``pyspark.ml`` ``LinearSVC``.
+* Linear SVM at the minimum of its objective: :mod:`lintab.operators.dual_svm`.
 
 Fitted weights are small (one value per feature), so scoring puts them in
 the plan as literals and computes margins with SQL higher-order functions;
@@ -30,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -348,20 +348,6 @@ def svm_weights(model, feature_names: Sequence[str] | None = None) -> LinearWeig
     return LinearWeights(names, w, float(model.intercept))
 
 
-def fit_svm_converged(df: DataFrame, label: str = "label", features: str = "features",
-                      reg_param: float = 0.01, max_iter: int = 2000, tol: float = 1e-9):
-    """``LinearSVC`` without intercept or scaling: minimises
-    ``reg_param/2 * |w|^2 + mean(max(0, 1 - y w.x))`` to convergence.
-
-    ``features`` must be an MLlib vector column (sparse stays sparse).
-    """
-    est = LinearSVC(featuresCol=features, labelCol=label, regParam=reg_param, maxIter=max_iter,
-                    tol=tol, fitIntercept=False, standardization=False)
-    with training_cache(df.select(F.col(features),
-                                  F.col(label).cast("double").alias(label))) as rows:
-        return est.fit(rows)
-
-
 def hinge_objective(df: DataFrame, margin: Column, label: str, weights: Sequence[float],
                     reg_param: float = 0.01) -> float:
     """``reg_param/2 * |w|^2 + mean(max(0, 1 - y * margin))`` with ``y = 2*label - 1``."""

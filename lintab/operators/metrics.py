@@ -203,14 +203,14 @@ def auc_binned(df: DataFrame, score: str, label: str, group_cols: Sequence[str],
 
 
 def regression_metrics(scored: DataFrame, label: str = "label",
-                       prediction: str = "prediction") -> DataFrame:
-    """One row: rows, rmse and r2 (NULL when all labels are equal), in one scan."""
+                       prediction: str = "prediction", group_cols: Sequence[str] = ()) -> DataFrame:
+    """One row per group: rows, rmse and r2 (NULL when all labels are equal), in one scan."""
     r = F.col(label).cast("double") - F.col(prediction)
-    stats = scored.agg(F.count(F.lit(1)).alias("rows"),
-                       F.sum(r * r).alias("_sse"),
-                       F.var_pop(F.col(label).cast("double")).alias("_var"))
+    stats = scored.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(r * r).alias("_sse"),
+        F.var_pop(F.col(label).cast("double")).alias("_var"))
     sst = F.col("_var") * F.col("rows")
     return stats.select(
-        F.col("rows"),
+        *group_cols, F.col("rows"),
         F.sqrt(F.try_divide(F.col("_sse"), F.col("rows").cast("double"))).alias("rmse"),
         F.when(sst > 0, F.lit(1.0) - F.col("_sse") / sst).alias("r2"))

@@ -8,14 +8,15 @@ Identical repeated rows are kept and count each time.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintab.functions.columns import keyed_unit_hash
+from lintab.functions.columns import complete_codes, keyed_unit_hash
 from lintab.operators import metrics
 from lintab.operators.dictionary import encode, fit_dictionaries
-from lintab.operators.linear_models import RegressionFit, fit_elastic_net, regression_scores
+from lintab.operators.linear_models import RegressionFit, exact_elastic_net, fit_elastic_net, regression_scores
 from lintab.operators.penalty_search import search_penalty
 from lintab.operators.ranking import freeze
 from lintab.operators.split import split_part
@@ -23,7 +24,7 @@ from lintab.operators.tables import drop_incomplete
 from lintab.operators.vectors import feature_array
 from lintab.sources import csv as csv_io
 from lintab.sources.model_store import save_dictionaries, save_model
-from lintab.sources.raw_tables import COUNTRY_STATS, read_parquet
+from lintab.sources.raw_tables import COUNTRY_STATS, read_parquet, read_raw
 
 # Category column -> code column.
 CATEGORY_CODES: dict[str, str] = {
@@ -102,13 +103,49 @@ def run_regression_report(spark: SparkSession, input_path: str, model_path: str,
     """Entry point: clean, encode, fit, report on the training rows, save the model."""
     raw = read_parquet(spark, input_path, COUNTRY_STATS)
     encoded, dictionaries = clean_then_encode(raw)
-    rows = training_rows(encoded, features, label)
+    rows = freeze(training_rows(encoded, features, label))  # encoded once for the fit and the report
     fit = fit_deaths_model(rows, features, max_iter, tol)
     save_model(spark, model_path, "linear", fit.weights, fit.model, label,
                dictionaries=dictionaries, encodings=CATEGORY_CODES, overwrite=overwrite)
     return regression_report(spark, rows, fit)
 
 
+def evaluation_report(training: DataFrame, model_path: str, evaluation: DataFrame | None = None,
+                      overwrite: bool = False) -> DataFrame:
+    """Fit on raw ``training`` rows; report on them and on a separate ``evaluation`` table.
+
+    Dictionaries and the exact elastic net come from the complete training rows alone and are
+    saved. Complete rows whose country or age has no code are counted as set aside. One row
+    per table given: part, rows, set_aside, rmse and r2 of the scored rows.
+    """
+    spark = training.sparkSession
+    clean = drop_incomplete(training)
+    dictionaries = fit_dictionaries(clean, list(CATEGORY_CODES))
+    tables = {"training": clean} | ({} if evaluation is None else {"evaluation": drop_incomplete(evaluation)})
+    parts = [encode(table, dictionaries, CATEGORY_CODES).select(
+        F.lit(name).alias("part"), F.when(complete_codes(FEATURES), feature_array(FEATURES)).alias("features"),
+        F.col(LABEL).cast("double").alias("label")) for name, table in tables.items()]
+    rows = freeze(reduce(DataFrame.unionByName, parts))
+    usable = rows.where("features IS NOT NULL")
+    weights = exact_elastic_net(usable.where("part = 'training'"), FEATURES, reg_param=REG_PARAM, elastic_net=ELASTIC_NET)
+    save_model(spark, model_path, "linear", weights, label=LABEL, dictionaries=dictionaries,
+               encodings=CATEGORY_CODES, overwrite=overwrite)
+    counts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("features").isNull()).alias("set_aside"))
+    errors = metrics.regression_metrics(regression_scores(usable, weights), group_cols=["part"]).drop("rows")
+    names = spark.createDataFrame([(name,) for name in tables], "part string")
+    return (names.join(counts, "part", "left").join(errors, "part", "left").fillna(0, ["rows", "set_aside"])
+            .select("part", "rows", "set_aside", "rmse", "r2"))
+
+
+def run_evaluation_report(spark: SparkSession, training_path: str, model_path: str,
+                          evaluation_path: str | None = None, input_format: str = "parquet",
+                          overwrite: bool = False) -> DataFrame:
+    """Entry point: :func:`evaluation_report` of raw tables stored as Parquet or CSV."""
+    read = lambda path: read_raw(spark, path, COUNTRY_STATS, input_format)
+    return evaluation_report(read(training_path), model_path,
+                             None if evaluation_path is None else read(evaluation_path), overwrite)
+
+
 def split_key() -> F.Column:
     """Text of the source values that identifies a cell: country|year|sex|age."""
     return F.concat_ws("|", F.col("country"), F.col("year").cast("string"), F.col("sex"),

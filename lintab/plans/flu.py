@@ -75,7 +75,12 @@ def encoded_rows(raw: DataFrame, dictionaries: DataFrame,
     Returns ``keep`` columns, ``features`` (array<double>, order of
     ``FEATURES``) and ``label``.  Rows with a NULL or NaN feature are dropped.
     """
-    encoded = encode(raw, dictionaries, CATEGORY_CODES)
+    return complete_rows(encode(raw, dictionaries, CATEGORY_CODES), label, keep)
+
+
+def complete_rows(encoded: DataFrame, label: Callable[[DataFrame], Column] | None = outbreak_label,
+                  keep: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The rows of :func:`encoded_rows` from a table that is already encoded."""
     needed = [*FEATURES, "infected"] if label is not None else FEATURES
     kept = encoded.where(complete(encoded, needed, nan_is_missing=True))
     cols = [*keep, feature_array(FEATURES).alias("features")]
@@ -94,12 +99,6 @@ def fit_outbreak_model(rows: DataFrame, max_iter: int = 100, tol: float = 1e-6):
     return fit_logistic(rows, FEATURES, "features", "label", max_iter=max_iter, tol=tol)
 
 
-def prune_and_encode(raw: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """The table without the unused and source columns, codes appended."""
-    return drop_columns(encode(raw, dictionaries, CATEGORY_CODES),
-                        [*UNUSED_COLUMNS, *SOURCE_COLUMNS])
-
-
 def run_prune_encode_classify(spark: SparkSession, input_path: str, output_path: str,
                               model_path: str,
                               label: Callable[[DataFrame], Column] = outbreak_label,
@@ -112,8 +111,10 @@ def run_prune_encode_classify(spark: SparkSession, input_path: str, output_path:
     """
     raw = read_parquet(spark, input_path, FLU_WEEKLY)
     dictionaries = fit_flu_dictionaries(raw)
-    csv_io.write_csv(prune_and_encode(raw, dictionaries), output_path, overwrite)
-    rows = encoded_rows(raw, dictionaries, label)
+    unused = [c for c in UNUSED_COLUMNS if c != "ROW_ID"]
+    encoded = freeze(drop_columns(encode(raw, dictionaries, CATEGORY_CODES), [*unused, *SOURCE_COLUMNS]))
+    csv_io.write_csv(encoded.drop("row_id"), output_path, overwrite)
+    rows = complete_rows(encoded, label)
     fit = fit_outbreak_model(rows, max_iter, tol)
     save_model(spark, model_path, "logistic", fit.weights, fit.model, "infected",
                dictionaries=dictionaries, encodings=CATEGORY_CODES, overwrite=overwrite)

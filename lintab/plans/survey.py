@@ -9,11 +9,13 @@ cleaning can give other codes, and downstream models depend on them.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lintab.functions.columns import complete_codes
 from lintab.operators import metrics
 from lintab.operators.dictionary import encode, encode_or_quarantine, fit_dictionaries
 from lintab.operators.linear_models import (LogisticFit, fit_logistic, fit_svm_sgd,
@@ -118,7 +120,7 @@ def run_logistic_report(spark: SparkSession, input_path: str, model_path: str,
     """
     raw = read_parquet(spark, input_path, SURVEY_RESPONSES)
     encoded, dictionaries = encode_then_clean(raw)
-    rows = feature_rows(encoded, features, label)
+    rows = freeze(feature_rows(encoded, features, label))  # encoded once for the fit and the report
     fit = fit_depression_model(rows, max_iter, tol, features)
     save_model(spark, model_path, "logistic", fit.weights, fit.model, label,
                dictionaries=dictionaries, overwrite=overwrite,
@@ -139,6 +141,37 @@ def run_encoded_logistic_report(spark: SparkSession, encoded_path: str, model_pa
     return metrics.classification_report(logistic_scores(rows, fit.weights))
 
 
+def evaluation_report(training: DataFrame, model_path: str, evaluation: DataFrame | None = None,
+                      max_iter: int = 100, tol: float = 1e-6, overwrite: bool = False) -> DataFrame:
+    """Fit on raw ``training`` responses; report on them and on a separate ``evaluation`` table.
+
+    Dictionaries and model come from the training table alone and are saved. Responses that
+    lack the age or an answer, or hold an answer without a code, are counted as set aside.
+    One row per table given: part, rows, set_aside, the confusion counts and ratios of the
+    scored responses, and the exact ROC area of their margins.
+    """
+    spark = training.sparkSession
+    dictionaries = fit_dictionaries(training, list(ANSWER_CODES))
+    tables = {"training": training} | ({} if evaluation is None else {"evaluation": evaluation})
+    ready = complete_codes(["age", *ANSWER_CODES.values()])
+    parts = [encode(table, dictionaries, ANSWER_CODES).select(
+        F.lit(name).alias("part"), F.when(ready, feature_array(FEATURES)).alias("features"),
+        F.col(LABEL).cast("double").alias("label")) for name, table in tables.items()]
+    rows = freeze(reduce(DataFrame.unionByName, parts))
+    usable = rows.where("features IS NOT NULL")
+    fit = fit_depression_model(usable.where("part = 'training'"), max_iter, tol)
+    save_model(spark, model_path, "logistic", fit.weights, fit.model, LABEL, dictionaries=dictionaries,
+               encodings=FEATURE_SOURCES, overwrite=overwrite)
+    scored = logistic_scores(usable, fit.weights)
+    counts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("features").isNull()).alias("set_aside"))
+    cells = metrics.confusion_counts(scored, "label", "prediction", ["part"])
+    areas = metrics.auc_exact(scored, "margin", "label", ["part"]).select("part", "auc")
+    names = spark.createDataFrame([(name,) for name in tables], "part string")
+    numbers = ["rows", "set_aside", "total", "correct", "wrong", "tn", "fp", "fn", "tp"]
+    report = names.join(counts, "part", "left").join(cells, "part", "left").join(areas, "part", "left").fillna(0, numbers)
+    return metrics.with_ratios(report).select("part", *numbers, "ratio_correct", "ratio_wrong", "auc")
+
+
 def odds_ratios(raw: DataFrame) -> DataFrame:
     """Adjusted odds ratios of depression for age and each yes/no answer, with 95% intervals.
 

@@ -129,15 +129,6 @@ def test_libsvm_holdout_and_reload_agree(spark, sf001):
     assert math.isclose(auc_exact(scores, "score", "label").first().auc, report.auc)
 
 
-def test_converged_svm_reaches_lower_objective(spark, sf001, scratch):
-    from lintab.plans import libsvm as plan
-    lines = libsvm._lines(spark, sf001)
-    _, converged = plan.svm_converged(spark, lines, scratch)
-    run = plan.svm_holdout(lines)
-    stepped = plan.metrics_hinge(run.train, run.weights, 0.01)
-    assert converged <= stepped
-
-
 def _plan(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
