@@ -14,7 +14,7 @@ bound are verified on the n-grams themselves. No link is lost and no group is en
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -73,27 +73,43 @@ def point(grams: np.ndarray) -> np.ndarray:
     return np.bincount((grams >> np.uint64(20)) % np.uint64(COORDINATES), minlength=COORDINATES).astype(np.int32)
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose similarity is at least ``percent``."""
+def _only(table: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``column`` is one of the distinct ``ids``; few of these are sent to every task."""
+    ids = frozen(ids.distinct())
+    return table.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, column, "left_semi")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, value: str, similar: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The pairs (a, b) of set ids whose values pass ``similar``. Only sets in pairs are moved."""
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
-            good = []
-            for x, y in zip(rows["x"], rows["y"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                least = percent * (len(x) + len(y)) / (100 + percent) - 1e-6  # of shared n-grams
-                ok = min(len(x), len(y)) >= least and np.minimum(point(x), point(y)).sum() >= least
-                if ok:
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    ok = 100 * both >= percent * (len(x) + len(y) - both)
-                good.append(ok)
-            yield rows.loc[np.array(good, bool), ["a", "b"]]
-
-    first = grams.select(F.col("set_id").alias("a"), F.col("grams").alias("x"))
-    second = grams.select(F.col("set_id").alias("b"), F.col("grams").alias("y"))
+            yield rows.loc[np.array([similar(x, y) for x, y in zip(rows["x"], rows["y"])], bool), ["a", "b"]]
+
+    first, second = (_only(sets.select("set_id", value), "set_id", pairs.select(F.col(side).alias("set_id")))
+                     .select(F.col("set_id").alias(side), F.col(value).alias(name)) for side, name in (("a", "x"), ("b", "y")))
     return pairs.join(second, "b").join(first, "a").mapInPandas(check, "a long, b long")
 
 
+def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose similarity is at least ``percent``.
+
+    The counts, which are smaller, bound the shared n-grams first; whole sets are compared
+    for the pairs that may still be similar.
+    """
+
+    def bound(x: bytes, y: bytes) -> bool:
+        x, y = np.frombuffer(x, np.int32), np.frombuffer(y, np.int32)
+        return np.minimum(x, y).sum() >= percent * (x.sum() + y.sum()) / (100 + percent) - 1e-6
+
+    def exact(x: bytes, y: bytes) -> bool:
+        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= percent * (len(x) + len(y) - both)
+
+    return _compared(frozen(_compared(pairs, grams, "point", bound)), grams, "grams", exact)
+
+
 def _searched(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs of one group but different components that pass the bound, found in R-trees.
 
@@ -188,7 +204,13 @@ def similar_components(docs: DataFrame, n: int = 3, percent: int = 90, keep: tup
     def signature():
         def of(text: bytes) -> tuple:
             grams = ngram_set(text, n)
-            return len(grams), set_id(grams), block_keys(grams, percent)
+            return len(grams), set_id(grams)
+        return of
+
+    def blocks():
+        def of(text: bytes) -> tuple:
+            grams = ngram_set(text, n)
+            return set_id(grams), block_keys(grams, percent) if len(grams) else np.empty(0, np.int64)
         return of
 
     def contents():
@@ -197,23 +219,29 @@ def similar_components(docs: DataFrame, n: int = 3, percent: int = 90, keep: tup
             return set_id(grams), grams.tobytes(), point(grams).tobytes()
         return of
 
-    rows = map_texts(docs, ["doc_id", *keep], {"n_ngrams": "long", "set_id": "long", "keys": "array<long>"}, signature).checkpoint()
-    sets = rows.where("n_ngrams > 0").groupBy("set_id").agg(F.min("doc_id").alias("low"), F.first("keys").alias("keys"))
+    rows = map_texts(docs, ["doc_id", *keep], {"n_ngrams": "long", "set_id": "long"}, signature).checkpoint()
+    sets = frozen(rows.where("n_ngrams > 0").groupBy("set_id").agg(F.min("doc_id").alias("low")))
+
+    def holders(chosen: DataFrame) -> DataFrame:
+        """A text of each chosen set; some sets twice where doc_ids are repeated or NULL."""
+        texts = docs.select("doc_id", "text")
+        return _only(texts, "doc_id", chosen.select(F.col("low").alias("doc_id"))).union(texts.where("doc_id IS NULL"))
 
     # Blocks that different sets agree on. Blocks with the same members make one group.
+    # Keys are many and most occur once, so they are made anew from the texts, not stored.
     group = Window.partitionBy("block")
-    members = (sets.select("set_id", F.explode("keys").alias("block"))
-               .withColumns({"n": F.count("*").over(group), "mark": F.bit_xor(F.xxhash64("set_id")).over(group)})
-               .where("n > 1").select(F.xxhash64("n", "mark").alias("key"), "set_id", "n").distinct().checkpoint())
-
-    involved = members.select("set_id").distinct()
-    chosen = frozen(sets.join(involved, "set_id").select(F.col("low").alias("doc_id")).distinct())
-    if chosen.count() <= MOST_SENT:
-        chosen = F.broadcast(chosen)
-    texts = docs.select("doc_id", "text")
-    texts = texts.join(chosen, "doc_id", "left_semi").union(texts.where("doc_id IS NULL"))
-    grams = (map_texts(texts, [], {"set_id": "long", "grams": "binary", "point": "binary"}, contents)
-             .join(involved, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint())
+    over = {"n": F.count("*"), "mark": F.bit_xor(F.xxhash64("set_id")), "least": F.min("set_id"), "most": F.max("set_id")}
+    members = (map_texts(holders(sets), [], {"set_id": "long", "keys": "array<long>"}, blocks)
+               .select("set_id", F.explode("keys").alias("block"))
+               .withColumns({name: value.over(group) for name, value in over.items()})
+               .where("least < most").select(F.xxhash64("n", "mark", "least", "most").alias("key"), "set_id", "n")
+               .distinct().checkpoint())
+
+    involved = frozen(members.select("set_id").distinct())
+    grams = _only(map_texts(holders(sets.join(involved, "set_id")), [], {"set_id": "long", "grams": "binary", "point": "binary"},
+                            contents), "set_id", involved).checkpoint()
+    if grams.count() > involved.count():
+        grams = grams.dropDuplicates(["set_id"]).checkpoint()
 
     found = connected_components(_links(members, grams, percent))
     grouped = (sets.select("set_id", "low").join(found, F.col("set_id") == F.col("node"), "left")
