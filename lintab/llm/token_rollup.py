@@ -10,6 +10,7 @@ says how many rows it has, and the first complete one counts.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +63,13 @@ def commit(path: str, batch: str, changes: DataFrame) -> None:
     ensure_checkpoint_dir(changes.sparkSession)
     delta = changes.groupBy(*KEYS).agg(
         F.sum("sign").alias("n_docs"),
-        F.sum(F.col("sign") * F.coalesce("n_tokens", F.lit(0))).alias("n_tokens")).checkpoint()
-    (delta.withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex), "rows": F.lit(delta.count())})
+        F.sum(F.col("sign") * F.coalesce("n_tokens", F.lit(0))).alias("n_tokens"))
+    # A row of zeros without keys stands for the batch itself, which may hold no other.
+    kind = {f.name: f.dataType for f in delta.schema}
+    zeros = changes.sparkSession.range(1).select(*[F.lit(None if c in KEYS else 0).cast(kind[c]).alias(c) for c in kind])
+    delta = delta.unionByName(zeros).checkpoint()
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"  # earlier attempts sort first
+    (delta.withColumns({"batch": F.lit(batch), "attempt": F.lit(attempt), "rows": F.lit(delta.count())})
      .write.mode("append").parquet(path))
 
 

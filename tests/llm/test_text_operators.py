@@ -241,6 +241,10 @@ def test_rollup_counts_each_batch_once(spark, scratch):
     token_rollup.commit(path, "second", token_rollup.revised(one, one.withColumn("n_tokens", F.lit(50).cast("long"))))
     token_rollup.commit(path, "third", token_rollup.deleted(counts.where("doc_id = 3")))
     assert [tuple(r) for r in token_rollup.totals(spark, path).collect()] == [("a", "en", "t", 2, 57)]
+    token_rollup.commit(path, "empty", token_rollup.inserted(counts.limit(0)))
+    for _ in range(5):  # sent again with a row, the batch stays what it was
+        token_rollup.commit(path, "empty", token_rollup.inserted(one))
+    assert [tuple(r) for r in token_rollup.totals(spark, path).collect()] == [("a", "en", "t", 2, 57)]
 
 
 def test_classifiers_on_held_out_documents(spark, sf001):
