@@ -89,6 +89,15 @@ def test_search_finds_the_pairs_that_hubs_leave(spark):
     assert [tuple(r) for r in ngram_join._searched(members, points, 90).collect()] == [(0, 1)]
 
 
+def test_components_in_one_task_equal_those_in_rounds(spark):
+    rng = random.Random(4)
+    links = [(rng.randrange(-90, 90), rng.randrange(-90, 90)) for _ in range(70)] + [(3, 3), (None, 5), (7, 8), (7, 8), (8, 7)]
+    table = spark.createDataFrame(links, "a long, b long")
+    once, rounds = (sorted(map(tuple, connected_components(table, most).collect())) for most in (1_000, 0))
+    assert once == rounds and len(once) > 50
+    assert connected_components(table.where("a > 1000")).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
