@@ -4,8 +4,8 @@ A gear hash rolls over the text. A word boundary becomes a chunk boundary where
 the smallest among the neighbouring boundaries, so cuts depend on some words around them
 only: text inserted elsewhere moves the chunks but does not change them. Equal minima are all
 cuts, so a line repeated over and over falls into equal chunks. Chunks are
-deduplicated by digest, the first occurrence in order of document and position counting as
-the original. Consecutive repeated chunks make a passage.
+deduplicated by digest in runs of some words, the first occurrence in order of document and
+position counting as the original. Repeated runs that overlap make a passage.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ REACH = 3  # boundaries on either side whose hashes a cut may equal but not exce
 #: Words of repeated chunks that make a passage. Passages lose some 16 words to the chunks
 #: at their ends that also hold text outside, so this finds those of 50 words and more.
 MIN_WORDS = 25
+COMMON, PARTS = 10_000, 64  # most stretches that count as common, and the parts that each is dealt to
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 
@@ -60,38 +61,61 @@ def cut(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, np.append(begins[1:], len(text)), np.diff(np.append(first, len(starts)))
 
 
+def stretches(text: bytes, min_words: int) -> tuple[np.ndarray, ...]:
+    """From every chunk on, the shortest run of whole chunks with ``min_words`` words or more.
+
+    Returns digest, number of words before it, start and length in bytes, and words.
+    """
+    begins, ends, words = cut(text)
+    total = np.append(0, np.cumsum(words))
+    last = np.searchsorted(total, total[:-1] + min_words)  # chunk after the run; beyond the text if words run out
+    place = np.flatnonzero(last < len(total))
+    last = last[place]
+    chunks = np.array([xxhash.xxh3_64_intdigest(b" ".join(text[a:b].split())) for a, b in zip(begins.tolist(), ends.tolist())],
+                      np.uint64).tobytes()
+    digests = [xxhash.xxh3_64_intdigest(chunks[8 * a:8 * b]) - (1 << 63) for a, b in zip(place.tolist(), last.tolist())]
+    start = begins[place]
+    return np.array(digests, np.int64), total[place], start, ends[last - 1] - start, total[last] - total[place]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Passages of each document that occur earlier, in another document or in the same.
 
     Columns: doc_id, start and length in bytes of UTF-8, n_words, and first_doc_id, the
-    document that holds the original. Rows equal in doc_id and text count as one document.
-    NULL and blank texts have no passages. ``keep`` names further columns to return.
+    document that holds the original (of several, the smallest). Chunks make a passage only
+    where they also stand together earlier, over ``min_words`` words at least. Rows equal in
+    doc_id and text count as one document. NULL and blank texts have no passages. ``keep``
+    names further columns to return.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-
-    def make():
-        def chunks(text: bytes) -> tuple:
-            begins, ends, words = cut(text)
-            digests = [xxhash.xxh3_64_intdigest(b" ".join(text[a:b].split())) - (1 << 63) for a, b in zip(begins.tolist(), ends.tolist())]
-            return np.array(digests, np.int64), np.arange(len(begins)), begins, ends - begins, words
-        return chunks
-
     marked = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
-    fields = {"digest": "long", "place": "int", "start": "long", "length": "long", "words": "int"}
-    found = map_texts(marked, ["doc_id", "__row", *keep], fields, make, many=True)
+    fields = {"digest": "long", "place": "long", "start": "long", "length": "long", "words": "long"}
+    found = map_texts(marked, ["doc_id", "__row", *keep], fields, lambda: lambda text: stretches(text, min_words), many=True)
 
     place = F.struct("doc_id", "__row", "place")
-    firsts = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first <> last").select(F.col("digest").alias("same"), "first"))
-    again = (found.join(firsts, F.col("digest") == F.col("same"))
-             .where("NOT (first.__row = __row AND first.place = place)").distinct())
+    firsts = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
+              .where("first <> last").select(F.col("digest").alias("same"), "first", "n").checkpoint())
+    # Stretches that make up over 1 / COMMON of all repeats, so fewer than COMMON, are dealt to many tasks.
+    least = (firsts.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common = F.broadcast(firsts.where(F.col("n") > least).select(F.col("same").alias("often")))
+    firsts = firsts.withColumn("part", F.explode(F.sequence(F.lit(0), F.when(F.col("n") > least, PARTS - 1).otherwise(0))))
+    dealt = found.join(common, F.col("digest") == F.col("often"), "left").withColumn(
+        "own", F.when(F.col("often").isNull(), 0).otherwise(F.pmod(F.hash("__row", "place"), F.lit(PARTS))))
+    again = (dealt.join(firsts, (F.col("digest") == F.col("same")) & (F.col("own") == F.col("part")))
+             .where("NOT (first.__row = __row AND first.place = place)")
+             .select("doc_id", "__row", *keep, "place", "start", (F.col("start") + F.col("length")).alias("end"), "words",
+                     F.col("first.doc_id").alias("first_doc_id")).distinct())
+
+    # Stretches that overlap make one passage.
     by_place = Window.partitionBy("doc_id", "__row").orderBy("place")
-    runs = again.withColumn("run", F.col("place") - F.row_number().over(by_place))
+    before = F.lag("end").over(by_place)
+    runs = again.withColumn("opens", F.coalesce(F.col("start") >= before, F.lit(True)).cast("int"))
+    runs = runs.withColumn("run", F.sum("opens").over(by_place))
     return (runs.groupBy("doc_id", "__row", *keep, "run")
-            .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"),
-                 F.sum("words").alias("n_words"), F.min("first.doc_id").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words)
-            .select("doc_id", *keep, "start", (F.col("end") - F.col("start")).alias("length"), "n_words", "first_doc_id"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("place").alias("low"),
+                 F.max(F.col("place") + F.col("words")).alias("high"), F.min("first_doc_id").alias("first_doc_id"))
+            .select("doc_id", *keep, "start", (F.col("end") - F.col("start")).alias("length"),
+                    (F.col("high") - F.col("low")).alias("n_words"), "first_doc_id"))
 
 
 def without_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

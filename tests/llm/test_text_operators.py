@@ -104,6 +104,37 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
+def test_only_text_that_stands_together_earlier_is_cut(spark):
+    parts = [prose(300 + i, 15) for i in range(40)]
+    apart = [(0, f"{prose(1, 40)} {parts[0]} {prose(2, 40)}"), (1, f"{prose(3, 40)} {parts[1]} {prose(4, 40)}"),
+             (2, f"{prose(5, 40)} {parts[0]} {parts[1]} {prose(6, 40)}")]
+    assert chunks.repeated_passages(table(spark, apart)).count() == 0
+
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choice(parts) for _ in range(60))) for i in range(60)]
+    rows += [(i, rows[i - 60][1]) for i in range(60, 64)]
+
+    def again(n):
+        """Places (text, word) whose next n words occur before."""
+        seen = {}
+        return [(i, k) for i, text in rows for words in [text.split()] for k in range(len(words) - n + 1)
+                if seen.setdefault(tuple(words[k:k + n]), (i, k)) != (i, k)]
+
+    earlier = [set() for _ in rows]
+    for i, k in again(25):
+        earlier[i].update(range(k, k + 25))
+    cut_words = [set() for _ in rows]
+    for r in chunks.repeated_passages(table(spark, rows)).collect():
+        text = rows[r.doc_id][1].encode()
+        low = len(text[:r.start].split())
+        assert len(text[r.start:r.start + r.length].split()) == r.n_words >= 25
+        cut_words[r.doc_id].update(range(low, low + r.n_words))
+    assert all(c <= e for c, e in zip(cut_words, earlier))
+    assert all(len(c) > 890 for c in cut_words[60:])
+    long = again(50)
+    assert sum(not cut_words[i].isdisjoint(range(k, k + 50)) for i, k in long) > 0.97 * len(long) > 3_000
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     shared = prose(9, 80)
     rows = [(i, f"{prose(i + 50, 60)} {shared} {prose(i + 90, 60)}") for i in range(3)] + [(9, prose(200, 200))]
