@@ -66,10 +66,12 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
 
     Nodes are whole numbers. Links with a NULL end or with two equal ends are left out. Up to
     ``task_links`` links are joined up in one task, more of them in rounds over the cluster.
+    The links are read twice, so they should be stored.
     """
-    stars = frozen(links.where("a <> b").select(F.col("a").cast("long"), F.col("b").cast("long")).distinct())
-    if stars.count() <= task_links:
-        return frozen(_in_one_task(stars))
+    links = links.where("a <> b").select(F.col("a").cast("long"), F.col("b").cast("long"))
+    if links.count() <= task_links:
+        return frozen(_in_one_task(links))
+    stars = frozen(links.distinct())
     before = None
     while True:
         stars = frozen(_star(_star(stars, True), False))

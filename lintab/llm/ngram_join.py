@@ -80,15 +80,19 @@ def _only(table: DataFrame, column: str, ids: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, value: str, similar: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """The pairs (a, b) of set ids whose values pass ``similar``. Only sets in pairs are moved."""
+    """The pairs (a, b) of set ids whose values pass ``similar``. Only sets in pairs are moved.
+
+    The pairs are read more than once, so they should be stored.
+    """
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
             yield rows.loc[np.array([similar(x, y) for x, y in zip(rows["x"], rows["y"])], bool), ["a", "b"]]
 
-    first, second = (_only(sets.select("set_id", value), "set_id", pairs.select(F.col(side).alias("set_id")))
-                     .select(F.col("set_id").alias(side), F.col(value).alias(name)) for side, name in (("a", "x"), ("b", "y")))
-    return pairs.join(second, "b").join(first, "a").mapInPandas(check, "a long, b long")
+    sent = F.broadcast if pairs.count() <= MOST_SENT else lambda rows: rows
+    first = sets.select(F.col("set_id").alias("a"), F.col(value).alias("x")).join(sent(pairs), "a")
+    second = sets.select(F.col("set_id").alias("b"), F.col(value).alias("y")).join(sent(pairs.select("b")), "b", "left_semi")
+    return first.join(second, "b").mapInPandas(check, "a long, b long")
 
 
 def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
