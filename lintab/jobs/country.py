@@ -115,6 +115,11 @@ def penalty_search(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    scratch_path(spark, "country-penalty"))
 
 
+def standardised_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths per 100,000 people by country, year and sex, crude and standardised by age."""
+    return plan.standardised_rates(_raw(spark, tables_dir))
+
+
 def elastic_net_model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the elastic net, reload it, predict every cleaned row."""
     path = scratch_path(spark, "country-elastic-net-saved")
@@ -131,6 +136,20 @@ def elastic_net_model_save_reload(spark: SparkSession, tables_dir: str) -> DataF
 
 _ALL_NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in COUNTRY_STATS.fieldNames())
 
+STANDARDISED_RATES_SQL = f"""
+WITH bands AS (
+  SELECT country, year, sex, age, sum(suicides_no) AS d, sum(population) AS p
+  FROM (SELECT DISTINCT lower(trim(country)) AS country, year, lower(trim(sex)) AS sex, lower(trim(age)) AS age, suicides_no, population
+        FROM country_stats WHERE {_ALL_NOT_NULL} AND suicides_no >= 0 AND population >= 1)
+  GROUP BY ALL
+), weights AS (
+  SELECT age, sum(p) / (SELECT sum(p) FROM bands) AS w FROM bands GROUP BY age
+)
+SELECT country, year, sex, CAST(sum(d) AS BIGINT) AS deaths, CAST(sum(p) AS BIGINT) AS population,
+       100000 * sum(d) / sum(p) AS crude_rate, sum(w) AS coverage, 100000 * sum(w * d / p) / sum(w) AS standard_rate
+FROM bands JOIN weights USING (age) GROUP BY country, year, sex
+"""
+
 DROP_INCOMPLETE_SQL = f"SELECT * FROM country_stats WHERE {_ALL_NOT_NULL}"
 
 DICTIONARIES_SQL = dictionary_sql("country_stats", list(plan.CATEGORY_CODES),

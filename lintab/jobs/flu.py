@@ -98,8 +98,32 @@ def season_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.season_report(_raw(spark, tables_dir))
 
 
+def excess_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks with unusually many cases for the time of year, per region and disease."""
+    return plan.excess_weeks(_raw(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ expected results
 
+EXCESS_WEEKS_SQL = """
+WITH latest AS (
+  SELECT lower(trim(region)) AS region, lower(trim(disease)) AS disease, area, week_ending, infected
+  FROM flu_weekly WHERE infected >= 0
+  QUALIFY row_number() OVER (PARTITION BY area, week_ending, lower(trim(disease)) ORDER BY reported_at DESC, row_id DESC) = 1
+), weeks AS (
+  SELECT region, disease, week_ending, count(DISTINCT area) AS areas, CAST(sum(infected) AS BIGINT) AS cases,
+         sum(infected) / count(DISTINCT area) AS rate
+  FROM latest GROUP BY ALL
+), compared AS (
+  SELECT w.*, CAST(count(p.rate) AS INT) AS baseline_weeks, avg(p.rate) AS expected,
+         avg(p.rate) + 2 * stddev_samp(p.rate) AS threshold
+  FROM weeks w LEFT JOIN weeks p ON p.region IS NOT DISTINCT FROM w.region AND p.disease IS NOT DISTINCT FROM w.disease
+    AND w.week_ending - p.week_ending BETWEEN 357 AND 1827 AND (w.week_ending - p.week_ending + 7) % 364 IN (0, 7, 14)
+  GROUP BY ALL
+)
+SELECT *, rate > threshold AS excess FROM compared
+"""
+
 SEASON_REPORT_SQL = """
 WITH t AS (
   SELECT season, lower(trim(region)) AS region, lower(trim(disease)) AS disease, area, week_ending, infected, reported_at, row_id

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintab.functions.columns import complete_codes, keyed_unit_hash
@@ -181,3 +181,26 @@ def run_penalty_search(spark: SparkSession, input_path: str, model_path: str,
                encodings=CATEGORY_CODES, overwrite=overwrite)
     return spark.createDataFrame([(float(p), e, p == search.best) for p, e in search.errors.items()],
                                  "lambda double, rmse double, chosen boolean")
+
+
+def standardised_rates(raw: DataFrame) -> DataFrame:
+    """Deaths per 100,000 people by country, year and sex, crude and standardised by age.
+
+    The standard population is that of the whole table: an age band weighs as much as its
+    share of all people. Where a country lacks bands, the weights of the others are scaled up,
+    and ``coverage`` says how much weight they have. Case and surrounding spaces of names
+    don't matter. Incomplete and impossible rows are left out, and repeated rows count once.
+    """
+    names = ("country", "sex", "age")
+    group = ["country", "year", "sex"]
+    rows = raw.select(*[F.lower(F.trim(c)).alias(c) for c in names], "year", "suicides_no", "population")
+    bands = (rows.dropna().where("suicides_no >= 0 AND population >= 1").distinct().groupBy(*group, "age")
+             .agg(F.sum("suicides_no").alias("deaths"), F.sum("population").alias("population")))
+    people = bands.groupBy("age").agg(F.sum("population").alias("people"))
+    everyone = F.sum("people").over(Window.partitionBy(F.lit(0)))  # over the few age bands
+    weights = people.select("age", (F.col("people") / everyone).alias("weight"))
+    found = bands.join(weights, "age").groupBy(*group).agg(
+        F.sum("deaths").alias("deaths"), F.sum("population").alias("population"), F.sum("weight").alias("coverage"),
+        F.sum(F.col("weight") * F.col("deaths") / F.col("population")).alias("weighted"))
+    return found.select(*group, "deaths", "population", (100_000 * F.col("deaths") / F.col("population")).alias("crude_rate"),
+                        "coverage", (100_000 * F.col("weighted") / F.col("coverage")).alias("standard_rate"))

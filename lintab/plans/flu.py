@@ -174,6 +174,20 @@ def run_case_regression(spark: SparkSession, input_path: str, model_path: str,
     return case_regression_report(spark, rows, weights)
 
 
+def latest_counts(raw: DataFrame) -> DataFrame:
+    """season, region, disease, area, week_ending and infected of the latest revisions.
+
+    Case and surrounding spaces of region and disease don't matter; reports without a case
+    count are left out.
+    """
+    tidy = lambda c: F.lower(F.trim(c)).alias(c)
+    return (raw.where("infected >= 0").select("season", tidy("region"), tidy("disease"), "area", "week_ending", "infected",
+                                              "reported_at", "row_id")
+            .groupBy("area", "week_ending", "disease")
+            .agg(F.max_by(F.struct("season", "region", "infected"), F.struct("reported_at", "row_id")).alias("last"))
+            .select("area", "week_ending", "disease", "last.*"))
+
+
 def season_report(raw: DataFrame) -> DataFrame:
     """Cases, reporting areas and the peak week of every season, region and disease.
 
@@ -181,12 +195,7 @@ def season_report(raw: DataFrame) -> DataFrame:
     spaces of region and disease don't matter; reports without a case count are left out.
     Areas are added up by week first, so a region with most of the rows is spread over tasks.
     """
-    tidy = lambda c: F.lower(F.trim(c)).alias(c)
-    latest = (raw.where("infected >= 0").select("season", tidy("region"), tidy("disease"), "area", "week_ending", "infected",
-                                                "reported_at", "row_id")
-              .groupBy("area", "week_ending", "disease")
-              .agg(F.max_by(F.struct("season", "region", "infected"), F.struct("reported_at", "row_id")).alias("last"))
-              .select("area", "week_ending", "disease", "last.*"))
+    latest = latest_counts(raw)
     group = ["season", "region", "disease"]
     weeks = latest.groupBy(*group, "week_ending").agg(F.sum("infected").alias("n"))
     peak = F.struct("n", -F.unix_date("week_ending"))
@@ -198,3 +207,27 @@ def season_report(raw: DataFrame) -> DataFrame:
     for c in group:
         same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
     return found.join(areas, same).select(*group, "areas", "cases", "peak_week", "peak_cases")
+
+
+def excess_weeks(raw: DataFrame, years: int = 5) -> DataFrame:
+    """Weeks in which a region has unusually many cases per reporting area for the time of year.
+
+    A week is held against the same week and its two neighbours in each of the ``years``
+    before, as far as they were reported. Its rate is in excess above their mean plus two
+    standard deviations. Each week is sent to the weeks that it serves as a baseline, at most
+    3 * ``years`` rows, after all areas are added up.
+    """
+    group = ["region", "disease", "week_ending"]
+    weeks = (latest_counts(raw).groupBy(*group, "area").agg(F.sum("infected").alias("n"))
+             .groupBy(*group).agg(F.count(F.lit(1)).alias("areas"), F.sum("n").alias("cases"))
+             .withColumn("rate", F.col("cases") / F.col("areas")))
+    shifts = F.array(*[F.lit(364 * year + days) for year in range(1, years + 1) for days in (-7, 0, 7)])
+    own = weeks.select(*group, "areas", "cases", "rate", F.lit(None).cast("double").alias("past"))
+    past = weeks.select("region", "disease", "week_ending", F.col("rate").alias("past"), F.explode(shifts).alias("days")).select(
+        "region", "disease", F.date_add("week_ending", F.col("days")).alias("week_ending"),
+        *[F.lit(None).cast(kind).alias(c) for c, kind in (("areas", "long"), ("cases", "long"), ("rate", "double"))], "past")
+    found = own.union(past).groupBy(*group).agg(
+        *[F.max(c).alias(c) for c in ("areas", "cases", "rate")], F.count("past").cast("int").alias("baseline_weeks"),
+        F.avg("past").alias("expected"), F.stddev_samp("past").alias("spread")).where("areas IS NOT NULL")
+    return (found.withColumn("threshold", F.col("expected") + 2 * F.col("spread"))
+            .withColumn("excess", F.col("rate") > F.col("threshold")).drop("spread"))

@@ -145,6 +145,28 @@ def test_reports_sent_again_leave_the_season_as_it_is(spark, sf001):
     assert sorted(flu.season_report(raw).collect(), key=key) == sorted(flu.season_report(raw.unionAll(raw)).collect(), key=key)
 
 
+def test_later_and_repeated_reports_leave_excess_weeks_alone(spark, sf001):
+    raw = read_table(spark, sf001, "flu_weekly")
+    key = lambda r: (str(r.region), str(r.disease), r.week_ending)
+    rows = lambda df: [(*key(r), r.cases, r.baseline_weeks, r.excess) for r in sorted(flu.excess_weeks(df).collect(), key=key)]
+    everything = rows(raw)
+    assert rows(raw.unionAll(raw)) == everything
+    last = sorted(r[2] for r in everything)[len(everything) // 2]
+    assert rows(raw.where(raw.week_ending <= last)) == [r for r in everything if r[2] <= last]
+
+
+def test_equal_rates_in_all_age_bands_stay_as_they_are(spark):
+    # Made-up figures: one death per 1,000 people in every band, in populations of different age.
+    rows = [("A", 2000, "male", "5-14 years", 1, 1_000), ("A", 2000, "male", "75+ years", 9, 9_000),
+            (" a", 2000, "Male", "75+ years", 9, 9_000), ("B", 2000, "male", "5-14 years", 8, 8_000), ("B", 2000, None, "75+ years", 5, 10)]
+    df = spark.createDataFrame(rows, "country string, year int, sex string, age string, suicides_no int, population int")
+    got = {r.country: r for r in country.standardised_rates(df).collect()}
+    assert (got["a"].deaths, got["a"].population) == (10, 10_000) and got["b"].deaths == 8
+    for r in got.values():
+        assert r.standard_rate == pytest.approx(r.crude_rate) == pytest.approx(100)
+    assert got["a"].coverage == pytest.approx(1) and got["b"].coverage == pytest.approx(0.5)
+
+
 def test_csv_keeps_every_text_apart(spark, scratch):
     # Made-up texts that CSV readers tend to mix up.
     texts = ["007", "7", "1.50", "", None, "\\N", "\\\\N", "\\n", "a\nb", "a\r\nb\\", "\\\n\\r\r", '"', '\\"', ",", " x ", "\\", "#", "é\t"]

@@ -14,6 +14,8 @@ from lintab.jobs import country, flu, inspect, libsvm, quality, screening, strea
 RAW = ["survey_responses", "screening_scores", "country_stats", "flu_weekly", "libsvm_lines"]
 
 WITH_SQL = [
+    (flu.excess_weeks, flu.EXCESS_WEEKS_SQL),
+    (country.standardised_rates, country.STANDARDISED_RATES_SQL),
     (survey.course_dictionary, survey.COURSE_DICTIONARY_SQL),
     (survey.all_dictionaries, survey.ALL_DICTIONARIES_SQL),
     (survey.dictionary_fit_order_diff, survey.DICTIONARY_FIT_ORDER_DIFF_SQL),
@@ -90,7 +92,7 @@ def test_job_equals_sql(job, sql, spark, sf001, duck):
     assert _rows(job(spark, sf001).collect()) == _rows(duck.execute(sql).fetchall())
 
 
-ODD = WITH_SQL[:9] + WITH_SQL[17:28] + WITH_SQL[31:]
+ODD = WITH_SQL[:11] + WITH_SQL[19:30] + WITH_SQL[33:]
 
 
 @pytest.mark.parametrize("job,sql", ODD, ids=[j.__name__ for j, _ in ODD])
