@@ -44,8 +44,9 @@ def ngram_set(text: bytes, n: int) -> np.ndarray:
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the blocks of counts on which a similar set may agree.
 
-    Sizes fall into classes that grow by about a third. A set uses the blocks of its own
-    class and, near the upper end, those of the next, where larger partners lie.
+    Sizes fall into classes. A set uses the blocks of its own class and, near the upper end,
+    those of the next, where larger partners lie. Each n-gram in which two sets differ spoils
+    one block at most, so the first blocks suffice, one more than such n-grams.
     """
     size, keys = len(grams), []
     differ = lambda size: size * (100 - percent) // percent  # most n-grams in one of two similar sets alone
@@ -61,7 +62,7 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         np.add.at(totals, block, mixed((grams >> np.uint64(40)) % np.uint64(CELLS) + np.uint64(1)))
         filled[block] = True
         if filled.sum() > differ(size):
-            chosen = np.flatnonzero(filled)  # a similar set agrees on a block that has n-grams
+            chosen = np.flatnonzero(filled)[:differ(size) + 1]  # a similar set agrees on a block that has n-grams
         else:
             chosen = np.arange(blocks)
         keys.append(mixed(totals[chosen] + mixed(chosen.astype(np.uint64) + np.uint64(level << 32))))
@@ -69,14 +70,33 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def point(grams: np.ndarray) -> np.ndarray:
-    """Counts of n-grams per coordinate."""
-    return np.bincount((grams >> np.uint64(20)) % np.uint64(COORDINATES), minlength=COORDINATES).astype(np.int32)
+    """Counts of n-grams per coordinate, in as few bytes as the largest needs."""
+    counts = np.bincount((grams >> np.uint64(20)) % np.uint64(COORDINATES), minlength=COORDINATES)
+    return counts.astype(np.min_scalar_type(counts.max()))
 
 
-def _only(table: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose ``column`` is one of the distinct ``ids``; few of these are sent to every task."""
+def counts_of(stored: bytes) -> np.ndarray:
+    """The counts of a stored point."""
+    return np.frombuffer(stored, f"u{len(stored) // COORDINATES}").astype(np.int32)
+
+
+def _sent(rows: DataFrame) -> DataFrame:
+    """Stored rows, marked to be sent to every task if they are few."""
+    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
+
+
+def _only(table: DataFrame, column: str, ids: DataFrame, every: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``column`` is one of ``ids``; ``every`` holds all its values.
+
+    The table stays where it is if the ids, or else the values left out, are few enough to
+    be sent to every task.
+    """
     ids = frozen(ids.distinct())
-    return table.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, column, "left_semi")
+    if ids.count() > MOST_SENT:
+        others = frozen(every.where(F.col(column).isNotNull()).join(ids, column, "left_anti").distinct())
+        if others.count() <= MOST_SENT:
+            return table.where(F.col(column).isNotNull()).join(F.broadcast(others), column, "left_anti")
+    return table.join(_sent(ids), column, "left_semi")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, value: str, similar: Callable[[bytes, bytes], bool]) -> DataFrame:
@@ -89,21 +109,20 @@ def _compared(pairs: DataFrame, sets: DataFrame, value: str, similar: Callable[[
         for rows in frames:
             yield rows.loc[np.array([similar(x, y) for x, y in zip(rows["x"], rows["y"])], bool), ["a", "b"]]
 
-    sent = F.broadcast if pairs.count() <= MOST_SENT else lambda rows: rows
-    first = sets.select(F.col("set_id").alias("a"), F.col(value).alias("x")).join(sent(pairs), "a")
-    second = sets.select(F.col("set_id").alias("b"), F.col(value).alias("y")).join(sent(pairs.select("b")), "b", "left_semi")
+    first = sets.select(F.col("set_id").alias("a"), F.col(value).alias("x")).join(_sent(pairs), "a")
+    second = sets.select(F.col("set_id").alias("b"), F.col(value).alias("y")).join(_sent(pairs.select("b")), "b", "left_semi")
     return first.join(second, "b").mapInPandas(check, "a long, b long")
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, points: DataFrame, contents: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose similarity is at least ``percent``.
 
-    The counts, which are smaller, bound the shared n-grams first; whole sets are compared
-    for the pairs that may still be similar.
+    The counts, which are smaller, bound the shared n-grams first; whole sets are made and
+    compared for the pairs that may still be similar. ``contents`` gives the sets of some ids.
     """
 
     def bound(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.int32), np.frombuffer(y, np.int32)
+        x, y = counts_of(x), counts_of(y)
         return np.minimum(x, y).sum() >= percent * (x.sum() + y.sum()) / (100 + percent) - 1e-6
 
     def exact(x: bytes, y: bytes) -> bool:
@@ -111,7 +130,8 @@ def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
         both = len(np.intersect1d(x, y, assume_unique=True))
         return 100 * both >= percent * (len(x) + len(y) - both)
 
-    return _compared(frozen(_compared(pairs, grams, "point", bound)), grams, "grams", exact)
+    near = frozen(_compared(pairs, points, "point", bound))
+    return _compared(near, contents(near.select(F.explode(F.array("a", "b")).alias("set_id"))), "grams", exact)
 
 
 def _searched(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
@@ -132,7 +152,7 @@ def _searched(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
         "key", every.alias("held"), F.col("own").alias("asker"), "set_id", "component", "point", F.lit(True).alias("asks"))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        points = np.array([np.frombuffer(p, np.int32) for p in rows["point"]])
+        points = np.array([counts_of(p) for p in rows["point"]])
         ids, component, asking = (rows[c].to_numpy() for c in ("set_id", "component", "asks"))
         out = []
         for part in rows.groupby(["key", "held", "asker"]).indices.values():
@@ -164,7 +184,7 @@ def _hubs(state: DataFrame, first: bool) -> DataFrame:
     return parts.groupBy("key").agg(F.min_by("hub", smallest).alias("hub"), F.min_by("component", smallest).alias("of"))
 
 
-def _links(members: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, points: DataFrame, contents: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (a, b) of set ids that join all sets of a component, without every pair."""
     weights = members.groupBy("set_id").agg(F.sum("n").alias("weight"))
     state = members.join(weights, "set_id").withColumn("component", F.col("set_id")).drop("n")
@@ -174,12 +194,12 @@ def _links(members: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
             pairs = state.join(_hubs(state, step == 0), "key").where("component <> of").select(
                 F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
         else:
-            pairs = _searched(state, grams.select("set_id", "point"), percent)
+            pairs = _searched(state, points, percent)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = frozen(pairs)
         tried = pairs if tried is None else tried.union(pairs)
-        good = _verified(pairs, grams, percent)
+        good = _verified(pairs, points, contents, percent)
         links = frozen(good if links is None else links.union(good))
         if step == HUB_ROUNDS:
             break
@@ -208,7 +228,7 @@ def similar_components(docs: DataFrame, n: int = 3, percent: int = 90, keep: tup
     def signature():
         def of(text: bytes) -> tuple:
             grams = ngram_set(text, n)
-            return len(grams), set_id(grams)
+            return len(grams), set_id(grams), point(grams).tobytes()
         return of
 
     def blocks():
@@ -217,19 +237,26 @@ def similar_components(docs: DataFrame, n: int = 3, percent: int = 90, keep: tup
             return set_id(grams), block_keys(grams, percent) if len(grams) else np.empty(0, np.int64)
         return of
 
-    def contents():
+    def whole():
         def of(text: bytes) -> tuple:
             grams = ngram_set(text, n)
-            return set_id(grams), grams.tobytes(), point(grams).tobytes()
+            return set_id(grams), grams.tobytes()
         return of
 
-    rows = map_texts(docs, ["doc_id", *keep], {"n_ngrams": "long", "set_id": "long"}, signature).checkpoint()
-    sets = frozen(rows.where("n_ngrams > 0").groupBy("set_id").agg(F.min("doc_id").alias("low")))
+    rows = map_texts(docs, ["doc_id", *keep], {"n_ngrams": "long", "set_id": "long", "point": "binary"}, signature).checkpoint()
+    sets = frozen(rows.where("n_ngrams > 0").groupBy("set_id").agg(F.min("doc_id").alias("low"), F.first("point").alias("point")))
 
     def holders(chosen: DataFrame) -> DataFrame:
         """A text of each chosen set; some sets twice where doc_ids are repeated or NULL."""
         texts = docs.select("doc_id", "text")
-        return _only(texts, "doc_id", chosen.select(F.col("low").alias("doc_id"))).union(texts.where("doc_id IS NULL"))
+        lows = chosen.select(F.col("low").alias("doc_id"))
+        return _only(texts, "doc_id", lows, rows.select("doc_id")).union(texts.where("doc_id IS NULL"))
+
+    def contents(ids: DataFrame) -> DataFrame:
+        """The n-grams of these sets, made anew from their texts; few sets are ever needed whole."""
+        ids = frozen(ids.distinct())
+        made = map_texts(holders(sets.join(ids, "set_id")), [], {"set_id": "long", "grams": "binary"}, whole).checkpoint()
+        return made if made.count() <= ids.count() else made.dropDuplicates(["set_id"]).checkpoint()
 
     # Blocks that different sets agree on. Blocks with the same members make one group.
     # Keys are many and most occur once, so they are made anew from the texts, not stored.
@@ -241,13 +268,7 @@ def similar_components(docs: DataFrame, n: int = 3, percent: int = 90, keep: tup
                .where("least < most").select(F.xxhash64("n", "mark", "least", "most").alias("key"), "set_id", "n")
                .distinct().checkpoint())
 
-    involved = frozen(members.select("set_id").distinct())
-    grams = _only(map_texts(holders(sets.join(involved, "set_id")), [], {"set_id": "long", "grams": "binary", "point": "binary"},
-                            contents), "set_id", involved).checkpoint()
-    if grams.count() > involved.count():
-        grams = grams.dropDuplicates(["set_id"]).checkpoint()
-
-    found = connected_components(_links(members, grams, percent))
+    found = connected_components(_links(members, sets.select("set_id", "point"), contents, percent))
     grouped = (sets.select("set_id", "low").join(found, F.col("set_id") == F.col("node"), "left")
                .select("set_id", "low", F.coalesce("component", "set_id").alias("component")))
     lows = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
@@ -266,9 +287,14 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     marked = docs.withColumn("__text_hash", F.xxhash64("text"))
     found = similar_components(marked.select("doc_id", "text", "__text_hash"), n, percent, ("__text_hash",))
-    leave = found.where("doc_id <> component_id").select("doc_id", "__text_hash")
-    return (marked.join(leave, ["doc_id", "__text_hash"], "left_anti")
-            .dropDuplicates(["doc_id", "__text_hash"]).select(*docs.columns))
+    # Only texts of repeated rows are moved; all others stay where they are or are left out there.
+    listed = frozen(found.groupBy(F.col("doc_id").alias("__id"), F.col("__text_hash").alias("__hash"))
+                    .agg(F.count("*").alias("__rows"), F.max(F.expr("coalesce(doc_id <> component_id, false)")).alias("__leaves"))
+                    .where("__rows > 1 OR __leaves"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("__text_hash").eqNullSafe(F.col("__hash"))
+    single = marked.join(_sent(listed), same, "left_anti")
+    repeated = marked.join(_sent(listed.where("NOT __leaves")), same, "left_semi").dropDuplicates(["doc_id", "__text_hash"])
+    return single.union(repeated).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,6 +89,25 @@ def test_search_finds_the_pairs_that_hubs_leave(spark):
     assert [tuple(r) for r in ngram_join._searched(members, points, 90).collect()] == [(0, 1)]
 
 
+def test_similar_sets_share_one_of_few_blocks():
+    rng = np.random.default_rng(3)
+    for size in (7, 60, 200, 431, 1500):
+        for _ in range(20):
+            grams = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+            other = grams[rng.permutation(size)[:size - size // 5]]  # similarity of 0.8 or a little more
+            keys = [ngram_join.block_keys(x, 80) for x in (grams, other)]
+            assert len(np.intersect1d(*keys)) and (size < 60 or len(keys[0]) <= 2 * (size // 4 + 1))
+
+
+def test_long_lists_of_copies_leave_texts_in_place(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "MOST_SENT", 4)
+    docs = table(spark, [(i, prose(i % 9, 80)) for i in range(12)] + [(None, prose(1, 80)), (20, prose(20, 80)), (20, prose(20, 80))])
+    assert sorted(r[0] for r in ngram_join.one_of_each(docs).collect() if r[0] is not None) == [*range(9), 20]
+    most = ngram_join._only(docs, "doc_id", docs.where("doc_id > 2").select("doc_id"), docs.select("doc_id"))
+    assert "BroadcastHashJoin" in most._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r[0] for r in most.collect()) == [*range(3, 12), 20, 20]
+
+
 def test_components_in_one_task_equal_those_in_rounds(spark):
     rng = random.Random(4)
     links = [(rng.randrange(-90, 90), rng.randrange(-90, 90)) for _ in range(70)] + [(3, 3), (None, 5), (7, 8), (7, 8), (8, 7)]
