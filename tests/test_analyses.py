@@ -265,3 +265,17 @@ def test_converged_svm_of_the_small_table(spark, sf001):
     train, _ = libsvm.keyed_points(parse_lines(lines, binary_labels=True))
     assert math.isclose(libsvm.metrics_hinge(train, weights, 0.01), objective, rel_tol=1e-6)
     assert bound <= objective <= bound * 1.0001
+
+
+@pytest.mark.parametrize("features,size,rounds", [(4096, 40, 60), (0, 100_000, 1000)])
+def test_svm_reaches_its_minimum_over_many_blocks_and_with_many_features(spark, monkeypatch, features, size, rounds):
+    monkeypatch.setattr(dual_svm, "BLOCK_POINTS", size)
+    monkeypatch.setattr(dual_svm, "MATRIX_FEATURES", features)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(150, 6)).round(2) * [1, 1, 1, 1, 1, 50]
+    y = (x[:, 0] + rng.normal(size=150) > 0).astype(float)
+    rows = [(float(v), list(range(6)), r.tolist()) for r, v in zip(x, y)]
+    points = spark.createDataFrame(rows, "label double, indices array<int>, values array<double>")
+    w, objective, bound = dual_svm.fit_svm_exact(points, 6, max_rounds=rounds)
+    value = 0.005 * w @ w + np.maximum(1 - (x * (2 * y - 1)[:, None]) @ w, 0).mean()
+    assert math.isclose(value, objective, rel_tol=1e-9) and bound <= objective <= bound * 1.0001
