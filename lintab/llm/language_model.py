@@ -253,13 +253,16 @@ def trie_of(keys: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.ndarray
 
 
 def asked(texts: DataFrame, parts: int) -> DataFrame:
-    """The different contexts in each block of texts, compressed, for the parts that hold them."""
+    """The different contexts in each block of texts, compressed, for the parts that hold them.
+
+    The first two columns are the block and the text; those of a block are in one partition.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, tally = None, Tally()
+        block, found = None, []
 
         def out() -> pa.RecordBatch:
-            keys, _ = tally.summed()
+            keys = np.unique(np.concatenate(found))
             made = [(block, part, squeezed(keys[i])) for part, i in by_part(keys, parts)]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*made), (pa.int32(), pa.int32(), pa.binary()))], ["block", "part", "keys"])
@@ -270,15 +273,16 @@ def asked(texts: DataFrame, parts: int) -> DataFrame:
                 if blocks[start] != block:
                     if block is not None:
                         yield out()
-                    block, tally = int(blocks[start]), Tally()
+                    block, found = int(blocks[start]), []
                 for i in range(start, end, 200):
                     rows = batch.column(1).slice(i, min(200, end - i)).cast(pa.binary()).to_pylist()
-                    keys = np.unique(contexts([(t or b"").lower().split() for t in rows])[0])
-                    tally.add(keys, np.ones(len(keys), np.int64))
+                    found.append(np.unique(contexts([(t or b"").lower().split() for t in rows])[0]))
+                    if len(found) > 32:
+                        found = [np.unique(np.concatenate(found))]
         if block is not None:
             yield out()
 
-    return texts.select("__block", "__text").sortWithinPartitions("__block").mapInArrow(gather, "block int, part int, keys binary")
+    return texts.sortWithinPartitions("__block").mapInArrow(gather, "block int, part int, keys binary")
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -332,43 +336,32 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: tuple[str, ...] = ("
     floor = float(np.log10(n_words + 0.5 * (distinct + 1)))
 
     block = F.pmod(F.xxhash64(*keep, "text"), F.lit(blocks)).cast("int").alias("__block")
-    texts = docs.select(block, F.col("text").alias("__text"), *keep)
-    questions = asked(texts.select("__block", "__text").repartitionById(blocks, F.col("__block")), parts)
-    answers = answered(questions, partial, short, parts)
-    both = (answers.unionByName(texts, allowMissingColumns=True).repartitionById(blocks, F.col("__block"))
-            .sortWithinPartitions("__block", F.col("__keys").isNull()).select("__block", "__keys", "__scores", "__text", *keep))
+    # Dealt out once, with all columns: the questions and the scores read the same shuffled texts.
+    texts = docs.select(block, F.col("text").alias("__text"), *keep).repartition(blocks, "__block")
+    answers = answered(asked(texts, parts), partial, short, parts).repartition(blocks, "__block")
     made = {"n_tokens": LongType(), "__known": LongType(), "__frequent": DoubleType(), "score": DoubleType(), "__rare": ArrayType(LongType())}
     schema = StructType([docs.schema[c] for c in keep] + [StructField(k, t) for k, t in made.items()])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         lookup, weight = Slots(words.value[0]), np.log10(words.value[1] + 0.5)
-        current, known, table = None, [], None
-        for batch in batches:
-            numbers, answer = batch.column(0).to_numpy(), batch.column(1).is_valid().to_numpy(zero_copy_only=False)
-            for start, end in runs(numbers * 2 + answer):
-                if numbers[start] != current:
-                    current, known, table = numbers[start], [], None
-                if answer[start]:
-                    known += [(restored(k, np.uint64), restored(s, np.float32))
-                              for k, s in zip(*(batch.column(c).slice(start, end - start).to_pylist() for c in (1, 2)))]
-                    continue
-                if table is None:
-                    keys, values = (np.concatenate([k[i] for k in known]) for i in (0, 1))
-                    table, known = (Slots(keys), values.astype(float)), []
-                for i in range(start, end, 100):
-                    rows, out = batch.slice(i, min(100, end - i)), []
-                    split = [(t or b"").lower().split() for t in rows.column(3).cast(pa.binary()).to_pylist()]
-                    packed, lengths = contexts(split)
-                    totals = np.add.reduceat(table[1][table[0].find(packed)], np.cumsum(lengths) - lengths)
-                    for tokens, total in zip(split, totals):
-                        hashes = np.append(word_hashes(tokens), END_WORD)
-                        at = lookup.find(hashes)
-                        there = at >= 0
-                        out.append((len(hashes), int(there.sum()), float(weight[at[there]].sum()), float(total), hashes[~there].view(np.int64)))
-                    types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays([*rows.columns[4:], *(pa.array(c, t) for c, t in zip(zip(*out), types))], schema.names)
-
-    scored = both.mapInArrow(score, schema).withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+        known = [(restored(k, np.uint64), restored(s, np.float32))
+                 for k, s in zip(*(answers[c].to_pylist() for c in ("__keys", "__scores")))]
+        keys, values = (np.concatenate([k[i] for k in known]) for i in (0, 1))
+        table, values, out = Slots(keys), values.astype(float), []
+        for i in range(0, len(rows), 100):
+            split = [(t or b"").lower().split() for t in rows["__text"].slice(i, 100).cast(pa.binary()).to_pylist()]
+            packed, lengths = contexts(split)
+            totals = np.add.reduceat(values[table.find(packed)], np.cumsum(lengths) - lengths)
+            for tokens, total in zip(split, totals):
+                hashes = np.append(word_hashes(tokens), END_WORD)
+                at = lookup.find(hashes)
+                there = at >= 0
+                out.append((len(hashes), int(there.sum()), float(weight[at[there]].sum()), float(total), hashes[~there].view(np.int64)))
+        types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+        return pa.table([*(rows[c] for c in keep), *(pa.array(c, t) for c, t in zip(zip(*out), types))], schema.names)
+
+    scored = (texts.groupBy("__block").cogroup(answers.groupBy("__block")).applyInArrow(score, schema)
+              .withColumn("__row", F.monotonically_increasing_id()).checkpoint())
     rare = (scored.select("__row", F.explode("__rare").alias("key"))
             .join(counts.where("kind = 1").select("key", "n"), "key", "left")
             .groupBy("__row").agg(F.count("n").alias("__rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("__rare_sum")))
