@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,23 @@ def test_passages_that_start_like_many_others_are_matched(spark):
     assert {frozenset((r.doc_id, r.other_doc_id)) for r in found if r.n_words >= 70} == {frozenset((i, i + 40)) for i in range(40)}
 
 
+def test_only_the_stretch_that_may_be_shared_is_compared():
+    shared = prose(9, 80)
+    texts = [f"{prose(i, 2_000)} {shared} {prose(i + 1, 2_000)}".encode() for i in (50, 60)]
+    at = [suffixes.minimisers(t)[:-20] for t in texts]
+    keys, before = zip(*(suffixes.sort_keys(t, a) for t, a in zip(texts, at)))
+    place = {k[:suffixes.DIGEST]: i for i, k in enumerate(keys[1])}
+    begin, end = (texts[0].index(shared.encode()) + x for x in (0, len(shared)))
+    same = [(i, place[k[:suffixes.DIGEST]]) for i, k in enumerate(keys[0])
+            if begin <= at[0][i] < end and k[:suffixes.DIGEST] in place]
+    assert len(same) > 3
+    for i, j in same:
+        left, right = suffixes.shared_words([pa.array([keys[0][i]]), pa.array([keys[1][j]])],
+                                            [pa.array(before[0][i:i + 1]), pa.array(before[1][j:j + 1])])
+        start, stop = suffixes.stretch(texts[0], at[0][i:i + 1], left, right)
+        assert start <= begin and end <= stop and stop - start < len(texts[0]) // 4
+
+
 def test_repeated_words_keep_suffixes():
     for line in (b"again ", b"read more ", b"one two three four five six "):
         assert len(suffixes.minimisers(line * 40)) >= 38
