@@ -11,20 +11,22 @@ context, so each part holds all longer contexts of its own and predicts on its o
 contexts are few and go to every part. Texts are scored in blocks: the different contexts of
 a block are sent to the parts that know them and come back with their probabilities.
 
-Beside it stands a plain word-frequency score, for comparison. Texts are taken as words in
-lower case (A to Z) with one space between and an end mark, so both score the same tokens.
+Beside it stands a plain word-frequency score, for comparison. Its counts are split by word
+and asked for in the same way. Texts are taken as words in lower case (A to Z) with one space
+between and an end mark, so both score the same tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from lintab.llm.texts import fold, mixed, word_hashes
 from lintab.session import ensure_checkpoint_dir
@@ -34,8 +36,7 @@ ORDER = 6  # bytes of context
 SHORT = 3  # bytes of context that decide which part holds it
 BLOCK_BYTES = 16 << 20  # of texts that are scored together
 PARTS, PART_BYTES = 24, 128 << 20  # least number of parts; training bytes that add one more
-WORD_SHARE = 1e-6  # of all training words that a word needs to be looked up in memory
-END, END_WORD = b"\n", np.uint64(0x0A)
+END = b"\n"
 FLUSH = 2_000_000  # distinct keys that a task sums up before it hands them on
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -47,23 +48,36 @@ def mask(order: int) -> np.uint64:
 def contexts(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of all texts itself and the bytes before, packed; and each text's length."""
     texts = [b" ".join(w) + END for w in words]
-    data = np.frombuffer(b"".join(END * ORDER + t for t in texts), np.uint8).astype(np.uint64)
-    packed = data.copy()
-    for k in range(1, ORDER + 1):
-        packed[k:] |= data[:-k] << np.uint64(8 * k)
+    data = b"\0" + b"".join(END * ORDER + t for t in texts)
+    # Eight bytes from every position on; the last one is the byte itself.
+    packed = np.ndarray(len(data) - 7, ">u8", data, strides=(1,)).astype(np.uint64) & mask(ORDER + 1)
     lengths = np.array([len(t) for t in texts])
-    begins = np.cumsum(lengths + ORDER) - lengths
-    real = np.ones(len(data), bool)
-    for k in range(1, ORDER + 1):
-        real[begins - k] = False
+    ends = np.cumsum(lengths + ORDER) - ORDER
+    real = np.ones(len(packed), bool)
+    for k in range(ORDER):
+        real[ends[:-1] + k] = False
     return packed[real], lengths
 
 
+def vocabulary(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the different words of all texts; and which of them each word is, end marks included."""
+    tokens = list(chain.from_iterable([*w, END] for w in words))
+    different = list(dict.fromkeys(tokens))
+    place = dict(zip(different, range(len(different))))
+    return word_hashes(different), np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens))
+
+
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys in order. Sorting takes a tenth of the time of ``np.unique``, which hashes them."""
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=~keys[:1]) != 0]
+
+
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     return keys[first], np.add.reduceat(counts, first)
 
 
@@ -88,7 +102,7 @@ class Tally:
 
 def squeezed(values: np.ndarray) -> bytes:
     """The values compressed, with bytes of equal weight side by side."""
-    return zstd.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes())
+    return zstd.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
 
 
 def restored(data: bytes, kind: type) -> np.ndarray:
@@ -96,59 +110,52 @@ def restored(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The parts that hold the contexts of the keys, and which keys those are."""
-    part = (mixed((keys >> np.uint64(8)) & mask(SHORT)) % np.uint64(parts)).astype(np.int64)
+def by_part(keys: np.ndarray, parts: int, words: bool) -> Iterator[tuple[int, np.ndarray]]:
+    """Every part, and which of the keys it holds; words have parts of their own behind those of contexts."""
+    part = (mixed(keys if words else (keys >> np.uint64(8)) & mask(SHORT)) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    for which in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        if len(which):
-            yield int(part[which[0]]), which
+    return enumerate(np.split(order, np.searchsorted(part[order], np.arange(1, parts))), parts * words)
 
 
 def gathered(docs: DataFrame, parts: int) -> DataFrame:
     """Counts over the texts of each task, before they are summed up over all tasks.
 
-    Kind 0: bytes with their contexts, compressed (``keys``, ``counts``) for each part. Kind 1:
-    words (key, n). Kind 2: bytes with their short contexts (key, n).
+    For each part its bytes with their contexts, or its words, compressed (``keys``, ``counts``).
+    Without a part: bytes with their short contexts (``key``, ``n``).
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = [Tally(), Tally()]
-        names = ["kind", "key", "n", "part", "keys", "counts"]
+        tallies = [Tally(), Tally()]  # of contexts, of words
 
-        def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            empty = [pa.nulls(len(keys), t) for t in (pa.int32(), pa.binary(), pa.binary())]
+        def rows(*columns) -> pa.RecordBatch:
+            types = {"part": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "key": pa.int64(), "n": pa.int64()}
+            size = max(len(c) for c in columns if c is not None)
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n), *empty], names)
-
-        def out(kind: int) -> Iterator[pa.RecordBatch]:
-            keys, n = tallies[kind].summed()
-            tallies[kind] = Tally()
-            if kind:
-                yield rows(1, keys, n)
-                return
-            yield rows(2, *_summed([(keys & mask(SHORT), n)]))
-            made = [(part, squeezed(keys[i]), squeezed(n[i])) for part, i in by_part(keys, parts)]
-            part, *blobs = zip(*made)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.zeros(len(made), np.int32)), pa.nulls(len(made), pa.int64()), pa.nulls(len(made), pa.int64()),
-                 pa.array(part, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)], names)
+                [pa.nulls(size, t) if c is None else pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
+
+        def out(words: bool) -> Iterator[pa.RecordBatch]:
+            keys, n = tallies[words].summed()
+            tallies[words] = Tally()
+            if not words:
+                short, times = _summed([(keys & mask(SHORT), n)])
+                yield rows(None, None, None, short.view(np.int64), times)
+            yield rows(*zip(*((part, squeezed(keys[i]), squeezed(n[i])) for part, i in by_part(keys, parts, words))), None, None)
 
         for batch in batches:
             texts = batch.column(0).cast(pa.binary())
             for start in range(0, len(texts), 200):
                 words = [(t or b"").lower().split() for t in texts.slice(start, 200).to_pylist()]
-                packed, _ = contexts(words)
-                hashes = np.concatenate([word_hashes(w) for w in words] + [np.full(len(words), END_WORD)])
-                for kind, keys in enumerate((packed, hashes)):
-                    tallies[kind].add(*np.unique(keys, return_counts=True))
+                tallies[False].add(*np.unique(contexts(words)[0], return_counts=True))
+                hashes, which = vocabulary(words)
+                tallies[True].add(hashes, np.bincount(which))
+                for kind in (False, True):
                     if tallies[kind].limit > 2 * FLUSH:
                         yield from out(kind)
-        for kind in (0, 1):
+        for kind in (False, True):
             if tallies[kind].held:
                 yield from out(kind)
 
-    return docs.select("text").mapInArrow(count, "kind int, key long, n long, part int, keys binary, counts binary")
+    return docs.select("text").mapInArrow(count, "part int, keys binary, counts binary, key long, n long")
 
 
 class Slots:
@@ -253,17 +260,18 @@ def trie_of(keys: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.ndarray
 
 
 def asked(texts: DataFrame, parts: int) -> DataFrame:
-    """The different contexts in each block of texts, compressed, for the parts that hold them.
+    """The different contexts and words in each block of texts, compressed, for the parts that hold them.
 
     The first two columns are the block and the text; those of a block are in one partition.
+    Every part is asked, if only for its totals.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, found = None, []
+        block, found = None, ([], [])  # contexts, words
 
         def out() -> pa.RecordBatch:
-            keys = np.unique(np.concatenate(found))
-            made = [(block, part, squeezed(keys[i])) for part, i in by_part(keys, parts)]
+            made = [(block, part, squeezed(keys[i])) for words in (False, True)
+                    for keys in [distinct(np.concatenate(found[words]))] for part, i in by_part(keys, parts, words)]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*made), (pa.int32(), pa.int32(), pa.binary()))], ["block", "part", "keys"])
 
@@ -273,12 +281,14 @@ def asked(texts: DataFrame, parts: int) -> DataFrame:
                 if blocks[start] != block:
                     if block is not None:
                         yield out()
-                    block, found = int(blocks[start]), []
+                    block, found = int(blocks[start]), ([], [])
                 for i in range(start, end, 200):
                     rows = batch.column(1).slice(i, min(200, end - i)).cast(pa.binary()).to_pylist()
-                    found.append(np.unique(contexts([(t or b"").lower().split() for t in rows])[0]))
-                    if len(found) > 32:
-                        found = [np.unique(np.concatenate(found))]
+                    words = [(t or b"").lower().split() for t in rows]
+                    for keys, more in zip(found, (contexts(words)[0], vocabulary(words)[0])):
+                        keys.append(distinct(more))
+                        if len(keys) > 32:
+                            keys[:] = [distinct(np.concatenate(keys))]
         if block is not None:
             yield out()
 
@@ -292,27 +302,36 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def answered(questions: DataFrame, counts: DataFrame, short, parts: int) -> DataFrame:
-    """The contexts of each block with log10 of their probabilities."""
+    """The contexts of each block with log10 of their probabilities, and its words with their counts.
+
+    Each part of the words also tells how many it holds, in all and different ones.
+    """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, tally, trie = None, Tally(), None
+        current, tally, trie, held = None, Tally(), None, None
         for batch in batches:
             for part, block, keys, n in zip(*(c.to_pylist() for c in batch.columns)):
                 if part != current:
-                    current, tally, trie = part, Tally(), None
+                    current, tally, trie, held = part, Tally(), None, None
                 if block < 0:
                     tally.add(restored(keys, np.uint64), restored(n, np.int64))
                     continue
-                trie = trie or trie_of(*tally.summed(), short.value)
-                scores = squeezed(trie.score(restored(keys, np.uint64)).astype(np.float32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block], pa.int32()), pa.array([keys], pa.binary()), pa.array([scores], pa.binary())],
-                    ["__block", "__keys", "__scores"])
-
-    known = counts.where("kind = 0").select("part", F.lit(-1).alias("block"), "keys", "counts")
+                if part < parts:
+                    trie = trie or trie_of(*tally.summed(), short.value)
+                    values, totals = trie.score(restored(keys, np.uint64)).astype(np.float32), (0, 0)
+                else:
+                    if held is None:
+                        known, times = tally.summed()
+                        held, totals = (Slots(known), np.append(times, 0)), (int(times.sum()), len(times))
+                    values = held[1][held[0].find(restored(keys, np.uint64))]  # the last one, 0, for unknown words
+                yield pa.RecordBatch.from_pylist([dict(zip(answer.names, (block, part >= parts, keys, squeezed(values), *totals)))], answer)
+
+    answer = pa.schema([("__block", pa.int32()), ("__word", pa.bool_()), ("__keys", pa.binary()), ("__values", pa.binary()),
+                        ("__all", pa.int64()), ("__different", pa.int64())])
+    known = counts.where("part IS NOT NULL").select("part", F.lit(-1).alias("block"), "keys", "counts")
     return (known.union(questions.select("part", "block", "keys", F.lit(None).cast("binary")))
-            .repartitionById(parts, F.col("part")).sortWithinPartitions("part", "block")
-            .mapInArrow(predict, "__block int, __keys binary, __scores binary"))
+            .repartitionById(2 * parts, F.col("part")).sortWithinPartitions("part", "block")
+            .mapInArrow(predict, "__block int, __word boolean, __keys binary, __values binary, __all long, __different long"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -326,49 +345,38 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: tuple[str, ...] = ("
     ensure_checkpoint_dir(spark)
     sizes = [d.agg(F.sum(F.octet_length("text"))).first()[0] or 0 for d in (docs, training)]
     blocks, parts = sizes[0] // BLOCK_BYTES + 1, PARTS + sizes[1] // PART_BYTES
-    partial = gathered(training, parts).checkpoint()
-    counts = partial.where("kind > 0").groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint()
-    n_words, distinct = counts.where("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where((F.col("kind") == 1) & (F.col("n") >= WORD_SHARE * n_words)).select("key", "n").toArrow()
-    words = spark.sparkContext.broadcast((frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()))
-    few = counts.where("kind = 2").select("key", "n").toArrow()
+    counts = gathered(training, parts).checkpoint()
+    few = counts.where("part IS NULL").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     short = spark.sparkContext.broadcast((few["key"].to_numpy().view(np.uint64), few["n"].to_numpy()))
-    floor = float(np.log10(n_words + 0.5 * (distinct + 1)))
 
     block = F.pmod(F.xxhash64(*keep, "text"), F.lit(blocks)).cast("int").alias("__block")
     # Dealt out once, with all columns: the questions and the scores read the same shuffled texts.
     texts = docs.select(block, F.col("text").alias("__text"), *keep).repartition(blocks, "__block")
-    answers = answered(asked(texts, parts), partial, short, parts).repartition(blocks, "__block")
-    made = {"n_tokens": LongType(), "__known": LongType(), "__frequent": DoubleType(), "score": DoubleType(), "__rare": ArrayType(LongType())}
+    answers = answered(asked(texts, parts), counts, short, parts).repartition(blocks, "__block")
+    made = {"n_tokens": LongType(), "n_known": LongType(), "train_tokens": LongType(), "base_score": DoubleType(), "score": DoubleType()}
     schema = StructType([docs.schema[c] for c in keep] + [StructField(k, t) for k, t in made.items()])
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        lookup, weight = Slots(words.value[0]), np.log10(words.value[1] + 0.5)
-        known = [(restored(k, np.uint64), restored(s, np.float32))
-                 for k, s in zip(*(answers[c].to_pylist() for c in ("__keys", "__scores")))]
-        keys, values = (np.concatenate([k[i] for k in known]) for i in (0, 1))
-        table, values, out = Slots(keys), values.astype(float), []
+        def table(word: bool, kind: type) -> tuple[Slots, np.ndarray]:
+            keys, values = zip(*((restored(k, np.uint64), restored(v, kind)) for w, k, v in zip(
+                *(answers[c].to_pylist() for c in ("__word", "__keys", "__values"))) if w == word))
+            return Slots(np.concatenate(keys)), np.concatenate(values)
+
+        (places, values), (entries, times) = table(False, np.float32), table(True, np.int64)
+        n_words, different = (sum(answers[c].to_pylist()) for c in ("__all", "__different"))
+        values, weight, out = values.astype(float), np.log10(times + 0.5) - np.log10(n_words + 0.5 * (different + 1)), []
         for i in range(0, len(rows), 100):
-            split = [(t or b"").lower().split() for t in rows["__text"].slice(i, 100).cast(pa.binary()).to_pylist()]
-            packed, lengths = contexts(split)
-            totals = np.add.reduceat(values[table.find(packed)], np.cumsum(lengths) - lengths)
-            for tokens, total in zip(split, totals):
-                hashes = np.append(word_hashes(tokens), END_WORD)
-                at = lookup.find(hashes)
-                there = at >= 0
-                out.append((len(hashes), int(there.sum()), float(weight[at[there]].sum()), float(total), hashes[~there].view(np.int64)))
-        types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-        return pa.table([*(rows[c] for c in keep), *(pa.array(c, t) for c, t in zip(zip(*out), types))], schema.names)
-
-    scored = (texts.groupBy("__block").cogroup(answers.groupBy("__block")).applyInArrow(score, schema)
-              .withColumn("__row", F.monotonically_increasing_id()).checkpoint())
-    rare = (scored.select("__row", F.explode("__rare").alias("key"))
-            .join(counts.where("kind = 1").select("key", "n"), "key", "left")
-            .groupBy("__row").agg(F.count("n").alias("__rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("__rare_sum")))
-    return scored.join(rare, "__row", "left").select(
-        *keep, "n_tokens", (F.col("__known") + F.coalesce("__rare_known", F.lit(0))).alias("n_known"),
-        F.lit(n_words).cast("long").alias("train_tokens"),
-        (F.col("__frequent") + F.coalesce("__rare_sum", F.lit(0.0)) - F.col("n_tokens") * floor).alias("base_score"), "score")
+            words = [(t or b"").lower().split() for t in rows["__text"].slice(i, 100).cast(pa.binary()).to_pylist()]
+            packed, lengths = contexts(words)
+            hashes, which = vocabulary(words)
+            at, tokens = entries.find(hashes)[which], np.array([len(w) + 1 for w in words])
+            begins = np.cumsum(tokens) - tokens
+            out.append((tokens, np.add.reduceat((times[at] > 0).astype(np.int64), begins), np.full(len(words), n_words),
+                        np.add.reduceat(weight[at], begins),
+                        np.add.reduceat(values[places.find(packed)], np.cumsum(lengths) - lengths)))
+        return pa.table([*(rows[c] for c in keep), *(np.concatenate(c) for c in zip(*out))], schema.names)
+
+    return texts.groupBy("__block").cogroup(answers.groupBy("__block")).applyInArrow(score, schema).checkpoint()
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Text operators against brute force, on small texts made up for the tests."""
 
+import math
 import random
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -291,6 +294,42 @@ def test_scores_use_every_count_of_the_training_texts(spark):
         assert got[i] == pytest.approx(want, rel=1e-6)
 
 
+def test_word_counts_and_plain_scores_equal_brute_force(spark):
+    rows = [(i, prose(i % 7, 40 + i)) for i in range(30)] + [(30, None), (31, "  "), (32, "Ünseen  \t wörds THE the")]
+    tokens = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in rows}
+    counts = Counter(w for i in range(31) for w in tokens[i])
+    total = sum(counts.values())
+    for r in language_model.score_texts(table(spark, rows), table(spark, rows[:31])).collect():
+        own = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
+        want = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
+        assert r.base_score == pytest.approx(want, rel=1e-9)
+
+
+def test_scoring_stores_no_list_of_unknown_words(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"{x:x}" for x in rng.integers(0, 1 << 24, 3_000))) for i in range(60)]  # made-up words
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    language_model.score_texts(table(spark, rows), table(spark, [(0, prose(1, 1_000))])).collect()
+    stored = sum(f.stat().st_size for f in set(folder.rglob("part-*")) - before)
+    assert stored < sum(len(t) for _, t in rows) / 10
+
+
+def test_scores_after_few_or_no_training_texts(spark):
+    docs = table(spark, [(i, "few words") for i in range(20)])
+    for r in language_model.score_texts(docs, docs.limit(0)).collect():
+        assert (r.n_tokens, r.n_known, r.train_tokens, r.base_score) == (3, 0, 0, pytest.approx(0))
+        assert r.score == pytest.approx(-10 * math.log10(256), rel=1e-6)
+    for r in language_model.score_texts(docs, docs).collect():  # most parts of the model hold nothing
+        assert (r.n_known, r.train_tokens) == (3, 60) and -10 < r.score < 0
+
+
+def test_distinct_keys_come_in_order():
+    for keys in ([], [0], [5, 0, 5, (1 << 64) - 1, 0]):
+        assert language_model.distinct(np.array(keys, np.uint64)).tolist() == sorted(set(keys))
+
+
 def test_repeated_words_equal_brute_force():
     words = (prose(1, 20) + " " + prose(2, 9) + " " + prose(1, 20) + " a" * 12).encode().split()
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
